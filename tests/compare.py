@@ -25,13 +25,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """The result has the columns, types and rows that ``sql`` gives over the data folder."""
     with connect(data_dir) as connection:
         columns = connection.execute(f"DESCRIBE {sql}").fetchall()
         expected = connection.execute(sql).fetchall()
     types = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
     assert result.dtypes == types
+    assert expected or may_be_empty
     assert_rows(result, expected)
 
 

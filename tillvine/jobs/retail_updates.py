@@ -63,10 +63,10 @@ class MonthlySales:
         """
         spark = self.table.spark
         late = _by_month(read_deliveries(spark, source_dir))
-        month = month or late.agg(F.max("sale_month")).first()[0]
+        month = month.replace(day=1) if month else late.agg(F.max("sale_month")).first()[0]
         if month is None:
             return None
-        in_month = F.col("sale_month") == month.replace(day=1)
+        in_month = F.col("sale_month") == month
         delivered = list_files(spark, source_dir, CSV_FILES).select("file_path")
         stored = self.table.read().where(in_month)
         # Most rows came from no late file and need not be shuffled to find that out.

@@ -1,4 +1,8 @@
-"""Queries that read a table as a stream until it is worked off, and return what the stream keeps."""
+"""Queries that follow a table as a stream and, once the stream ends, return what it has kept.
+
+By default a stream starts afresh and ends when it has worked off the table. Given the same
+``table_dir`` and ``schedule`` again, it resumes with the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -12,44 +16,75 @@ from tillvine.streaming.sinks import Schedule, StreamJob
 from tillvine.tracking.registry import ModelSource
 
 
-def stream_retail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retail_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """Invoice lines, cleaned as they arrive and appended to a sales table."""
-    job = SalesIngest(spark, new_work_folder(spark, "sales"))
-    return _catch_up(job, stream_table(spark, data_dir, "retail_lines"))
+    job = SalesIngest(spark, table_dir or new_work_folder(spark, "sales"))
+    return _follow(job, stream_table(spark, data_dir, "retail_lines"), schedule)
 
 
-def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_customers(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """The ten customers with the highest revenue, kept current as lines arrive."""
-    job = TopCustomers(spark, new_work_folder(spark, "top-customers"))
-    return _catch_up(job, stream_table(spark, data_dir, "retail_lines"))
+    job = TopCustomers(spark, table_dir or new_work_folder(spark, "top-customers"))
+    return _follow(job, stream_table(spark, data_dir, "retail_lines"), schedule)
 
 
-def stream_daily_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_country_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """Revenue per day and country, with old days corrected by late lines."""
-    job = DailyCountryRevenue(spark, new_work_folder(spark, "daily-revenue"))
-    return _catch_up(job, stream_table(spark, data_dir, "retail_lines"))
+    job = DailyCountryRevenue(spark, table_dir or new_work_folder(spark, "daily-revenue"))
+    return _follow(job, stream_table(spark, data_dir, "retail_lines"), schedule)
 
 
-def stream_wine_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wine_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """The production model's prediction for each delivered sample, once, as it arrives."""
     model = ModelSource.from_data_folder(spark, data_dir).load()
-    job = WineScoring(spark, new_work_folder(spark, "predictions"), model)
-    return _catch_up(job, stream_table(spark, data_dir, "wine_batches"))
+    job = WineScoring(spark, table_dir or new_work_folder(spark, "predictions"), model)
+    return _follow(job, stream_table(spark, data_dir, "wine_batches"), schedule)
 
 
-def stream_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_production_models(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """Each model's production version, kept current from events that may come out of order."""
-    job = ProductionModels(spark, new_work_folder(spark, "production-models"))
-    return _catch_up(job, stream_table(spark, data_dir, "model_events"))
+    job = ProductionModels(spark, table_dir or new_work_folder(spark, "production-models"))
+    return _follow(job, stream_table(spark, data_dir, "model_events"), schedule)
 
 
-def stream_serving_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serving_parity(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    schedule: Schedule | None = None,
+) -> DataFrame:
     """Daily counts of the endpoint's failures and of its differences from local scores."""
     scores = read_table(spark, data_dir, "model_scores")
-    job = ServingParity(spark, new_work_folder(spark, "serving-parity"), scores)
-    return _catch_up(job, stream_table(spark, data_dir, "served_scores"))
+    job = ServingParity(spark, table_dir or new_work_folder(spark, "serving-parity"), scores)
+    return _follow(job, stream_table(spark, data_dir, "served_scores"), schedule)
 
 
-def _catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
-    job.start(stream, Schedule(new_work_folder(stream.sparkSession, "stream"))).awaitTermination()
+def _follow(job: StreamJob, stream: DataFrame, schedule: Schedule | None) -> DataFrame:
+    schedule = schedule or Schedule(new_work_folder(stream.sparkSession, "stream"))
+    job.start(stream, schedule).awaitTermination()
     return job.read()
