@@ -5,40 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The calendar has no year 0000.
-MONTH_FIRST_PATTERN = r"^\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)? \d\d?:\d\d\z"
+# Month, day, a year of two digits or four (the calendar has no 0000), and a possible time of day.
+MONTH_FIRST_PATTERN = r"^\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)? (?:[01]\d|2[0-3]|\d):[0-5]\d\z"
 
 # Two-digit years stand for 1950 to 2049.
-CENTURY_PIVOT = 50
+CENTURY_PIVOT = "50"
 
 
-def month_first_time(text: Column) -> Column:
-    """Read ``12/1/10 8:26`` as a timestamp without zone; anything else or impossible is null.
-
-    The parts are taken apart by hand because what a datetime pattern makes of a two-digit year
-    depends on the session's parser policy, and under the legacy policy on today's date.
-    """
-    date, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
-    year = _number_at(date, "/", -1)
-    century = (
-        F.when(F.length(F.substring_index(date, "/", -1)) == 4, 0)
-        .when(year < CENTURY_PIVOT, 2000)
-        .otherwise(1900)
-    )
-    moment = F.try_make_timestamp_ntz(
-        century + year,
-        _number_at(date, "/", 1),
-        _number_at(F.substring_index(date, "/", 2), "/", -1),
-        _number_at(clock, ":", 1),
-        _number_at(clock, ":", -1),
-        F.lit(0),
-    )
-    return F.when(text.rlike(MONTH_FIRST_PATTERN), moment)
+def month_first_date(text: Column) -> Column:
+    """Read the date of ``12/1/10 8:26``; any other form or impossible value is null."""
+    return F.when(text.rlike(MONTH_FIRST_PATTERN), _year_first(text).try_cast("date"))
 
 
-def month_first_date(text: Column) -> Column:
-    """The date of :func:`month_first_time`."""
-    return month_first_time(text).cast("date")
+def month_first_time(text: Column) -> Column:
+    """Like :func:`month_first_date` with the time of day, as a timestamp without zone."""
+    moment = F.concat(_year_first(text), F.lit(" "), F.substring_index(text, " ", -1))
+    return F.when(text.rlike(MONTH_FIRST_PATTERN), moment.try_cast("timestamp_ntz"))
 
 
 def latest_first(time: Column) -> Column:
@@ -46,5 +28,13 @@ def latest_first(time: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - time
 
 
-def _number_at(text: Column, separator: str, end: int) -> Column:
-    return F.substring_index(text, separator, end).try_cast("int")
+def _year_first(text: Column) -> Column:
+    """The date part as ``2010-12-1``, ready for a cast.
+
+    What a datetime pattern makes of a two-digit year depends on the session's parser policy, and
+    under the legacy policy on today's date. A cast depends on neither, and is faster.
+    """
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    century = F.when(F.octet_length(year) == 4, "").when(year < CENTURY_PIVOT, "20").otherwise("19")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.concat(century, year, F.lit("-"), month_and_day)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # ASCII digits with optional sign and outer spaces; a decimal may add a point and an exponent.
 INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
 DECIMAL_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+DECIMAL_CHARACTERS = "0123456789.-+eE "
 
 
 def is_integer(text: Column) -> Column:
@@ -25,9 +26,10 @@ def is_decimal(text: Column) -> Column:
 def decimal_number(text: Column) -> Column:
     """The value of a decimal number, or null.
 
-    A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal forms.
+    A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal forms. All of these
+    need other characters, and looking for those costs far less than matching the whole pattern.
     """
-    return F.when(is_decimal(text), text.try_cast("double"))
+    return F.when(F.ltrim(text, F.lit(DECIMAL_CHARACTERS)) == "", text.try_cast("double"))
 
 
 def is_blank(text: Column) -> Column:
