@@ -35,7 +35,10 @@ CUSTOMERS = [*["17"] * 12, None, None, "123456", " 123456", "", " ", *map(str, r
 COUNTRIES = [*["Avel"] * 8, "avel", "Avel ", "Öst", "Öst", "Isles, The", "～", "🏝", "", None]
 DESCRIPTIONS = ["MUG", 'TRAY 9"', "JUG, LARGE", '""', "BACK\\", " ", "x" * 5000, "🍷", "", None]
 
-CELLS = [*["7", "7.4", "0.35", "5"] * 8, "", "NA", "NaN", " 6 ", "<0.01", "9,4", '"8"', '"a;b"', "1e1"]
+CELLS = [
+    *["7", "7.4", "0.35", "5"] * 8,
+    *["", "NA", "NaN", " 6 ", "<0.01", "9,4", '"8"', '"a;b"', "1e1"],
+]
 STAGES = ["None", "Staging", "Production", "PRODUCTION", "production", "Archived"]
 PARAMETERS = ["max_depth", "learning_rate", "reg_alpha", "reg_lambda", "min_child_weight"]
 SCORED_VERSIONS = [*[("blend", 1)] * 4, ("blend", 2), ("Blend", 1), ("reserve", 9)]
@@ -109,6 +112,7 @@ def _wine_file(random: Random, names: Sequence[str], length: int) -> list[str]:
 def _landing_lines(random: Random) -> list[tuple]:
     names = [name.replace("_", " ") for name in MEASUREMENTS] + ["quality"]
     retail_names = ["a.csv", "b c+d.csv", "100%25 é.csv", "[x]{y}*.csv", "k=v.csv"]
+    images = ['1.jpg,"x,y"', "2.jpg", "", ",", "a,b,c"]
     files = {
         **{
             f"retail/2024/{month:02}/{name}": [HEADER, *(_csv_line(random) for _ in range(90))]
@@ -121,7 +125,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         "wine/red/no records.csv": _wine_file(random, names, 0),
         "wine/white/odd.csv": _wine_file(random, ["panel; late", *names[2:]], 30),
         "wine/white/short.csv": ["quality;pH", "7;3", " ", "+8 ;3.5", "6;NA"],
-        "fashion/lists/deep/images.csv": ["filename,link", '1.jpg,"x,y"', "2.jpg", "", ",", "a,b,c"],
+        "fashion/lists/deep/images.csv": ["filename,link", *images],
         "fashion/lists/again.csv": ["filename,link", "filename,link", " 3.jpg , z ", '"",""'],
         "readme.txt": ["Größe"],
     }
@@ -145,10 +149,11 @@ def _graded_wines(random: Random, count: int) -> list[tuple]:
 
 def _wine_batches(random: Random) -> list[tuple]:
     keys = sorted({(random.randrange(60), random.choice([1, 1, 1, 2, 3, 9])) for _ in range(200)})
-    return [
-        (*key, random.choice([None, _moment(random)]), *_readings(random), random.choice([0, 1, None]))
-        for key in keys
-    ]
+    rows = []
+    for key in keys:
+        measured_at = random.choice([None, _moment(random)])
+        rows.append((*key, measured_at, *_readings(random), random.choice([0, 1, None])))
+    return rows
 
 
 def _run(random: Random, number: int) -> tuple:
@@ -169,7 +174,7 @@ def _run(random: Random, number: int) -> tuple:
         None,
         random.choice([params] * 8 + [None]),
         random.choice([{"auc": auc}] * 6 + [{"auc": auc, "AUC": 1.0}, {}, None]),
-        random.choice([{"source": "nightly_job"}, {"source": "Nightly_Job"}, {"source": None}, None]),
+        random.choice([*({"source": s} for s in ["nightly_job", "Nightly_Job", None]), None]),
         random.choice([f"runs/r{number}/model"] * 3 + [None]),
     )
 
@@ -203,17 +208,19 @@ def _tree(random: Random, tree_no: int, inputs: Sequence[str], node_no: int = 0)
     low, high, third = range(4 * node_no + 1, 4 * node_no + 4)
     missing = random.choice([low, high, third])
     split = random.choice(inputs), round(random.gauss(5, 1), 1), low, high, missing
-    below = [row for no in sorted({low, high, missing}) for row in _tree(random, tree_no, inputs, no)]
+    children = sorted({low, high, missing})
+    below = [row for no in children for row in _tree(random, tree_no, inputs, no)]
     return [*below, (tree_no, node_no, *split, float(random.randrange(3)), None)]
 
 
 def _saved_models(random: Random) -> list[tuple]:
     inputs = ["is_red", *MEASUREMENTS[::-1]]
     shapes = [("r1", "forest", inputs), ("r2", "boosted", inputs[:-3]), ("r3", "forest", ["ph"])]
-    return [
-        *((*shape, [n for no in (5, 0, 2) for n in _tree(random, no, shape[2])]) for shape in shapes),
-        ("r4", "boosted", inputs, [(0, 0, *[None] * 6, -0.5)]),
+    models = [
+        (run_id, kind, names, [node for no in (5, 0, 2) for node in _tree(random, no, names)])
+        for run_id, kind, names in shapes
     ]
+    return [*models, ("r4", "boosted", inputs, [(0, 0, *[None] * 6, -0.5)])]
 
 
 def _model_scores(random: Random) -> list[tuple]:

@@ -26,8 +26,9 @@ def walked_score(model: TreeModel, row: Mapping[str, float | None]) -> float:
         while node["feature"] is not None:
             value = row[node["feature"]]
             if value is None or math.isnan(value):
-                node = nodes[tree_no, node["missing_node"]]
+                side = "missing_node"
             else:
-                node = nodes[tree_no, node["low_node" if value < node["threshold"] else "high_node"]]
+                side = "low_node" if value < node["threshold"] else "high_node"
+            node = nodes[tree_no, node[side]]
         leaves.append(node["leaf_value"])
     return np.mean(leaves) if model.kind == FOREST else 1 / (1 + math.exp(-sum(leaves)))

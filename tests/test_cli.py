@@ -28,6 +28,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ("query sweep_candidates {data}", "trial_no"),
         ("list-files {landing}", "entry_path"),
         ("load-sales {landing}/retail {work} --table-name cli_sales --format orc", "report"),
+        ("validate-sales {landing}/retail {work}", "reason"),
+        ("store-months {data} {work}", "sale_month"),
+        ("infer-wine-types {landing}/wine", "inferred_type"),
         ("load-new-files {landing}/retail {work}", "loaded_count"),
         ("merge-totals {landing}/retail {work}", "action"),
         ("backfill-month {landing}/retail {work}", "rebuilt"),
@@ -48,3 +51,8 @@ def test_later_batches_are_scored_with_the_model_of_a_flow(spark, small_dir, tmp
     arguments = ["--flow-dir", f"{tmp_path}/flow", "--output", f"{tmp_path}/result"]
     main(["score", small_dir, f"{tmp_path}/wines", *arguments], spark)
     assert spark.read.parquet(f"{tmp_path}/result").first().model_version == 2
+
+    main(["move-version", f"{tmp_path}/flow", "1", "Production", "--archive-others"], spark)
+    arguments[-1] = f"{tmp_path}/rolled back"
+    main(["score", small_dir, f"{tmp_path}/wines", *arguments], spark)
+    assert spark.read.parquet(f"{tmp_path}/rolled back").first().model_version == 1

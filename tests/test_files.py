@@ -7,7 +7,7 @@ from tests.compare import assert_rows
 from tillvine.session import local_rows
 from tillvine.sources.archive import restore_files
 from tillvine.sources.datasets import SCHEMAS
-from tillvine.sources.files import list_tree, read_csv_by_header, read_csv_text
+from tillvine.sources.files import list_tree, read_csv_by_header, read_csv_text, read_lines
 
 
 def archive(spark, files):
@@ -24,6 +24,14 @@ def test_restored_files_have_exactly_their_lines(spark, tmp_path):
     assert found == {path: ("\n".join(lines) + "\n").encode() for path, lines in files.items()}
 
 
+def test_lines_keep_their_numbers_across_blocks(spark, tmp_path, configure, as_if_large):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    lines = archive(spark, {"a/x+y.csv": ["é" * (no % 7) for no in range(300)], "b.txt": ["", " "]})
+    restore_files(lines, str(tmp_path))
+    assert_rows(read_lines(spark, str(tmp_path)), lines.collect())
+    assert_rows(read_lines(spark, f"{tmp_path}/absent"), [])
+
+
 def test_restoring_never_writes_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain relative path"):
         restore_files(archive(spark, {"../escaped.txt": ["x"]}), str(tmp_path / "landing"))

@@ -8,13 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import walked_score
+from tests.compare import assert_rows
 from tillvine.errors import SignatureMismatch
 from tillvine.models import trees
 from tillvine.models.forest import fit_forest
 from tillvine.models.growth import BoostParams
+from tillvine.models.inference import apply_model
 from tillvine.models.linear import L1_PENALTY, L2_PENALTY, fit_logistic
-from tillvine.models.search import SEARCH_SPACE, WARM_UP_TRIALS, draw_candidates, propose
+from tillvine.models.search import (
+    PARAMETERS,
+    SEARCH_SPACE,
+    WARM_UP_TRIALS,
+    draw_candidates,
+    draw_candidates_near,
+    propose,
+)
 from tillvine.models.trees import models_from_frame, models_to_frame
+from tillvine.session import local_rows
 from tillvine.sources.datasets import read_table
 from tillvine.wine.samples import INPUTS, WINE_KEY, read_wines
 
@@ -45,6 +55,15 @@ def test_an_absent_or_textual_input_is_refused(spark, awkward_dir, saved):
         models_from_frame(saved)["r1"].score(wines)
 
 
+def test_any_python_model_gets_its_inputs_by_name(spark):
+    def predict(records):
+        return records["low"].fillna(-1) + 10 * records["high"]
+
+    rows = local_rows(spark, [(1, "x", 2.5), (3, "y", None)], "high int, note string, low double")
+    scored = apply_model(rows, predict, ["low", "high"])
+    assert_rows(scored, [(1, "x", 2.5, 12.5), (3, "y", None, 29.0)])
+
+
 def test_models_too_large_to_ship_are_not_loaded(saved, monkeypatch):
     monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 10)
     with pytest.raises(ValueError, match="nodes"):
@@ -91,7 +110,7 @@ def test_logistic_weights_meet_the_conditions_of_the_optimum(spark, small_dir):
 
 
 def test_constant_inputs_leave_only_the_intercept(spark):
-    rows = spark.range(100).select(F.lit(1.5).alias("x"), (F.col("id") < 20).cast("int").alias("label"))
+    rows = spark.range(100).withColumns({"x": F.lit(1.5), "label": (F.col("id") < 20).cast("int")})
     weights = {row.term: row.weight for row in fit_logistic(rows, ["x"]).collect()}
     assert weights == pytest.approx({"x": 0, "intercept": math.log(20 / 80)})
     assert fit_logistic(rows.where("label = 1"), ["x"]).isEmpty()
@@ -111,13 +130,32 @@ def test_candidates_are_uniform_independent_and_fixed_by_their_key(spark):
     assert alone.equals(drawn[drawn.experiment_id == 7].reset_index(drop=True))
 
 
+def test_narrowed_candidates_fill_the_span_of_the_trials_within_the_space(spark):
+    trials = [
+        (1, 5.0, 0.1, 1e-9, None, 2.0),
+        (1, 7.0, 0.2, 0.01, None, 2.0),
+        (2, 500.0, 0.0, -1.0, 0.3, 99.0),
+    ]
+    schema = ", ".join(["experiment_id bigint", *(f"{name} double" for name in PARAMETERS)])
+    drawn = draw_candidates_near(local_rows(spark, trials, schema), 2000).toPandas()
+    ends = drawn.groupby("experiment_id")[list(PARAMETERS)].agg(["min", "max"])
+    e = math.e
+    assert ends.loc[1].tolist() == pytest.approx(
+        [5, 7, 0.1, 0.2, e**-5, 0.01, e**-6, e**-1, 2, 2], rel=0.02
+    )
+    assert ends.loc[2].tolist() == pytest.approx(
+        [100, 100, e**-3, 1, e**-5, e**-1, 0.3, 0.3, e**3, e**3], rel=0.02
+    )
+
+
 def test_adaptive_proposals_close_in_on_an_optimum():
     def quality(params):
         return -sum((d.unit_of(getattr(params, d.name)) - 0.2) ** 2 for d in SEARCH_SPACE)
 
     random = np.random.default_rng(6)
     blind = [
-        BoostParams(**{d.name: d.value_at(random.random()) for d in SEARCH_SPACE}) for _ in range(96)
+        BoostParams(**{d.name: d.value_at(random.random()) for d in SEARCH_SPACE})
+        for _ in range(96)
     ]
     results = [(params, quality(params)) for params in blind[:WARM_UP_TRIALS]]
     for trial_no in range(WARM_UP_TRIALS, 96):

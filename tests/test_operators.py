@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import pairwise_auc
 from tests.compare import assert_rows
+from tillvine.operators import joins
 from tillvine.operators.hierarchy import with_roots
-from tillvine.operators.joins import as_of_join, lookup
+from tillvine.operators.joins import as_of_join, lookup, matching
 from tillvine.operators.ordered import (
     accumulate,
     group_size,
@@ -60,8 +61,8 @@ def test_accumulate_spreads_a_single_group_over_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(20_000).withColumn("g", F.lit("hot"))
     numbered = accumulate(rows, ["g"], ["id"], position=row_position())
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows")).collect()
-    assert max(task.rows for task in tasks) < 20_000 / 5
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows"))
+    assert max(task.rows for task in tasks.collect()) < 20_000 / 5
     assert numbered.where(F.col("position") != F.col("id") + 1).isEmpty()
 
 
@@ -79,6 +80,16 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
+    rows = local_rows(spark, list(enumerate(GROUPS)), "no int, g string")
+    found = matching(rows, local_rows(spark, [("a",), ("a",), ("z",), (None,)], "g string"))
+    assert_rows(found, [(6, "a"), (8, None)])
+    found.explain()
+    assert join in capsys.readouterr().out
+
+
 def test_as_of_join_takes_the_preferred_fact_that_is_not_later(spark):
     random = Random(2)
     rows = [(random.choice([*GROUPS, "lone"]), random.randrange(12), no) for no in range(300)]
@@ -119,7 +130,9 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
 
 def test_auc_equals_comparing_all_pairs(spark):
     random = Random(4)
-    rows = [(random.choice(GROUPS), random.randrange(2), random.randrange(30) / 7) for _ in range(900)]
+    rows = [
+        (random.choice(GROUPS), random.randrange(2), random.randrange(30) / 7) for _ in range(900)
+    ]
     frame = local_rows(spark, [*rows, ("one label", 1, 0.5)], "g string, label int, score double")
     expected = [
         (group, pairwise_auc(*zip(*(row[1:] for row in rows if row[0] == group))))

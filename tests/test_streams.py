@@ -14,8 +14,12 @@ from tillvine.streaming.retail import TopCustomers
 from tillvine.streaming.sinks import Schedule
 from tillvine.tracking.registry import ModelSource
 
-APPENDING = {streams.stream_retail_ingest: "retail_lines", streams.stream_wine_scoring: "wine_batches"}
-UPSERTING = {
+APPENDING = {
+    streams.stream_retail_ingest: "retail_lines",
+    streams.stream_wine_scoring: "wine_batches",
+}
+COMMITTING = {
+    streams.stream_wine_scoring: "wine_batches",
     streams.stream_top_customers: "retail_lines",
     streams.stream_daily_country_revenue: "retail_lines",
     streams.stream_production_models: "model_events",
@@ -48,9 +52,9 @@ class Scenario:
         assert_matches_sql(self.run(), DEFINITIONS[self.query], str(self.data_dir))
 
 
-@pytest.mark.parametrize("query", UPSERTING, ids=lambda query: query.__name__)
-def test_upserting_streams_resume_after_stops(spark, tmp_path, query):
-    scenario = Scenario(spark, tmp_path, query, UPSERTING[query])
+@pytest.mark.parametrize("query", COMMITTING, ids=lambda query: query.__name__)
+def test_committing_streams_resume_after_stops(spark, tmp_path, query):
+    scenario = Scenario(spark, tmp_path, query, COMMITTING[query])
     scenario.deliver(scenario.rows[0::4])
     scenario.run_and_check()
     for part, after in [(1, False), (2, True)]:
@@ -106,7 +110,8 @@ def test_a_running_stream_publishes_a_leader_falling_out(spark, tmp_path):
 
 
 def test_a_stream_that_lacks_a_model_input_does_not_start(spark, small_dir, tmp_path):
-    job = WineScoring(spark, f"{tmp_path}/table", ModelSource.from_data_folder(spark, small_dir).load())
+    model = ModelSource.from_data_folder(spark, small_dir).load()
+    job = WineScoring(spark, f"{tmp_path}/table", model)
     wines = stream_table(spark, small_dir, "wine_batches").drop("alcohol")
     with pytest.raises(SignatureMismatch, match="alcohol"):
         job.start(wines, Schedule(f"{tmp_path}/checkpoint"))

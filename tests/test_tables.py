@@ -10,7 +10,7 @@ from tests.faults import stopped_at_commit
 from tillvine.errors import CheckFailed, ensure
 from tillvine.session import local_rows, new_work_folder, shared_folder
 from tillvine.sources.catalog import register_external
-from tillvine.sources.tables import KeyedTable, LogTable, PartitionedTable, Table
+from tillvine.sources.tables import KeyedTable, LogTable, PartitionedTable, Table, TotalsTable
 
 SCHEMA = "name string, amount bigint"
 
@@ -83,13 +83,25 @@ def test_an_older_row_does_not_replace_a_newer(spark, folder, rows):
 
 
 def test_amounts_are_added_once_per_label(spark, folder, rows):
-    table = KeyedTable(spark, folder, SCHEMA, ["name"])
-    table.add_up(rows(("a", 1), (None, 2), ("c", None)), "first")
+    table = TotalsTable(spark, folder, SCHEMA, ["name"])
+    table.upsert(rows(("a", 1), (None, 2), ("c", None)), "first")
     for _ in range(2):
-        table.add_up(rows((None, 10), ("c", 20), ("d", None)), "second")
+        table.upsert(rows((None, 10), ("c", 20), ("d", None)), "second")
     assert_rows(table.read(), [("a", 1), (None, 12), ("c", 20), ("d", None)])
 
 
+def test_totals_survive_folding_and_need_no_obsolete_folder(spark, folder, rows):
+    table = TotalsTable(spark, folder, SCHEMA, ["name"], max_commits=2)
+    with stopped_at_commit(folder):
+        table.upsert(rows(("a", 100)), "lost")
+    for step in range(4):
+        table.upsert(rows(("a", 1), (f"key {step % 2}", step)), f"step-{step}")
+    assert_rows(table.read(), [("a", 4), ("key 0", 2), ("key 1", 4)])
+    live, obsolete = [commit.folder for commit in table.live_commits()], table.obsolete_folders()
+    assert len(live) == 2
+    assert obsolete + live == sorted(map(str, Path(folder).iterdir()))
+
+
 def test_registering_refuses_to_drop_a_managed_table(spark, folder, rows):
     rows(("kept", 1)).write.saveAsTable("managed_amounts")
     with pytest.raises(ValueError, match="not an external table"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_at_commit
-from tillvine.jobs.release import promote_best_run, release_baseline
+from tillvine.jobs.release import promote_best_run, promote_staging, release_baseline
 from tillvine.jobs.run_table import merge_metric_history
 from tillvine.jobs.scoring import CurrentPredictions, store_and_score
 from tillvine.plans import scoring_sql, tracking_sql
@@ -42,14 +42,42 @@ def test_a_restarted_release_registers_no_second_version(
     assert registry.events().count() == table("model_events").count() + new_events
 
 
-def test_a_new_release_id_registers_the_same_run_again(spark, tmp_path, table):
+def test_a_new_change_id_registers_the_same_run_again(spark, tmp_path, table):
     registry = Registry(spark, str(tmp_path))
-    for release_id in ("monday", "tuesday", "tuesday"):
-        promote_best_run(table("ml_runs"), registry, "blend", release_id)
+    for change_id in ("monday", "tuesday", "tuesday"):
+        promote_best_run(table("ml_runs"), registry, "blend", change_id)
     stages = registry.versions().select("model_name", "model_version", "stage")
     assert_rows(stages, [("blend", 1, "archived"), ("blend", 2, "production")])
 
 
+def test_versions_move_through_their_stages(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+
+    def stages():
+        return [row.stage for row in registry.versions().orderBy("model_version").collect()]
+
+    registry.register("blend", "a", "first", "Production")
+    registry.register("blend", "b", "second")
+    registry.register("blend", "c", "third", "staging")
+    assert stages() == ["production", "none", "staging"]
+    registry.move("blend", 2, "second to staging", "STAGING")
+    for _ in range(2):
+        assert promote_staging(registry, "go live", "blend").run_id == "c"
+    assert stages() == ["archived", "staging", "production"]
+    registry.move("blend", 1, "roll back", "production", archive_others=True)
+    assert stages() == ["production", "staging", "archived"]
+    assert registry.events().select("event_seq").distinct().count() == 10
+
+
+@pytest.mark.parametrize(("version", "stage"), [(2, "staging"), (1, "retired")])
+def test_an_unknown_version_or_stage_is_refused(spark, tmp_path, version, stage):
+    registry = Registry(spark, str(tmp_path))
+    registry.register("blend", "a", "first")
+    with pytest.raises(ValueError, match="no version 2|stage must be"):
+        registry.move("blend", version, "second", stage)
+    assert registry.events().count() == 1
+
+
 def test_merging_the_same_history_again_changes_nothing(spark, tmp_path, table):
     stored = Table(spark, str(tmp_path), SCHEMAS["ml_runs"])
     merge_metric_history(table("ml_runs"), table("run_metrics"), str(tmp_path))

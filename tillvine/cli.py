@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillvine.jobs.retail_etl import SALES_TABLE, load_sales
 from tillvine.jobs.retail_updates import CustomerTotals, IncrementalSales, MonthlySales
+from tillvine.jobs.retail_validation import ValidatedLines
 from tillvine.jobs.scoring import store_and_score
 from tillvine.jobs.sweep import SweepSettings
 from tillvine.jobs.wine_data import ingest_wines
-from tillvine.jobs.wine_flow import released_models, run_model_flow
+from tillvine.jobs.wine_flow import flow_records, released_models, run_model_flow
 from tillvine.models.search import TRIAL_COUNT
 from tillvine.plans import landing, retail, scoring, streams, tracking, training, wine
 from tillvine.retail.revenue import sales_report
 from tillvine.session import build_session
 from tillvine.sources.datasets import read_table
-from tillvine.sources.files import list_tree
+from tillvine.sources.files import CSV_FILES, list_tree, read_lines
 from tillvine.streaming.sinks import Schedule
 from tillvine.tracking.registry import MODEL_NAME, ModelSource
-from tillvine.tracking.versions import PRODUCTION
+from tillvine.tracking.versions import PRODUCTION, STAGES
+from tillvine.wine.lab_files import inferred_types
 from tillvine.wine.samples import read_wines
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -65,6 +68,13 @@ def _list_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return list_tree(spark, args.source_dir).orderBy("entry_path")
 
 
+def _validate_sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the retail files' good records and bad lines apart, and show the bad ones."""
+    validated = ValidatedLines(spark, args.table_dir)
+    validated.store(read_lines(spark, args.source_dir, CSV_FILES))
+    return validated.quarantined()
+
+
 def _load_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean all retail files into a catalog table, and report from it."""
     sales = load_sales(spark, args.source_dir, args.table_dir, args.table_name, args.format)
@@ -78,6 +88,13 @@ def _load_new_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return sales.summary()
 
 
+def _store_months(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the sales of a data folder divided by month, as the base for backfills."""
+    sales = MonthlySales(spark, args.table_dir)
+    sales.store(read_table(spark, args.data_dir, "retail_lines"))
+    return sales.summary()
+
+
 def _backfill_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild one month of the stored sales with late retail files."""
     sales = MonthlySales(spark, args.table_dir)
@@ -91,6 +108,12 @@ def _merge_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     return totals.summary()
 
 
+def _infer_wine_types(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the name and type of every column of every wine file."""
+    columns = inferred_types(read_lines(spark, args.source_dir, CSV_FILES))
+    return columns.orderBy("file_path", "position")
+
+
 def _ingest_wines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Combine and label the red and white wine files."""
     return ingest_wines(spark, args.red_dir, args.white_dir)
@@ -107,6 +130,15 @@ def _model_flow(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _move_version(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move a version that a model-flow registered to another stage, as in a rollback."""
+    _, registry = flow_records(spark, args.work_dir)
+    change = registry.move(
+        args.model_name, args.version, uuid.uuid4().hex, args.stage, args.archive_others
+    )
+    return registry.versions(change).orderBy("model_name", "model_version")
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the new wines as a table and score them with a registered model."""
     if args.flow_dir:
@@ -142,6 +174,7 @@ def _parser() -> ArgumentParser:
 
     add("query", _query, "data_dir", names=list(QUERIES))
     add("list-files", _list_files, "source_dir")
+    add("validate-sales", _validate_sales, "source_dir", "table_dir")
 
     command = add("load-sales", _load_sales, "source_dir", "table_dir")
     command.add_argument("--table-name", default=SALES_TABLE)
@@ -149,10 +182,12 @@ def _parser() -> ArgumentParser:
 
     add("load-new-files", _load_new_files, "source_dir", "table_dir")
     add("merge-totals", _merge_totals, "source_dir", "table_dir")
+    add("store-months", _store_months, "data_dir", "table_dir")
 
     command = add("backfill-month", _backfill_month, "source_dir", "table_dir")
     command.add_argument("--month", type=date.fromisoformat, help="any day of it; else the latest")
 
+    add("infer-wine-types", _infer_wine_types, "source_dir")
     add("ingest-wines", _ingest_wines, "red_dir", "white_dir")
 
     command = add("model-flow", _model_flow, "data_dir", "work_dir")
@@ -160,6 +195,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--trials", type=int, default=TRIAL_COUNT)
     command.add_argument("--adaptive", action="store_true")
 
+    command = add("move-version", _move_version, "work_dir")
+    command.add_argument("version", type=int)
+    command.add_argument("stage", type=str.lower, choices=STAGES)
+    command.add_argument("--model-name", default=MODEL_NAME)
+    command.add_argument("--archive-others", action="store_true", help="clear the stage for it")
+
     command = add("score", _score, "data_dir", "table_dir")
     command.add_argument("--model-name", default=MODEL_NAME)
     command.add_argument("--stage", default=PRODUCTION)

@@ -15,7 +15,7 @@ from tillvine.retail.deliveries import read_deliveries
 from tillvine.retail.revenue import revenue_by
 from tillvine.sources.files import CSV_FILES, list_files
 from tillvine.sources.ledger import FileLedger
-from tillvine.sources.tables import KeyedTable, LogTable, PartitionedTable
+from tillvine.sources.tables import LogTable, PartitionedTable, TotalsTable
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +54,9 @@ class MonthlySales:
 
     def store(self, lines: DataFrame) -> None:
         """Make the sales among ``lines`` the whole table."""
-        self.table.replace(_by_month(lines).withColumn("file_path", F.lit(None).cast("string")))
+        sales = _by_month(lines).withColumn("file_path", F.lit(None).cast("string"))
+        # Otherwise each task would leave a small file in every month. Large months are split.
+        self.table.replace(sales.hint("rebalance", "sale_month"))
 
     def backfill(self, source_dir: str, month: date | None = None) -> date | None:
         """Rebuild ``month``, by default the latest with late sales, and return which it was.
@@ -88,7 +90,7 @@ class CustomerTotals:
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
         schema = "customer_id string, line_count bigint, total_sum double, merged_count bigint"
-        self.table = KeyedTable(spark, table_dir, schema, ["customer_id"])
+        self.table = TotalsTable(spark, table_dir, schema, ["customer_id"])
         self.ledger = FileLedger(self.table)
 
     def start_from(self, lines: DataFrame) -> None:
@@ -102,7 +104,8 @@ class CustomerTotals:
         read_files = partial(read_deliveries, self.table.spark, source_dir)
         for label, lines in self.ledger.pending_loads(source_dir, read_files):
             totals = revenue_by(clean_sales(lines), "customer_id")
-            commit = self.table.add_up(totals.withColumn("merged_count", F.col("line_count")), label)
+            amounts = totals.withColumn("merged_count", F.col("line_count"))
+            commit = self.table.upsert(amounts, label)
             logger.info("merged new files as %s", commit.folder)
 
     def summary(self) -> DataFrame:

@@ -17,8 +17,9 @@ def merge_metric_history(runs: DataFrame, history: DataFrame, table_dir: str) ->
     """
     merged = checkpoint(merge_latest(runs, history))
     Table(runs.sparkSession, table_dir, runs.schema).replace(merged)
+    entries = F.explode("metrics").alias("metric_name", "metric_value")
     return (
-        merged.select("run_id", F.explode("metrics").alias("metric_name", "metric_value"), "actions")
+        merged.select("run_id", entries, "actions")
         .withColumn("action", F.col("actions")[F.col("metric_name")])
         .drop("actions")
     )

@@ -16,9 +16,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
 
-from tillvine.errors import SignatureMismatch
+from tillvine.models.inference import apply_model
 
 FOREST, BOOSTED = "forest", "boosted"
 
@@ -58,23 +57,9 @@ class TreeModel:
         inputs = dict.fromkeys(self.input_names, "double")
         return json.dumps({"inputs": inputs, "outputs": {"prediction": "double"}})
 
-    def check_inputs(self, schema: StructType) -> None:
-        """Raise :class:`SignatureMismatch` unless ``schema`` has every input as a number."""
-        numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}
-        if lacking := [name for name in self.input_names if name not in numeric]:
-            raise SignatureMismatch(f"absent or not numeric: {', '.join(lacking)}")
-
     def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the probability of label 1 to a table or stream, after checking its columns."""
-        self.check_inputs(rows.schema)
-        scorer = _Scorer(self)
-
-        @F.arrow_udf("double")
-        def predict(record: pa.Array) -> pa.Array:
-            return pa.array(scorer.predict(record))
-
-        record = F.struct(*(F.col(name).cast("double").alias(name) for name in self.input_names))
-        return rows.withColumn(column, predict(record))
+        return apply_model(rows, _Scorer(self).predict, self.input_names, column)
 
 
 def score_with_each(
@@ -114,7 +99,7 @@ def models_from_frame(saved: DataFrame) -> dict[str, TreeModel]:
         run_id.as_py(): TreeModel(
             kind.as_py(), tuple(names.as_py()), pa.Table.from_struct_array(nodes.values)
         )
-        for run_id, kind, names, nodes in zip(*table.columns)
+        for run_id, kind, names, nodes in zip(*table.columns, strict=True)
     }
 
 
@@ -141,55 +126,59 @@ def feature_importance(saved: DataFrame, decimals: int = 9) -> DataFrame:
     )
 
 
-def logistic(margin: np.ndarray) -> np.ndarray:
-    """The probability that log-odds stand for."""
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margin))
-
-
 def _check_size(node_count: int) -> None:
     if node_count > MAX_BROADCAST_NODES:
         raise ValueError(f"{node_count} nodes are more than the {MAX_BROADCAST_NODES} allowed")
 
 
 class _Scorer:
-    """A model as flat arrays, with which all rows of a batch descend a tree together."""
+    """A model as flat arrays, with which all rows of a batch descend a tree together.
+
+    Each node has three slots in a row, which lead to its missing, its high and its low child.
+    """
 
     def __init__(self, model: TreeModel) -> None:
         nodes = model.nodes.to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True)
         places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         # A leaf is its own child, so rows that arrive early just stay there.
-        children = [
+        links = [
             pd.MultiIndex.from_arrays([nodes["tree_no"], nodes[side].fillna(nodes["node_no"])])
-            for side in ("low_node", "high_node", "missing_node")
+            for side in ("missing_node", "high_node", "low_node")
         ]
+        children = np.column_stack([places.get_indexer(link) for link in links])
+        features = pd.Index(model.input_names).get_indexer(nodes["feature"])
+        roots = np.flatnonzero(nodes["node_no"] == 0)
+
         self.is_forest = model.kind == FOREST
-        self.input_names = model.input_names
-        self.children = np.column_stack([places.get_indexer(child) for child in children])
-        self.feature = pd.Index(model.input_names).get_indexer(nodes["feature"])
-        self.threshold = nodes["threshold"].to_numpy()
-        self.leaf_value = nodes["leaf_value"].to_numpy()
-        self.depths = {root: self._depth(root) for root in np.flatnonzero(nodes["node_no"] == 0)}
-
-    def predict(self, record: pa.StructArray) -> np.ndarray:
-        columns = [record.field(name).to_numpy(zero_copy_only=False) for name in self.input_names]
-        cells = np.array(columns).T.ravel()
-        row_start = np.arange(len(record)) * len(columns)
-        total = np.zeros(len(record))
+        self.depths = {3 * root: _depth(root, children, features >= 0) for root in roots}
+        self.children = 3 * children.ravel()
+        self.features = features.repeat(3)
+        self.numbers = nodes["threshold"].fillna(nodes["leaf_value"]).to_numpy().repeat(3)
+
+    def predict(self, records: pd.DataFrame) -> np.ndarray:
+        cells = records.to_numpy().ravel()
+        row_start = np.arange(len(records)) * len(records.columns)
+        total = np.zeros(len(records))
         for root, depth in self.depths.items():
-            node = np.full(len(record), root)
+            node = root
             for _ in range(depth):
-                reading = cells.take(row_start + self.feature.take(node))
-                side = np.where(np.isnan(reading), 2, reading >= self.threshold.take(node))
-                node = self.children.take(3 * node + side)
-            total += self.leaf_value.take(node)
-        return total / len(self.depths) if self.is_forest else logistic(total)
-
-    def _depth(self, root: int) -> int:
-        level = np.array([root])
-        for depth in range(len(self.feature)):
-            splits = level[self.feature[level] >= 0]
-            if splits.size == 0:
-                return depth
-            level = np.unique(self.children[splits])
-        raise ValueError("the nodes do not form a tree")
+                reading = cells.take(row_start + self.features.take(node))
+                threshold = self.numbers.take(node)
+                # NaN fails both comparisons.
+                slot = (reading >= threshold) + (reading < threshold) * np.uint8(2)
+                node = self.children.take(node + slot)
+            total += self.numbers.take(node)
+        if self.is_forest:
+            return total / len(self.depths)
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-total))
+
+
+def _depth(root: int, children: np.ndarray, is_split: np.ndarray) -> int:
+    level = np.array([root])
+    for depth in range(len(children)):
+        splits = level[is_split[level]]
+        if splits.size == 0:
+            return depth
+        level = np.unique(children[splits])
+    raise ValueError("the nodes do not form a tree")

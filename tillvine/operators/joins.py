@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvine.operators.ordered import accumulate, running
+from tillvine.session import checkpoint
+
+# Keys are sent to every executor only if they take at most this many bytes as JSON.
+MAX_BROADCAST_KEY_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +27,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns.
+
+    Adaptive execution would learn that the keys are few only after shuffling ``rows`` too. They
+    are measured first instead, so that a small batch can filter a large table where it lies.
+    """
+    keys = checkpoint(keys.distinct())
+    [size] = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_KEY_BYTES:
+        keys = F.broadcast(keys)
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame,
     facts: DataFrame,

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvine.jobs.image_lists import load_image_lists
-from tillvine.jobs.retail_etl import load_sales, quarantine_bad_lines
+from tillvine.jobs.retail_etl import load_sales
 from tillvine.jobs.retail_updates import CustomerTotals, IncrementalSales, MonthlySales
+from tillvine.jobs.retail_validation import ValidatedLines
 from tillvine.jobs.wine_data import ingest_wines
 from tillvine.operators.splits import instalments
-from tillvine.retail.deliveries import read_without_header
+from tillvine.retail.deliveries import read_deliveries, read_without_header
 from tillvine.session import new_work_folder
 from tillvine.sources.archive import csv_lines_under, lines_under, restore_files
 from tillvine.sources.datasets import read_table
@@ -40,11 +41,17 @@ def retail_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_without_header(spark, _restore(spark, data_dir, "retail"))
 
 
+def retail_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the retail files as delivered, returns included, each with its file."""
+    records = read_deliveries(spark, _restore(spark, data_dir, "retail"))
+    return _with_archive_paths(records, "retail")
+
+
 def retail_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the retail lines that do not fit the schema, and return them with the reason."""
-    work = new_work_folder(spark, "validation")
-    lines = csv_lines_under(_archive(spark, data_dir), "retail")
-    return quarantine_bad_lines(lines, f"{work}/accepted", f"{work}/quarantine")
+    validated = ValidatedLines(spark, new_work_folder(spark, "validation"))
+    validated.store(csv_lines_under(_archive(spark, data_dir), "retail"))
+    return validated.quarantined()
 
 
 def retail_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

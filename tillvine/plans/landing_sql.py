@@ -60,6 +60,8 @@ IMAGE_LISTS = f"""
 RETAIL_WITHOUT_HEADER = f"""
     WITH {_csv("retail")} SELECT {_fields_as([f"_c{index}" for index in range(8)])} FROM parsed"""
 
+DELIVERED_LINES = f"WITH {_DELIVERED} SELECT * FROM delivered_lines"
+
 REJECTED_LINES = f"""
     WITH {_csv("retail")}
     SELECT file_path, r.line_no, r.line_text,
@@ -123,7 +125,8 @@ INFERRED_TYPES = f"""
     SELECT file_path, position::int AS position, source_name,
            replace(source_name, ' ', '_') AS column_name,
            CASE WHEN count(line_no) = 0 OR bool_or(invalid) THEN 'string'
-                WHEN bool_and(regexp_full_match(coalesce(cell, ''), ' *[+-]?[0-9]+ *')) THEN 'bigint'
+                WHEN bool_and(regexp_full_match(coalesce(cell, ''), ' *[+-]?[0-9]+ *'))
+                    THEN 'bigint'
                 ELSE 'double' END AS inferred_type,
            count(*) FILTER (missing) AS missing_count
     FROM cells GROUP BY file_path, position, source_name"""

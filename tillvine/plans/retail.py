@@ -17,6 +17,11 @@ from tillvine.sources.datasets import RETAIL_COLUMNS, read_table
 REPORT_TABLE = "retail_sales"
 
 
+def retail_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty raw lines, in an order that does not depend on how they are stored."""
+    return inspection.preview(_lines(spark, data_dir))
+
+
 def retail_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and the longest value of every raw column."""
     return text_profile(_lines(spark, data_dir), RETAIL_COLUMNS)
@@ -47,6 +52,11 @@ def retail_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.return_lines(_lines(spark, data_dir))
 
 
+def retail_positive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that are sales by numeric value, and which of them the text test would lose."""
+    return inspection.positive_lines(_lines(spark, data_dir))
+
+
 def retail_quantity_sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the text test of a quantity's sign agrees with its numeric value."""
     return inspection.quantity_sign_counts(_lines(spark, data_dir))
@@ -123,7 +133,7 @@ def retail_total_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sales in the catalog; report row count, top customers and countries from there."""
+    """Publish the sales in the catalog; report row count, top customers and countries from it."""
     publish_sales(_lines(spark, data_dir), new_work_folder(spark, "sales"), REPORT_TABLE)
     return revenue.sales_report(spark.table(REPORT_TABLE))
 

@@ -2,6 +2,7 @@
 
 from tillvine.plans.shared_sql import (
     BOX_COLUMNS,
+    RETAIL_LIST,
     SALES,
     decimal_number,
     fences,
@@ -23,6 +24,10 @@ _RANKED = f"""
                count(*) AS line_count, sum(total) AS total_sum
         FROM clean GROUP BY country)"""
 
+PREVIEW = f"""
+    SELECT (row_number() OVER (ORDER BY {RETAIL_LIST}))::int AS position, *
+    FROM retail_lines QUALIFY position <= 20"""
+
 COLUMN_PROFILE = f"""
     SELECT feature AS column_name, count(present) AS row_count,
            count(present) - count(value) AS null_count,
@@ -54,6 +59,8 @@ CUSTOMER_FILL_CHECK = """
 RETURN_LINES = f"""
     SELECT *, coalesce({_UNITS} < 0, false) AS is_negative FROM retail_lines WHERE quantity < '0'"""
 
+POSITIVE_LINES = f"SELECT *, quantity > '0' AS is_kept FROM retail_lines WHERE {_UNITS} > 0"
+
 QUANTITY_SIGN_COUNTS = f"""
     SELECT CASE WHEN quantity < '0' THEN 'below' WHEN quantity = '0' THEN 'equal'
                 WHEN quantity > '0' THEN 'above' ELSE 'missing' END AS text_sign,

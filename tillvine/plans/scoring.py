@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillvine.jobs.scoring import CurrentPredictions, store_and_score
 from tillvine.models.comparison import promotion_gaps, rank_by_auc
 from tillvine.models.trees import feature_importance
 from tillvine.operators.roc import binned_auc, exact_auc, roc_curve
-from tillvine.operators.splits import instalments
+from tillvine.operators.splits import TRAIN, instalments, stable_split
 from tillvine.session import new_work_folder
 from tillvine.sources.datasets import read_table
 from tillvine.tracking import serving
 from tillvine.tracking.registry import ModelSource
 from tillvine.tracking.versions import PRODUCTION, STAGING, VERSION_KEY
-from tillvine.wine.samples import DELIVERY_KEY, read_wines
+from tillvine.wine.samples import DELIVERY_KEY, INPUTS, WINE_KEY, read_wines
 
 
 def batch_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,14 @@ def batch_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_score(new_wines, new_work_folder(spark, "new-wines"), models)
 
 
+def training_set_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse batch inference before new wines exist: store and score the training inputs."""
+    train = stable_split(read_wines(spark, data_dir), WINE_KEY).where(F.col("split") == TRAIN)
+    inputs = train.select("sample_id", *INPUTS)
+    models = ModelSource.from_data_folder(spark, data_dir)
+    return store_and_score(inputs, new_work_folder(spark, "training-inputs"), models)
+
+
 def wine_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batches in two instalments, keeping each sample's latest prediction in a table."""
     model = ModelSource.from_data_folder(spark, data_dir).load()
@@ -66,6 +75,11 @@ def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(_labelled_scores(spark, data_dir), VERSION_KEY)
 
 
+def serving_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All new wines as JSON requests of five wines each, ready to be sent to a model endpoint."""
+    return serving.request_bodies(read_table(spark, data_dir, "wine_batches"), INPUTS)
+
+
 def serving_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction of the endpoint beside the local score of the same version and wine."""
     served = read_table(spark, data_dir, "served_scores")

@@ -5,7 +5,7 @@ from tillvine.sources.datasets import MEASUREMENTS
 
 
 def _scores_of(rows: str, key: str, models: str) -> str:
-    """Named subqueries up to ``scores``: every model's score for every row, by walking its trees."""
+    """Named subqueries up to ``scores``: each model's score for each row, by walking its trees."""
     by_name = " ".join(f"WHEN '{name}' THEN r.{name}" for name in (*MEASUREMENTS, "is_red"))
     reading = f"CASE feature {by_name} END"
     return f"""
@@ -36,7 +36,8 @@ BATCH_SCORES = f"""
         SELECT * FROM saved_models
         WHERE run_id IN (SELECT run_id FROM staged WHERE stage IN ('production', 'staging'))),
     {_scores_of("batches", "sample_id, batch_id", "released")},
-    stage_scores AS (SELECT sample_id, batch_id, stage, score FROM scores JOIN staged USING (run_id)),
+    stage_scores AS (
+        SELECT sample_id, batch_id, stage, score FROM scores JOIN staged USING (run_id)),
     predictions AS (
         SELECT sample_id, batch_id,
                (SELECT model_version FROM staged WHERE stage = 'production') AS model_version,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillvine.jobs.release import promote_best_run, release_baseline
+from tillvine.jobs.release import promote_best_run, promote_staging, release_baseline
 from tillvine.jobs.run_table import merge_metric_history
-from tillvine.models.search import draw_candidates
+from tillvine.models.search import draw_candidates, draw_candidates_near
 from tillvine.session import new_work_folder
 from tillvine.sources.datasets import read_table
 from tillvine.tracking import metrics, runs, sweeps, versions
@@ -63,7 +63,12 @@ def sweep_param_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_top_param_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameter ranges of each experiment's best tenth, to narrow the next sweep."""
-    return sweeps.top_parameter_ranges(_runs(spark, data_dir))
+    return sweeps.parameter_ranges(sweeps.top_trials(_runs(spark, data_dir)))
+
+
+def sweep_narrowed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """96 parameter sets for each experiment's next sweep, drawn where its best tenth lies."""
+    return draw_candidates_near(sweeps.top_trials(_runs(spark, data_dir)))
 
 
 def sweep_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +108,12 @@ def best_run_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.versions(promote_best_run(_runs(spark, data_dir), registry))
 
 
+def staging_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace production by the version in staging in a copy of the registry; return them all."""
+    registry = _registry_copy(spark, data_dir)
+    return registry.versions(promote_staging(registry, change_id="staging"))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ml_runs")
 

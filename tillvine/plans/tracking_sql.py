@@ -90,7 +90,8 @@ EARLY_STOPS = """
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS improves
         FROM curves),
     waited AS (
-        SELECT *, step - max(step) FILTER (improves) OVER (PARTITION BY run_id ORDER BY step) AS wait
+        SELECT *, step - max(step) FILTER (improves) OVER (PARTITION BY run_id ORDER BY step)
+                  AS wait
         FROM marked),
     stopped AS (
         SELECT *, min(step) FILTER (wait >= 50) OVER (PARTITION BY run_id) AS stop_step,
@@ -130,7 +131,8 @@ TOP_PARAMETER_RANGES = f"""
 SWEEPS_AGAINST_BASELINE = f"""
     WITH {_TRIALS},
     results AS (
-        SELECT parent_run_id, count(*) AS trial_count, max(auc) AS best_auc FROM trials GROUP BY ALL)
+        SELECT parent_run_id, count(*) AS trial_count, max(auc) AS best_auc
+        FROM trials GROUP BY ALL)
     SELECT s.run_id AS sweep_run_id, s.experiment_id, trial_count, best_auc,
            b.run_id AS baseline_run_id, b.auc AS baseline_auc, best_auc > b.auc AS improved
     FROM runs s JOIN results r ON r.parent_run_id = s.run_id
@@ -186,3 +188,16 @@ VERSIONS_AFTER_PROMOTION = f"""
         FROM versions)
     SELECT * REPLACE (CASE WHEN changed THEN 'archived' ELSE stage END AS stage) FROM marked
     UNION ALL {_NEW_VERSION}"""
+
+VERSIONS_AFTER_STAGING_PROMOTION = f"""
+    WITH {VERSIONS},
+    moved AS (
+        SELECT *,
+               CASE WHEN model_name <> 'wine_quality' OR chosen IS NULL THEN NULL
+                    WHEN model_version = chosen THEN 'production'
+                    WHEN stage = 'production' THEN 'archived' END AS new_stage
+        FROM (SELECT *, (SELECT model_version FROM staged WHERE stage = 'staging') AS chosen
+              FROM versions))
+    SELECT model_name, model_version, run_id, coalesce(new_stage, stage) AS stage,
+           new_stage IS NOT NULL AS changed
+    FROM moved"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillvine.functions.dates import month_first_time
 from tillvine.functions.text import decimal_number
+from tillvine.operators.ordered import top_k
 from tillvine.retail.cleaning import (
     PLACEHOLDER_CUSTOMER,
     fill_customers,
@@ -15,6 +16,14 @@ from tillvine.retail.cleaning import (
     sale_date,
 )
 
+PREVIEW_ROWS = 20
+
+
+def preview(lines: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first lines by invoice and then by the other columns, so the same ones every time."""
+    first = top_k(lines, [F.asc_nulls_last(name) for name in lines.columns], rows)
+    return first.select("position", *lines.columns)
+
 
 def line_totals(lines: DataFrame) -> DataFrame:
     """Every line, returns included, with its signed ``total``."""
@@ -58,6 +67,11 @@ def return_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") < "0").withColumn("is_negative", is_negative)
 
 
+def positive_lines(lines: DataFrame) -> DataFrame:
+    """The lines whose quantity is a number above zero; ``is_kept`` if the text test agrees."""
+    return lines.where(decimal_number(F.col("quantity")) > 0).withColumn("is_kept", is_sale())
+
+
 def quantity_sign_counts(lines: DataFrame) -> DataFrame:
     """Lines by the sign that the text test sees and the sign that the number has."""
     text = F.col("quantity")

@@ -63,11 +63,14 @@ def revenue_by_country(sales: DataFrame) -> DataFrame:
 
 def sales_report(sales: DataFrame) -> DataFrame:
     """The row count, the top customers and the revenue by country, stacked in one result."""
-    everything = revenue_by(sales).withColumns(
-        {"position": F.lit(1), "group_key": F.lit(None).cast("string")}
-    )
     customers = top_customers(sales).withColumnRenamed("customer_id", "group_key")
     countries = revenue_by_country(sales).withColumnRenamed("country", "group_key")
+    everything = countries.agg(
+        F.lit(1).alias("position"),
+        F.lit(None).cast("string").alias("group_key"),
+        F.zeroifnull(F.sum("line_count")).alias("line_count"),
+        F.sum("total_sum").alias("total_sum"),
+    )
     return (
         everything.withColumn("report", F.lit("row_count"))
         .unionByName(customers.withColumn("report", F.lit("top_customers")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillvine.functions.text import column_key, csv_fields, is_blank
 from tillvine.operators.joins import lookup
+from tillvine.operators.ordered import accumulate, row_position
 from tillvine.session import checkpoint, local_rows
 from tillvine.sources import storage
 
@@ -46,6 +47,14 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every line of the files at any depth: ``file_path``, ``line_no`` from 1 and ``line_text``."""
+    numbered = accumulate(
+        _text_lines(spark, root, pattern), ["file_path"], ["block", "id"], line_no=row_position()
+    )
+    return numbered.select("file_path", "line_no", "line_text")
+
+
 def read_csv_text(
     spark: SparkSession,
     root: str,
@@ -110,16 +119,24 @@ def read_csv_by_header(
 
 def _read_headers(spark: SparkSession, root: str) -> DataFrame:
     """The line of each CSV file that Spark's reader skips as its header."""
-    if not storage.exists(spark, root):
-        return local_rows(spark, [], "file_path string, header string")
-    # A task reads its block from top to bottom, so the ids rise with the line number.
     return (
-        _reader(spark, CSV_FILES)
-        .text(storage.literal_path(root))
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
-        .select(_file_path(spark, root), "value", F.monotonically_increasing_id().alias("id"))
+        _text_lines(spark, root, CSV_FILES)
+        .where((F.col("block") == 0) & ~is_blank(F.col("line_text")))
         .groupBy("file_path")
-        .agg(F.min_by("value", "id").alias("header"))
+        .agg(F.min_by("line_text", "id").alias("header"))
+    )
+
+
+def _text_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Lines with the offset of their ``block``, and an ``id`` that rises within the block."""
+    if not storage.exists(spark, root):
+        return local_rows(spark, [], "file_path string, block bigint, id bigint, line_text string")
+    lines = _reader(spark, pattern).text(storage.literal_path(root))
+    return lines.select(
+        _file_path(spark, root),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line_text"),
     )
 
 

@@ -4,7 +4,7 @@ Spark's overwrite deletes the old data before the new is there, and its append d
 job is rerun. Here each write goes to a new numbered subfolder, which counts only once a marker
 file has been put into it. A write may carry a label, and a table takes each label once.
 
-Nothing is ever deleted. A table has one writer at a time.
+A table has one writer at a time. It never deletes, but names the subfolders it no longer needs.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillvine.operators.joins import lookup
-from tillvine.session import checkpoint, local_rows
+from tillvine.operators.joins import matching
+from tillvine.session import local_rows
 from tillvine.sources import storage
 
 _MARKER = "_COMMITTED"
@@ -74,7 +74,7 @@ class Table:
         return next(filter(self._is_finished, labelled), None) if label else None
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the table, oldest first. Older subfolders may be expired."""
+        """The writes that make up the table, oldest first."""
         live = []
         for commit in filter(self._is_finished, reversed(self._attempts())):
             live.append(commit)
@@ -82,6 +82,12 @@ class Table:
                 break
         return live[::-1]
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned writes, which can be expired once earlier readers are done."""
+        live = self.live_commits()
+        older = [commit for commit in self._attempts() if live and commit.number < live[-1].number]
+        return [commit.folder for commit in older if commit not in live]
+
     def _write(
         self,
         rows: DataFrame,
@@ -190,24 +196,22 @@ class KeyedTable(Table):
             self.replace(self.read())
         return self._write(rows, label, full=False)
 
-    def add_up(self, amounts: DataFrame, label: str) -> Commit:
-        """Add ``amounts`` to the stored values of the same keys, inserting the keys that are new."""
-        if earlier := self.find(label):
-            return earlier
-        amounts = checkpoint(amounts)
-        both = self.read_matching(amounts.select(*self.key)).unionByName(amounts)
-        sums = [F.sum(name).alias(name) for name in self._value_names()]
-        return self.upsert(both.groupBy(*self.key).agg(*sums), label)
-
     def _current_rows(self, among: DataFrame | None) -> DataFrame:
         commits = self.live_commits()
         rows = self._scan([commit.folder for commit in commits])
         if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+            rows = matching(rows, among)
         if len(commits) > 1:
-            newest = F.max_by(F.struct(*self._value_names()), F.struct(*self.newest_by, "commit"))
-            rows = rows.groupBy(*self.key).agg(newest.alias("row")).select(*self.key, "row.*")
+            rows = self._merge(rows, [name for name in self.schema.names if name not in self.key])
         return rows.select(*self.schema.names)
 
-    def _value_names(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.key]
+    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        newest = F.max_by(F.struct(*values), F.struct(*self.newest_by, "commit"))
+        return rows.groupBy(*self.key).agg(newest.alias("row")).select(*self.key, "row.*")
+
+
+class TotalsTable(KeyedTable):
+    """Sums per key: an upsert adds its amounts to those of known keys and inserts the others."""
+
+    def _merge(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in values))

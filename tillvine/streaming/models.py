@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillvine.sources.tables import Commit, KeyedTable
-from tillvine.streaming.sinks import Schedule, append_to_folder, for_each_new_batch, upsert_into
+from tillvine.operators.joins import matching
+from tillvine.session import checkpoint
+from tillvine.sources.tables import Commit, KeyedTable, LogTable, TotalsTable
+from tillvine.streaming.repeats import first_arrivals
+from tillvine.streaming.sinks import Schedule, for_each_new_batch, upsert_into
 from tillvine.tracking.registry import StagedModel
-from tillvine.tracking.serving import ITEM_KEY, daily_parity
+from tillvine.tracking.serving import SCORE_KEY, daily_parity
 from tillvine.tracking.versions import VERSION_KEY, highest_in_stage, latest_events
 from tillvine.wine.samples import DELIVERY_KEY
 
@@ -22,22 +25,22 @@ _PARITY_SCHEMA = """
 
 
 class WineScoring:
-    """A table with one prediction per delivered sample. Only the keys are kept as state."""
+    """A table to which one prediction per delivered sample is appended."""
 
     def __init__(self, spark: SparkSession, table_dir: str, model: StagedModel) -> None:
-        self.spark = spark
-        self.table_dir = table_dir
+        self.table = LogTable(spark, table_dir, _PREDICTION_SCHEMA)
         self.model = model
 
     def start(self, wines: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of new wines, provided that its schema fits the model's signature."""
-        scored = self.model.score(wines.dropDuplicates(list(DELIVERY_KEY)))
-        predictions = scored.select(*DELIVERY_KEY, "model_version", "prediction")
-        return append_to_folder(predictions, self.table_dir, schedule)
+        # Scoring comes first, so that the readings are neither shuffled nor kept as state.
+        scored = self.model.score(wines).select(*self.table.schema.names)
+        predictions = first_arrivals(scored, DELIVERY_KEY)
+        return for_each_new_batch(predictions, self.table, self.table.append, schedule)
 
     def read(self) -> DataFrame:
         """The predictions of all finished batches."""
-        return self.spark.read.schema(_PREDICTION_SCHEMA).parquet(self.table_dir)
+        return self.table.read()
 
 
 class ProductionModels:
@@ -70,22 +73,24 @@ class ProductionModels:
 class ServingParity:
     """Daily counts of failed items and of predictions that differ from the local ``scores``.
 
-    The stream itself only removes repeats. Each batch's new items are compared in an ordinary
-    job, where joins adapt to their inputs' sizes, and their counts are added to the table once.
+    The stream itself only removes repeats. Each batch's new items are compared with just their own
+    local scores in an ordinary job, and their counts are added to the table once.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, scores: DataFrame) -> None:
-        self.table = KeyedTable(spark, table_dir, _PARITY_SCHEMA, [*VERSION_KEY, "request_date"])
+        self.table = TotalsTable(spark, table_dir, _PARITY_SCHEMA, [*VERSION_KEY, "request_date"])
         self.scores = scores
 
     def start(self, served: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of the endpoint's log."""
-        items = served.dropDuplicates(list(ITEM_KEY))
-        return for_each_new_batch(items, "append", self.table, self._add_counts, schedule)
+        items = first_arrivals(served, served.columns)
+        return for_each_new_batch(items, self.table, self._add_counts, schedule)
 
     def read(self) -> DataFrame:
         """The counts of all finished batches."""
         return self.table.read()
 
     def _add_counts(self, items: DataFrame, label: str) -> Commit:
-        return self.table.add_up(daily_parity(items, self.scores), label)
+        items = checkpoint(items)
+        scores = matching(self.scores, items.select(*SCORE_KEY))
+        return self.table.upsert(daily_parity(items, scores), label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillvine.retail.cleaning import SALES_SCHEMA, clean_sales, dated_sales
@@ -32,8 +33,8 @@ class SalesIngest:
 class TopCustomers:
     """The ten customers with the highest revenue, published anew after every batch.
 
-    Negative totals can pull a leader below any other customer, so the ten are always chosen from
-    the totals of all customers.
+    The new ten are among the old ten and the customers of the batch. Only when negative totals
+    have pulled a leader down, so that anyone may move up, are all customers read.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
@@ -51,7 +52,21 @@ class TopCustomers:
         return self.leaders.read()
 
     def _publish(self, commit: Commit) -> None:
-        self.leaders.replace(leading_customers(self.totals.read()), commit.label)
+        if not self.leaders.find(commit.label):
+            contenders = self._contenders(self.totals.read_commit(commit))
+            self.leaders.replace(leading_customers(contenders), commit.label)
+
+    def _contenders(self, changed: DataFrame) -> DataFrame:
+        leaders = self.leaders.read().drop("position")
+        before = F.broadcast(leaders.select("customer_id", F.col("total_sum").alias("before")))
+        has_fallen = dict(
+            changed.join(before, "customer_id")
+            .select("customer_id", F.col("total_sum") < F.col("before"))
+            .collect()
+        )
+        if any(has_fallen.values()):
+            return self.totals.read()
+        return changed.unionByName(leaders.where(~F.col("customer_id").isin(list(has_fallen))))
 
 
 class DailyCountryRevenue:

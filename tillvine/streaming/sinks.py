@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillvine.sources.tables import Commit, KeyedTable
+from tillvine.sources.tables import Commit, KeyedTable, Table
 
 # Spark sets this for a stream's jobs. It stays the same for as long as the checkpoint does.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -61,18 +61,17 @@ def upsert_into(
     ``then`` may derive further tables from the commit. It runs again when a batch is replayed, and
     should write under the commit's label.
     """
-    return for_each_new_batch(changes, "update", table, table.upsert, schedule, then)
+    return for_each_new_batch(changes, table, table.upsert, schedule, then)
 
 
 def for_each_new_batch(
-    stream: DataFrame,
-    output_mode: str,
-    table: KeyedTable,
+    changes: DataFrame,
+    table: Table,
     write: Callable[[DataFrame, str], Commit],
     schedule: Schedule,
     then: Callable[[Commit], object] | None = None,
 ) -> StreamingQuery:
-    """Call ``write`` with each batch and its label, unless ``table`` has that label already."""
+    """Call ``write`` with each batch's changes and label, unless ``table`` has that label."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
@@ -85,4 +84,4 @@ def for_each_new_batch(
         if then:
             then(commit)
 
-    return schedule.writer(stream, output_mode).foreachBatch(handle).start()
+    return schedule.writer(changes, "update").foreachBatch(handle).start()

@@ -1,14 +1,13 @@
-"""The model registry: releasing runs as versions, and loading a model by name and stage."""
+"""The model registry: registering and moving versions, and loading a model by name and stage."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvine.errors import ensure
 from tillvine.models.trees import TreeModel, models_from_frame
 from tillvine.session import local_rows
 from tillvine.sources.datasets import SCHEMAS, read_table
@@ -18,6 +17,7 @@ from tillvine.tracking.versions import (
     ARCHIVED,
     NO_STAGE,
     PRODUCTION,
+    STAGES,
     VERSION_KEY,
     latest_events,
     resolve,
@@ -27,8 +27,8 @@ MODEL_NAME = "wine_quality"
 
 
 @dataclass(frozen=True)
-class Release:
-    """A run that became a production version, and the span of events that made it so."""
+class Change:
+    """A version that was registered or moved, its run, and the span of events that did it."""
 
     version: int
     run_id: str
@@ -37,7 +37,11 @@ class Release:
 
 
 class Registry:
-    """A stored, append-only log in the layout of ``model_events``."""
+    """A stored, append-only log in the layout of ``model_events``.
+
+    All events of a change are appended in one write, so a model is never left half promoted. A
+    ``change_id`` that has been used for the model returns that change again and appends nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,62 +56,96 @@ class Registry:
         if not self._log.live_commits():
             self._log.append(events)
 
-    def versions(self, release: Release | None = None) -> DataFrame:
-        """Every version's run and stage, and whether ``release`` is what last ``changed`` it."""
+    def versions(self, change: Change | None = None) -> DataFrame:
+        """Every version's run and stage, and whether ``change`` is what last ``changed`` it."""
         changed = F.lit(False)
-        if release:
-            changed = F.col("event_seq").between(release.first_seq, release.last_seq)
+        if change:
+            changed = F.col("event_seq").between(change.first_seq, change.last_seq)
         return latest_events(self.events()).select(
             *VERSION_KEY, "run_id", "stage", changed.alias("changed")
         )
 
-    def release(
-        self, model_name: str, run_id: str, release_id: str, archive_others: bool = False
-    ) -> Release:
-        """Register the run as the model's next version and move that version to production.
-
-        All events of a release are appended in one write, so a model is never left half promoted.
-        A ``release_id`` that has been used for the model returns that release and changes nothing.
+    def find(self, model_name: str, change_id: str) -> Change | None:
+        """The change that was made to the model under ``change_id``."""
+        commit = self._log.find(stable_id(model_name, change_id))
+        return commit and _change_of(self._log.read_commit(commit))
+
+    def register(
+        self,
+        model_name: str,
+        run_id: str,
+        change_id: str,
+        stage: str = NO_STAGE,
+        archive_others: bool = False,
+    ) -> Change:
+        """Make the run the model's next version, and move that version on to ``stage``."""
+        if earlier := self.find(model_name, change_id):
+            return earlier
+        first_seq, last_seq, version = self._next_numbers(model_name)
+        change = Change(version, run_id, first_seq, last_seq)
+        moves = {last_seq: stage}
+        if stage.lower() != NO_STAGE:
+            moves[first_seq] = NO_STAGE
+        return self._apply(model_name, change, change_id, moves, archive_others)
+
+    def move(
+        self,
+        model_name: str,
+        version: int,
+        change_id: str,
+        stage: str,
+        archive_others: bool = False,
+    ) -> Change:
+        """Move a registered version to ``stage``; ``archive_others`` clears that stage for it."""
+        if earlier := self.find(model_name, change_id):
+            return earlier
+        current = self._versions_of(model_name).where(F.col("model_version") == version).first()
+        if current is None:
+            raise ValueError(f"{model_name} has no version {version}")
+        first_seq, last_seq, _ = self._next_numbers(model_name)
+        change = Change(version, current.run_id, first_seq, last_seq)
+        return self._apply(model_name, change, change_id, {last_seq: stage}, archive_others)
+
+    def _next_numbers(self, model_name: str) -> tuple[int, int, int]:
+        """The first and last event number of the next change, and the model's next version.
+
+        Event numbers may have gaps. The span has room to archive version v at its start plus v, so
+        no rows need to be counted.
         """
-        label = stable_id(model_name, release_id)
-        if earlier := self._log.find(label):
-            return _release_of(self._log.read_commit(earlier))
-
         own_version = F.when(F.col("model_name") == model_name, F.col("model_version"))
         last_seq, last_version = self.events().agg(F.max("event_seq"), F.max(own_version)).first()
-        # Numbers may have gaps. Version v moves at first_seq + v, so no rows need to be counted.
-        version, first_seq = (last_version or 0) + 1, (last_seq or 0) + 1
-        release = Release(version, run_id, first_seq, first_seq + version)
-        self._log.append(self._events_of(model_name, release, archive_others), label)
-
-        ensure(
-            resolve(self.events(), model_name) == (version, run_id),
-            f"production of {model_name} does not resolve to run {run_id}",
-        )
-        return release
-
-    def _events_of(self, model_name: str, release: Release, archive_others: bool) -> DataFrame:
-        now = utc_now()
-        moves = [(release.first_seq, NO_STAGE), (release.last_seq, PRODUCTION)]
-        events = local_rows(
-            self.spark,
-            [(seq, model_name, release.version, release.run_id, to.title(), now) for seq, to in moves],
-            self._log.schema,
-        )
-        if not archive_others:
-            return events
-        archived = (
-            latest_events(self.events().where(F.col("model_name") == model_name))
-            .where(F.col("stage") == PRODUCTION)
-            .withColumns(
-                {
-                    "event_seq": F.col("model_version").cast("bigint") + release.first_seq,
-                    "stage": F.lit(ARCHIVED.title()),
-                    "event_time": F.lit(now.isoformat()).cast("timestamp_ntz"),
-                }
+        first_seq, version = (last_seq or 0) + 1, (last_version or 0) + 1
+        return first_seq, first_seq + version, version
+
+    def _apply(
+        self,
+        model_name: str,
+        change: Change,
+        change_id: str,
+        moves: Mapping[int, str],
+        archive_others: bool,
+    ) -> Change:
+        now, stage = utc_now(), moves[change.last_seq].lower()
+        if stage not in STAGES:
+            raise ValueError(f"the stage must be one of {', '.join(STAGES)}")
+        version = model_name, change.version, change.run_id
+        rows = [(seq, *version, target.title(), now) for seq, target in moves.items()]
+        events = local_rows(self.spark, rows, self._log.schema)
+        if archive_others:
+            displaced = self._versions_of(model_name).where(
+                (F.col("stage") == stage) & (F.col("model_version") != change.version)
             )
-        )
-        return events.unionByName(archived)
+            archiving = {
+                "event_seq": F.col("model_version").cast("bigint") + change.first_seq,
+                "stage": F.lit(ARCHIVED.title()),
+                "event_time": F.lit(now.isoformat()).cast("timestamp_ntz"),
+            }
+            events = events.unionByName(displaced.withColumns(archiving))
+        self._log.append(events, stable_id(model_name, change_id))
+        return change
+
+    def _versions_of(self, model_name: str) -> DataFrame:
+        return latest_events(self.events().where(F.col("model_name") == model_name))
 
 
 @dataclass(frozen=True)
@@ -150,11 +188,11 @@ class ModelSource:
         return StagedModel(found.model_version, found.run_id, self.model_of_run(found.run_id))
 
 
-def _release_of(events: DataFrame) -> Release:
+def _change_of(events: DataFrame) -> Change:
     summary = events.agg(
         F.max_by("model_version", "event_seq"),
         F.max_by("run_id", "event_seq"),
         F.min("event_seq"),
         F.max("event_seq"),
     )
-    return Release(*summary.first())
+    return Change(*summary.first())

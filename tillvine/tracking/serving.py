@@ -1,20 +1,26 @@
-"""Evaluation scores and the endpoint's log: how good versions are, and what was really served."""
+"""Around a model endpoint: the requests to send, and its log held against local scores."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvine.functions.numbers import is_present, nan_to_null
 from tillvine.operators.joins import as_of_join, lookup
+from tillvine.operators.ordered import accumulate, row_position
 from tillvine.tracking.versions import VERSION_KEY, stage_of_event
-from tillvine.wine.samples import WINE_KEY
+from tillvine.wine.samples import DELIVERY_KEY, WINE_KEY
 
 SCORE_KEY = (*VERSION_KEY, *WINE_KEY)
 ITEM_KEY = ("request_id", "item_no")
 
 STATUS_OK = 200
 
+# An endpoint is built to answer small requests quickly.
+WINES_PER_REQUEST = 5
+
 # An endpoint may answer in single precision, which differs from a double by less than this.
 PARITY_TOLERANCE = 1e-6
 
@@ -29,6 +35,29 @@ def labelled_scores(scores: DataFrame, wines: DataFrame) -> DataFrame:
     return lookup(usable_scores(scores), wines.select(*WINE_KEY, "label"), WINE_KEY, "inner")
 
 
+def request_bodies(
+    batches: DataFrame, input_names: Sequence[str], wines_per_request: int = WINES_PER_REQUEST
+) -> DataFrame:
+    """Each batch's distinct wines as JSON bodies for an endpoint, in order of ``sample_id``.
+
+    A body has the layout that pandas calls ``split``: the samples as ``index``, the input names as
+    ``columns`` and a list of readings per wine as ``data``, with null for a missing one.
+    """
+    inputs = F.array(*(nan_to_null(F.col(name).cast("double")) for name in input_names))
+    wines = batches.dropDuplicates(list(DELIVERY_KEY)).select(*DELIVERY_KEY, inputs.alias("inputs"))
+    items = F.sort_array(F.collect_list(F.struct("sample_id", "inputs")))
+    body = F.struct(
+        items["sample_id"].alias("index"),
+        F.lit(list(input_names)).alias("columns"),
+        items["inputs"].alias("data"),
+    )
+    return (
+        accumulate(wines, ["batch_id"], ["sample_id"], position=row_position())
+        .groupBy("batch_id", F.ceil(F.col("position") / wines_per_request).alias("request_no"))
+        .agg(F.count("*").alias("wine_count"), F.to_json(body).alias("body"))
+    )
+
+
 def parity(served: DataFrame, scores: DataFrame) -> DataFrame:
     """Each successfully served prediction beside the local score, with a ``verdict``."""
     answered = served.where(F.col("status_code") == STATUS_OK).select(

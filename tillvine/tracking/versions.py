@@ -14,7 +14,9 @@ from tillvine.tracking.runs import best_per_experiment, with_auc
 
 VERSION_KEY = ("model_name", "model_version")
 
-NO_STAGE, STAGING, PRODUCTION, ARCHIVED = "none", "staging", "production", "archived"
+# The stages of a version's life, in their usual order.
+STAGES = ("none", "staging", "production", "archived")
+NO_STAGE, STAGING, PRODUCTION, ARCHIVED = STAGES
 
 
 def latest_events(events: DataFrame) -> DataFrame:
