@@ -77,20 +77,28 @@ def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **totals: Total
             {_GROUP: F.struct(*by) if by else F.lit(0), _SLICE: F.spark_partition_id()}
         )
     )
-    within_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
+    local = {name: _within_slice(total, order) for name, total in totals.items()}
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(local).select(*rows.columns, *totals)
 
     def completed(name: str, total: Total) -> Column:
         carried = F.col(f"_carried_{name}")
         if total.last_row is None:
             return carried
-        frame = within_slice.rowsBetween(Window.unboundedPreceding, total.last_row)
-        return _COMBINE[total.aggregate](carried, total.aggregate(total.value).over(frame))
+        return _COMBINE[total.aggregate](carried, local[name])
 
     return sliced.join(_carried_totals(sliced, totals), [_GROUP, _SLICE], "left").select(
         *rows.columns, *(completed(name, total).alias(name) for name, total in totals.items())
     )
 
 
+def _within_slice(total: Total, order: Order) -> Column:
+    frame = Window.partitionBy(_GROUP, _SLICE)
+    if total.last_row is not None:
+        frame = frame.orderBy(*order).rowsBetween(Window.unboundedPreceding, total.last_row)
+    return total.aggregate(total.value).over(frame)
+
+
 def _carried_totals(sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
     """For each slice of a group, the totals of its earlier slices or of the whole group."""
     whole = Window.partitionBy(_GROUP)

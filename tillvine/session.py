@@ -21,8 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP every Python task waits some 40 ms, and boosting runs thousands of short ones.
-    "spark.python.unix.domain.socket.enabled": "true",
     # The streams never drop late rows, so their state has to be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
