@@ -112,6 +112,7 @@ def _wine_file(random: Random, names: Sequence[str], length: int) -> list[str]:
 def _landing_lines(random: Random) -> list[tuple]:
     names = [name.replace("_", " ") for name in MEASUREMENTS] + ["quality"]
     retail_names = ["a.csv", "b c+d.csv", "100%25 é.csv", "[x]{y}*.csv", "k=v.csv"]
+    quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
     images = ['1.jpg,"x,y"', "2.jpg", "", ",", "a,b,c"]
     files = {
         **{
@@ -119,6 +120,7 @@ def _landing_lines(random: Random) -> list[tuple]:
             for month, name in enumerate(retail_names, start=1)
         },
         "retail/2024/01/header only.csv": [HEADER],
+        "retail/2024/02/quoted.csv": [quoted_header, HEADER, quoted_header],
         "retail/notes.txt": ["1,2,3,4,5,6,7,8", "", "1,2,3,4,5,6,7,8"],
         "wine/red/plain.csv": _wine_file(random, names, 30),
         "wine/red/reversed.csv": _wine_file(random, [name.upper() for name in names[::-1]], 4),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvine.functions.text import csv_fields, is_blank, is_decimal
+from tillvine.operators.joins import lookup
 from tillvine.retail.cleaning import sale_date
 from tillvine.sources.datasets import RETAIL_COLUMNS
 from tillvine.sources.files import read_csv_text
@@ -31,14 +32,21 @@ def read_without_header(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def record_lines(file_lines: DataFrame) -> DataFrame:
-    """Of (``file_path``, ``line_no``, ``line_text``) rows, those that should hold a record."""
-    return file_lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+    """Of numbered file lines, those that should hold a record, each with its file's ``header``."""
+    text = F.col("line_text")
+    records = file_lines.where((F.col("line_no") > 1) & ~is_blank(text))
+    # A file may quote its header. Unless one does, no record has to be joined to anything.
+    unusual = file_lines.where((F.col("line_no") == 1) & (text != HEADER))
+    if unusual.isEmpty():
+        return records.withColumn("header", F.lit(HEADER))
+    headers = unusual.select("file_path", text.alias("header"))
+    return lookup(records, headers, ["file_path"]).na.fill({"header": HEADER})
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add a record line's fields and the first ``reason`` to reject it, null if there is none."""
     reason = (
-        F.when(F.col("line_text") == HEADER, "repeated_header")
+        F.when(F.col("line_text") == F.col("header"), "repeated_header")
         .when(F.size("fields") != len(RETAIL_COLUMNS), "field_count")
         .when(~is_decimal(F.col("quantity")), "bad_quantity")
         .when(~is_decimal(F.col("unit_price")), "bad_price")
