@@ -8,7 +8,7 @@ forest scores the mean of the leaf values, a boosted model the logistic function
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillvine.models.inference import apply_model
+from tillvine.models.inference import apply_model, check_inputs
 
 FOREST, BOOSTED = "forest", "boosted"
 
@@ -66,13 +67,21 @@ def score_with_each(
     rows: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and model, from a single scan: ``keep``, ``run_id`` and ``score``."""
-    for index, model in enumerate(models.values()):
-        rows = model.score(rows, f"_score_{index}")
-    scores = F.map_from_arrays(
-        F.lit(list(models)).cast("array<string>"),
-        F.array(*(f"_score_{index}" for index in range(len(models)))).cast("array<double>"),
+    input_names = sorted({name for model in models.values() for name in model.input_names})
+    check_inputs(rows.schema, input_names)
+    scorers = {run_id: _Scorer(model) for run_id, model in models.items()}
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, records = batch.select(keep), batch.to_pandas()
+            for run_id, scorer in scorers.items():
+                scored = kept.append_column("run_id", pa.repeat(run_id, len(batch)))
+                yield scored.append_column("score", pa.array(scorer.predict(records)))
+
+    schema = StructType([rows.schema[name] for name in keep])
+    return rows.select(*dict.fromkeys([*keep, *input_names])).mapInArrow(
+        score_batches, schema.add("run_id", "string").add("score", "double")
     )
-    return rows.select(*keep, F.explode(scores).alias("run_id", "score"))
 
 
 def models_to_frame(spark: SparkSession, models: Mapping[str, TreeModel]) -> DataFrame:
@@ -149,6 +158,7 @@ class _Scorer:
         features = pd.Index(model.input_names).get_indexer(nodes["feature"])
         roots = np.flatnonzero(nodes["node_no"] == 0)
 
+        self.input_names = list(model.input_names)
         self.is_forest = model.kind == FOREST
         self.depths = {3 * root: _depth(root, children, features >= 0) for root in roots}
         self.children = 3 * children.ravel()
@@ -156,8 +166,8 @@ class _Scorer:
         self.numbers = nodes["threshold"].fillna(nodes["leaf_value"]).to_numpy().repeat(3)
 
     def predict(self, records: pd.DataFrame) -> np.ndarray:
-        cells = records.to_numpy().ravel()
-        row_start = np.arange(len(records)) * len(records.columns)
+        cells = records[self.input_names].to_numpy(float).ravel()
+        row_start = np.arange(len(records)) * len(self.input_names)
         total = np.zeros(len(records))
         for root, depth in self.depths.items():
             node = root
