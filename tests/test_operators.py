@@ -2,6 +2,7 @@
 
 import math
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -110,6 +111,16 @@ def test_as_of_join_takes_the_preferred_fact_that_is_not_later(spark):
     assert_rows(joined, expected)
 
 
+def test_as_of_join_folds_repeated_facts_before_it_sorts(spark):
+    rows = local_rows(spark, [("hot", 5)], "g string, time int")
+    facts = spark.range(1000).withColumns({"g": F.lit("hot"), "time": F.lit(3), "seq": F.lit(7)})
+    times = {"row_time": "time", "fact_time": "time"}
+    with patch.object(joins, "accumulate", wraps=accumulate) as sort:
+        joined = as_of_join(rows, facts, ["g"], **times, preference=F.col("seq"), columns=["seq"])
+    assert sort.call_args.args[0].count() == 2
+    assert_rows(joined, [("hot", 5, 7)])
+
+
 def test_quartiles_equal_numpy(spark):
     random = np.random.default_rng(3)
     groups = {size: random.normal(size=size).round(1).tolist() for size in (1, 2, 3, 4, 5, 1000)}

@@ -56,7 +56,8 @@ def as_of_join(
     null. Rows and facts are merged into one timeline, so no (row, fact) pairs are formed.
     """
     fact = F.struct(preference.alias("_preference"), *columns)
-    fact_side = facts.select(*by, F.col(fact_time).alias("_time"), fact.alias("_fact"))
+    # Only the preferred fact of an instant can win, which also does away with copies.
+    fact_side = facts.groupBy(*by, F.col(fact_time).alias("_time")).agg(F.min(fact).alias("_fact"))
     merged = rows.withColumn("_time", F.col(row_time)).unionByName(
         fact_side, allowMissingColumns=True
     )
