@@ -47,5 +47,7 @@ def publish_sales(
     table = Table(spark, table_dir, SALES_SCHEMA, fmt)
     commit = table.replace(sales, check=check)
     register_external(spark, table_name, commit.folder, table.schema, fmt)
-    logger.info("%s now holds %d sales in %s", table_name, cleaned.get["rows"], commit.folder)
+    expected, shown = cleaned.get["rows"], spark.table(table_name).count()
+    ensure(shown == expected, f"{table_name} shows {shown} of {expected} stored sales")
+    logger.info("%s now holds %d sales in %s", table_name, shown, commit.folder)
     return spark.table(table_name)

@@ -32,10 +32,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, resolved as Spark's readers and writers resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI, spelled as in Spark's file metadata."""
-    file_system, location = _locate(spark, path)
-    _, absolute = _locate(spark, file_system.makeQualified(location).toString())
+    _, absolute = _locate(spark, absolute_path(spark, path))
     return absolute.toUri().toString()
 
 
