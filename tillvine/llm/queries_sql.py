@@ -11,7 +11,7 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, {_WORDS} AS words FROM lowered
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (

@@ -11,7 +11,7 @@ import numpy as np
 from tillvine.llm.words import offsets
 
 _FANOUT = 4
-_BITS_PER_TOKEN = 32
+_BITS_PER_TOKEN = 128
 _BITMAP_WORDS_PER_STEP = 2**19
 _MAX_PAIRS_PER_STEP = 2048
 
