@@ -1,11 +1,14 @@
 """The ready-made corpus queries on the sample tables."""
 
 import hashlib
+import zlib
+from statistics import fmean
 
 import duckdb
 import pytest
 
 from tests.compare import assert_rows
+from tests.llm.test_neighbours import recall, true_neighbours
 from tillvine.llm import queries, queries_sql
 from tillvine.llm.corpus import read_corpus_table
 
@@ -31,3 +34,25 @@ def test_decoded_digests_are_those_of_the_texts(spark, small_dir):
     docs = read_corpus_table(spark, small_dir, "documents").collect()
     found = queries.token_round_trip(spark, small_dir).select("doc_id", "decoded_sha256")
     assert_rows(found, [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in docs])
+
+
+def test_held_out_languages_are_identified(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    rows = queries.predicted_languages(spark, medium_dir).join(docs, "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
+    assert fmean(row.lang_pred == row.lang for row in rows if row.held_out) >= 0.98
+
+
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_dir):
+    labels = read_corpus_table(spark, large_dir, "labels")
+    rows = queries.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id").collect()
+    assert fmean(row.predicted for row in rows if row.toxic) >= 0.9
+    assert fmean(row.predicted for row in rows if not row.toxic) <= 0.01
+
+
+def test_recall_on_vectors_without_structure(spark, large_dir):
+    table = read_corpus_table(spark, large_dir, "embeddings")
+    vectors = dict(table.select("vec_id", "embedding").collect())
+    truth = list(true_neighbours(vectors, [key for key in vectors if key % 100 == 0]))
+    found = queries.nearest_embeddings(spark, large_dir).collect()
+    assert len(found) == len(truth) and recall(found, truth) >= 0.9

@@ -8,13 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvine.llm.bpe import BytePairCodec, tokenizer_file
+from tillvine.llm.bpe import BytePairCodec, read_ranks, tokenizer_file
 from tillvine.llm.corpus import read_corpus_table, word_count
 from tillvine.llm.cross_entropy import cross_entropy_difference
 from tillvine.llm.exact_dedup import mark_exact_copies
 from tillvine.llm.jaccard import near_duplicate_groups
+from tillvine.llm.language import fit_languages
 from tillvine.llm.mixing import cyclic_weights, plan_mix
+from tillvine.llm.neighbours import nearest_neighbours
 from tillvine.llm.substrings import remove_repeated_passages
+from tillvine.llm.toxicity import fit_toxicity_to_labels
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,6 +25,19 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"))
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Identify every document's language, with a quarter of them held out from learning."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), _in_fold(2, folds=4)
+    model = fit_languages(docs.where(~held_out), read_ranks(tokenizer_file()))
+    return model.identify(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
 
@@ -67,3 +83,15 @@ def quality_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document against those labelled as good, with all documents as background."""
     good = read_corpus_table(spark, sf_dir, "labels").where(F.col("quality") == 1)
     return cross_entropy_difference(read_corpus_table(spark, sf_dir, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of them held out from learning."""
+    docs, held_out = read_corpus_table(spark, sf_dir, "documents"), _in_fold(0, folds=5)
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    model = fit_toxicity_to_labels(docs.where(~held_out), labels.where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold

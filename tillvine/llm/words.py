@@ -45,6 +45,18 @@ class Words:
         """One fingerprint per word."""
         return span_fingerprints(self.data, self.starts, self.ends - self.starts)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and length of each distinct word, and for each word which of those it is."""
+        kinds, kind_of_word = np.unique(self.fingerprints(), return_inverse=True)
+        example = np.empty(len(kinds), np.int64)
+        example[kind_of_word] = np.arange(len(kind_of_word))
+        return self.starts[example], (self.ends - self.starts)[example], kind_of_word
+
+
+def lowered(text: bytes) -> bytes:
+    """UTF-8 text in lower case, in any script."""
+    return text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
+
 
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, followed by where the last one ends."""
