@@ -112,8 +112,9 @@ def _wine_file(random: Random, names: Sequence[str], length: int) -> list[str]:
 def _landing_lines(random: Random) -> list[tuple]:
     names = [name.replace("_", " ") for name in MEASUREMENTS] + ["quality"]
     retail_names = ["a.csv", "b c+d.csv", "100%25 é.csv", "[x]{y}*.csv", "k=v.csv"]
+    retail_names += ["_late.csv", ".b.csv", "_old/a.csv", "a 08:30.csv", "~x5F.csv"]
     quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
-    images = ['1.jpg,"x,y"', "2.jpg", "", ",", "a,b,c"]
+    images = ['1.jpg,"x,y"', "2.jpg", "", "\t", ",", "a,b,c"]
     files = {
         **{
             f"retail/2024/{month:02}/{name}": [HEADER, *(_csv_line(random) for _ in range(90))]
@@ -121,6 +122,9 @@ def _landing_lines(random: Random) -> list[tuple]:
         },
         "retail/2024/01/header only.csv": [HEADER],
         "retail/2024/02/quoted.csv": [quoted_header, HEADER, quoted_header],
+        "retail/2024/03/tabs.csv": [HEADER, "\t", " \t "],
+        "wine/red/_r.csv": ["quality;pH", "\t", "7;3"],
+        "fashion/lists/_x.csv": ["filename,link", "4.jpg,w"],
         "retail/notes.txt": ["1,2,3,4,5,6,7,8", "", "1,2,3,4,5,6,7,8"],
         "wine/red/plain.csv": _wine_file(random, names, 30),
         "wine/red/reversed.csv": _wine_file(random, [name.upper() for name in names[::-1]], 4),

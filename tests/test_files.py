@@ -1,10 +1,14 @@
 """Restoring, listing and reading files."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PythonException
 
 from tests.compare import assert_rows
 from tillvine.session import local_rows
+from tillvine.sources import files as readers
+from tillvine.sources import storage
 from tillvine.sources.archive import restore_files
 from tillvine.sources.datasets import SCHEMAS
 from tillvine.sources.files import list_tree, read_csv_by_header, read_csv_text, read_lines
@@ -69,3 +73,20 @@ def test_only_the_first_line_is_a_header(spark, tmp_path):
     (tmp_path / "list.csv").write_text("a,b\n1,2\na,b\n")
     records = read_csv_text(spark, str(tmp_path), ["a", "b"]).drop("file_path")
     assert_rows(records, [("1", "2"), ("a", "b")])
+
+
+def test_csv_files_that_spark_would_skip_are_named(spark, tmp_path):
+    for name in ("a.csv", "_late.csv", ".old/b.csv", "_temporary/0/c.csv", "_SUCCESS"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("a\n1\n")
+    with pytest.raises(ValueError, match=r"\['.old/b.csv', '_late.csv'\]"):
+        read_csv_text(spark, str(tmp_path), ["a"])
+
+
+def test_headers_take_a_scan_only_where_arrow_cannot_open_the_files(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes("\ufeffb;a\r\n1;2\r\n".encode())
+    with patch.object(readers, "_text_lines", wraps=readers._text_lines) as scan:
+        assert_rows(read_csv_by_header(spark, str(tmp_path), "ab", ";"), [("one.csv", "2", "1")])
+    assert scan.call_count == 1
+    with patch.object(storage, "open_folder", side_effect=OSError):
+        assert_rows(read_csv_by_header(spark, str(tmp_path), "ab", ";"), [("one.csv", "2", "1")])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import shutil
 import uuid
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvine.sources import storage
+from tillvine.sources.names import stored_path
 
 
 def lines_under(lines: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +31,10 @@ def restore_files(lines: DataFrame, root: str, lines_per_piece: int = 50_000) ->
     Files are sorted and encoded in pieces of bounded size, in parallel however large one file is;
     all that remains per file is to string its pieces together. A file appears complete or not at
     all, and one that is there already is left alone, so tasks and whole calls can be repeated.
+    Names that Spark cannot read are escaped, and the readers of this package give them back.
     """
-    # Arrow knows Hadoop's s3a file system as s3.
-    root_uri = re.sub("^s3a:", "s3:", storage.qualified_uri(lines.sparkSession, root))
     staging = f"_pieces-{uuid.uuid4().hex}"
-    file_system, root_path = fs.FileSystem.from_uri(root_uri)
+    file_system, root_path = storage.open_folder(lines.sparkSession, root)
     file_system.create_dir(f"{root_path}/{staging}")
 
     def write_piece(piece: pa.Table) -> pa.Table:
@@ -67,7 +66,7 @@ def _publish_file(file_system: fs.FileSystem, root: str, pieces: pa.Table) -> pa
     file_path = pieces["file_path"][0].as_py()
     if {"", ".", ".."} & set(file_path.split("/")):
         raise ValueError(f"{file_path!r} is not a plain relative path")
-    target = f"{root}/{file_path}"
+    target = f"{root}/{stored_path(file_path)}"
     if file_system.get_file_info(target).type == fs.FileType.NotFound:
         whole = _concatenate(file_system, pieces.sort_by("piece_no")["piece_path"].to_pylist())
         file_system.create_dir(posixpath.dirname(target))

@@ -1,13 +1,19 @@
 """Listing folders and reading the CSV files in them.
 
-Paths in results are relative to a ``root`` that the caller names. Like every Spark reader, these
-skip names that start with ``_`` or ``.``, which is how storage marks its own files.
+Paths in results are relative to a ``root`` that the caller names. Spark skips names that start with
+``_`` or ``.``, which is how storage marks its own files. So that no data is lost unnoticed, asking
+for the files of one kind fails, with their names, if some are hidden in that way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +22,13 @@ from tillvine.operators.joins import lookup
 from tillvine.operators.ordered import accumulate, row_position
 from tillvine.session import checkpoint, local_rows
 from tillvine.sources import storage
+from tillvine.sources.names import original_path, stored_path
 
 CSV_FILES = "*.csv"
 
+# Below ``_temporary`` lie the files of a write that has not finished.
+_HIDDEN = re.compile(r"(?!(.*/)?_temporary/)(.*/)?[_.]", re.DOTALL)
+
 # Column positions of up to this many files, some tens of megabytes, are sent to every executor.
 MAX_BROADCAST_LAYOUTS = 100_000
 
@@ -27,6 +37,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """``file_path`` and ``size_bytes`` of the non-empty files at any depth, without opening any."""
     if not storage.exists(spark, root):
         return local_rows(spark, [], "file_path string, size_bytes bigint")
+    _refuse_hidden(spark, root, pattern)
     files = _reader(spark, pattern).format("binaryFile").load(storage.literal_path(root))
     return files.select(_file_path(spark, root), F.col("length").alias("size_bytes"))
 
@@ -69,19 +80,15 @@ def read_csv_text(
     Fields are taken by position. Blank lines are skipped, empty or absent fields are null and
     surplus fields are dropped. ``only`` narrows the read to some paths below ``root``.
     """
+    lines = _text_lines(spark, root, CSV_FILES, only)
+    if header:
+        lines = lines.withColumn("is_first", _is_first_line()).where(~F.col("is_first"))
+    # Spark's own CSV reader would also drop lines of tabs or other control characters.
     schema = ", ".join(f"`{name}` string" for name in columns)
-    paths = [root] if only is None else [f"{root}/{path}" for path in only]
-    if not paths or not storage.exists(spark, root):
-        return local_rows(spark, [], f"file_path string, {schema}")
-    records = _reader(spark, CSV_FILES).csv(
-        [storage.literal_path(path) for path in paths],
-        schema,
-        header=header,
-        sep=separator,
-        escape='"',
-        mode="PERMISSIVE",
-    )
-    return records.select(_file_path(spark, root), *columns)
+    record = F.from_csv("line_text", schema, {"sep": separator, "escape": '"'}).alias("record")
+    records = lines.where(~is_blank(F.col("line_text")))
+    # A generator, because a later filter would be pushed below a projection and parse again.
+    return records.select("file_path", F.inline(F.array(record)))
 
 
 def read_csv_by_header(
@@ -118,22 +125,62 @@ def read_csv_by_header(
 
 
 def _read_headers(spark: SparkSession, root: str) -> DataFrame:
-    """The line of each CSV file that Spark's reader skips as its header."""
-    return (
-        _text_lines(spark, root, CSV_FILES)
-        .where((F.col("block") == 0) & ~is_blank(F.col("line_text")))
-        .groupBy("file_path")
-        .agg(F.min_by("line_text", "id").alias("header"))
+    """The first line of each CSV file. Only storage that Arrow cannot open is scanned for them."""
+    try:
+        file_system, root_path = storage.open_folder(spark, root)
+    except (pa.ArrowException, OSError):
+        lines = _text_lines(spark, root, CSV_FILES).withColumn("is_first", _is_first_line())
+        return lines.where("is_first").select("file_path", F.col("line_text").alias("header"))
+
+    def first_line(path: str) -> str:
+        source = file_system.open_input_stream(f"{root_path}/{stored_path(path)}")
+        with io.TextIOWrapper(source, "utf-8-sig", "replace") as text:
+            return text.readline().rstrip("\n")
+
+    @F.arrow_udf("string")
+    def headers(paths: pa.Array) -> pa.Array:
+        return pa.array(map(first_line, paths.to_pylist()), pa.string())
+
+    files = list_files(spark, root, CSV_FILES)
+    return files.select("file_path", headers("file_path").alias("header"))
+
+
+def _is_first_line() -> Column:
+    """Whether a row of :func:`_text_lines` begins its file. One number per row leaves the JVM."""
+
+    @F.arrow_udf("boolean")
+    def begins_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            files = batch.to_numpy()
+            yield pa.array((np.diff(files, prepend=previous) != 0) & (files != 0))
+            previous = files[-1]
+
+    return begins_file.asNondeterministic()(
+        F.when(F.col("block") == 0, F.col("file_id")).otherwise(0)
     )
 
 
-def _text_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _refuse_hidden(spark: SparkSession, root: str, pattern: str) -> None:
+    paths = [] if pattern == "*" else storage.walk(spark, root)
+    if hidden := [path for path in paths if _HIDDEN.match(path) and fnmatchcase(path, pattern)]:
+        raise ValueError(f"Spark would skip these files of {root}; rename them: {sorted(hidden)}")
+
+
+def _text_lines(
+    spark: SparkSession, root: str, pattern: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """Lines with the offset of their ``block``, and an ``id`` that rises within the block."""
-    if not storage.exists(spark, root):
-        return local_rows(spark, [], "file_path string, block bigint, id bigint, line_text string")
-    lines = _reader(spark, pattern).text(storage.literal_path(root))
+    paths = [root] if only is None else [f"{root}/{stored_path(path)}" for path in only]
+    if not paths or not storage.exists(spark, root):
+        schema = "file_path string, file_id bigint, block bigint, id bigint, line_text string"
+        return local_rows(spark, [], schema)
+    if only is None:
+        _refuse_hidden(spark, root, pattern)
+    lines = _reader(spark, pattern).text([storage.literal_path(path) for path in paths])
     return lines.select(
         _file_path(spark, root),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line_text"),
@@ -148,4 +195,5 @@ def _file_path(spark: SparkSession, root: str) -> Column:
     prefix = storage.qualified_uri(spark, root).rstrip("/") + "/"
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
     # url_decode follows HTML forms, in which a plus would stand for a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return original_path(decoded).alias("file_path")

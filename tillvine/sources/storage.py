@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\n") if path)
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all files below ``folder``, also those that Spark's readers skip."""
+    file_system, location = _locate(spark, folder)
+    entries = _java_class(spark, "scala.Predef").genericWrapArray(file_system.listStatus(location))
+    for name, is_folder in re.findall(r"/([^/]+); isDirectory=(\w+)", entries.mkString("\n")):
+        if is_folder == "true":
+            yield from (f"{name}/{path}" for path in walk(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there already is one."""
     file_system, location = _locate(spark, path)
@@ -44,6 +64,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return absolute.toUri().toString()
 
 
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of ``folder``, which tasks can take along, and its path there."""
+    # Arrow knows Hadoop's s3a file system as s3.
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_uri(spark, folder)))
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
