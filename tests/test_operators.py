@@ -58,12 +58,12 @@ def test_accumulate_equals_plain_windows(spark):
     assert_rows(totals, expected.collect())
 
 
-def test_accumulate_spreads_a_single_group_over_tasks(spark, configure):
+def test_accumulate_spreads_a_single_group_over_tasks(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(20_000).withColumn("g", F.lit("hot"))
     numbered = accumulate(rows, ["g"], ["id"], position=row_position())
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows"))
-    assert max(task.rows for task in tasks.collect()) < 20_000 / 5
+    assert max(task.rows for task in tasks.collect()) < 1.5 * 20_000 / 32
     assert numbered.where(F.col("position") != F.col("id") + 1).isEmpty()
 
 

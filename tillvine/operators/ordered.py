@@ -1,14 +1,14 @@
 """Running totals, positions and top-k within groups of any size.
 
 A window sorts each of its groups in one task. :func:`accumulate` instead cuts the ordered rows
-into range slices, runs the window inside each slice, and adds what the group's earlier slices
-carry in. Only one summary row per slice of a group ever meets in one task.
+into range slices, runs the window inside each slice, starting from what the group's earlier
+slices carry in. Only one summary row per slice of a group ever meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +18,7 @@ from tillvine.session import checkpoint
 Aggregate = Callable[[Column], Column]
 Order = Sequence[Column | str]
 
-_GROUP, _SLICE = "_group", "_slice"
-
-# How each supported aggregate joins two partial results, either of which may be null.
-_COMBINE = {
-    F.sum: lambda left, right: F.coalesce(left + right, left, right),
-    F.min: F.least,
-    F.max: F.greatest,
-}
+_GROUP, _SLICE, _IS_ROW = "_group", "_slice", "_is_row"
 
 
 @dataclass(frozen=True)
@@ -77,18 +70,28 @@ def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **totals: Total
             {_GROUP: F.struct(*by) if by else F.lit(0), _SLICE: F.spark_partition_id()}
         )
     )
-    local = {name: _within_slice(total, order) for name, total in totals.items()}
-    if sliced.rdd.getNumPartitions() <= 1:
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        local = {name: _within_slice(total, order) for name, total in totals.items()}
         return sliced.withColumns(local).select(*rows.columns, *totals)
 
     def completed(name: str, total: Total) -> Column:
         carried = F.col(f"_carried_{name}")
         if total.last_row is None:
-            return carried
-        return _COMBINE[total.aggregate](carried, local[name])
-
-    return sliced.join(_carried_totals(sliced, totals), [_GROUP, _SLICE], "left").select(
-        *rows.columns, *(completed(name, total).alias(name) for name, total in totals.items())
+            return _within_slice(running(total.aggregate, carried), [_IS_ROW, *order])
+        value = F.when(F.col(_IS_ROW), total.value).otherwise(carried)
+        return _within_slice(replace(total, value=value), [_IS_ROW, *order])
+
+    # What a slice carries in becomes its first row. Dealt by number, no two slices share a task.
+    return (
+        sliced.withColumn(_IS_ROW, F.lit(True))
+        .unionByName(_carried_totals(sliced, totals), allowMissingColumns=True)
+        .repartitionById(slice_count, _SLICE)
+        .select(
+            *rows.columns, _IS_ROW, *(completed(*item).alias(item[0]) for item in totals.items())
+        )
+        .where(_IS_ROW)
+        .drop(_IS_ROW)
     )
 
 
