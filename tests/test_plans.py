@@ -45,3 +45,14 @@ def test_batch_scoring_is_one_arrow_step_without_a_shuffle(plan):
 
 def test_listing_reads_no_contents(plan):
     assert "content" not in re.search("ReadSchema: .*", plan(landing.landing_file_listing))[0]
+
+
+def test_anonymous_lines_are_filtered_in_the_scan(plan):
+    assert "Or(IsNull(customer_id),EqualTo(customer_id,123456))" in plan(
+        retail.retail_anonymous_lines
+    )
+
+
+@pytest.mark.parametrize("query", [wine.wine_quality_histogram, landing.wine_ingest_job])
+def test_red_and_white_wines_are_read_once_each(plan, query):
+    assert len(re.findall(r"^\(\d+\) Scan (parquet|text|csv)", plan(query), re.MULTILINE)) == 2

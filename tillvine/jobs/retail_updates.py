@@ -13,6 +13,7 @@ from tillvine.operators.joins import lookup
 from tillvine.retail.cleaning import SALES_SCHEMA, clean_sales, sale_month
 from tillvine.retail.deliveries import read_deliveries
 from tillvine.retail.revenue import revenue_by
+from tillvine.session import checkpoint
 from tillvine.sources.files import CSV_FILES, list_files
 from tillvine.sources.ledger import FileLedger
 from tillvine.sources.tables import LogTable, PartitionedTable, TotalsTable
@@ -65,9 +66,12 @@ class MonthlySales:
         """
         spark = self.table.spark
         late = _by_month(read_deliveries(spark, source_dir))
-        month = month.replace(day=1) if month else late.agg(F.max("sale_month")).first()[0]
         if month is None:
-            return None
+            late = checkpoint(late)
+            month = late.agg(F.max("sale_month")).first()[0]
+            if month is None:
+                return None
+        month = month.replace(day=1)
         in_month = F.col("sale_month") == month
         delivered = list_files(spark, source_dir, CSV_FILES).select("file_path")
         stored = self.table.read().where(in_month)

@@ -45,7 +45,8 @@ def invoice_dates(lines: DataFrame) -> DataFrame:
 
 def anonymous_lines(lines: DataFrame) -> DataFrame:
     """The lines that end up under the placeholder; ``was_null`` if filling put them there."""
-    return _filled(lines).where(F.col("customer_id") == PLACEHOLDER_CUSTOMER)
+    customer = F.col("customer_id")
+    return _filled(lines.where(customer.isNull() | (customer == PLACEHOLDER_CUSTOMER)))
 
 
 def customer_fill_check(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvine.functions.text import decimal_number
@@ -57,8 +57,9 @@ def customer_ranking(sales: DataFrame) -> DataFrame:
 
 def revenue_by_country(sales: DataFrame) -> DataFrame:
     """Revenue per country, with its ``position`` in the order of the names, null first."""
-    numbered = accumulate(revenue_by(sales, "country"), [], ["country"], position=row_position())
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    # One row per country, and countries do not grow with the sales.
+    position = F.row_number().over(Window.orderBy("country"))
+    return revenue_by(sales, "country").withColumn("position", position)
 
 
 def sales_report(sales: DataFrame) -> DataFrame:

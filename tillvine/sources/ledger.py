@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvine.session import local_rows
+from tillvine.session import checkpoint, local_rows
 from tillvine.sources.files import CSV_FILES, list_files
 from tillvine.sources.tables import Commit, LogTable, Table
 
@@ -48,7 +48,7 @@ class FileLedger:
             new = arrived.join(self.read(), "file_path", "left_anti")
             paths = _paths(new.orderBy("file_path").limit(self.files_per_load))
             if paths:
-                records = read_files(paths)
+                records = checkpoint(read_files(paths))
                 yield _label(self._enter(paths, records)), records
             if len(paths) < self.files_per_load:
                 return

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvine.functions.numbers import correlation, nan_to_null
+from tillvine.functions.numbers import nan_to_null
 from tillvine.operators.ordered import top_k
 from tillvine.operators.profiles import for_every_name
 from tillvine.operators.quantiles import (
@@ -16,7 +16,7 @@ from tillvine.operators.quantiles import (
     outlier_side,
     quartiles,
 )
-from tillvine.operators.roc import exact_auc
+from tillvine.operators.roc import auc_and_correlation
 from tillvine.sources.datasets import MEASUREMENTS
 from tillvine.wine.samples import DELIVERY_KEY, INPUTS, WINE_KEY, readings
 
@@ -31,15 +31,15 @@ def preview(wines: DataFrame, rows: int = 5) -> DataFrame:
 
 def quality_histogram(wines: DataFrame) -> DataFrame:
     """Wines per grade, by colour and as a share of all graded wines."""
-    graded = wines.where(F.isnotnull("quality"))
     return (
-        graded.groupBy("quality", "label")
+        wines.where(F.isnotnull("quality"))
+        .groupBy("quality", "label")
         .agg(
             F.count("*").alias("wine_count"),
             F.count_if(F.col("is_red") == 1).alias("red_count"),
             F.count_if(F.col("is_red") == 0).alias("white_count"),
         )
-        .withColumn("share", F.col("wine_count") / graded.agg(F.count("*")).scalar())
+        .withColumn("share", F.col("wine_count") / F.sum("wine_count").over(Window.partitionBy()))
     )
 
 
@@ -87,12 +87,9 @@ def box_plot_claims(wines: DataFrame) -> DataFrame:
 def single_predictors(wines: DataFrame) -> DataFrame:
     """Each input's correlation with the label, and its AUC when it is used as the score."""
     values = readings(wines, ["label"], INPUTS).withColumnRenamed("reading", "score")
-    strengths = values.groupBy("feature").agg(
-        F.count("*").alias("value_count"),
-        correlation(F.col("score"), F.col("label")).alias("correlation"),
-    )
-    areas = exact_auc(values, ["feature"]).select("feature", "auc")
-    measured = strengths.join(areas, "feature")
+    value_count = (F.col("positive_count") + F.col("negative_count")).alias("value_count")
+    measured = auc_and_correlation(values, ["feature"])
+    measured = measured.select("feature", value_count, "correlation", "auc")
     return for_every_name(measured, "feature", INPUTS).na.fill(0, ["value_count"])
 
 
