@@ -1,5 +1,7 @@
 """Streams end in the same result however their rows arrive and wherever they are stopped."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests import awkward_data
@@ -8,8 +10,9 @@ from tests.faults import stopped_at_commit
 from tests.test_queries_match_sql import DEFINITIONS
 from tillvine.errors import SignatureMismatch
 from tillvine.plans import streams
-from tillvine.sources.datasets import stream_table
-from tillvine.streaming.models import WineScoring
+from tillvine.sources import storage
+from tillvine.sources.datasets import read_table, stream_table
+from tillvine.streaming.models import ServingParity, WineScoring
 from tillvine.streaming.retail import TopCustomers
 from tillvine.streaming.sinks import Schedule
 from tillvine.tracking.registry import ModelSource
@@ -19,7 +22,6 @@ APPENDING = {
     streams.stream_wine_scoring: "wine_batches",
 }
 COMMITTING = {
-    streams.stream_wine_scoring: "wine_batches",
     streams.stream_top_customers: "retail_lines",
     streams.stream_daily_country_revenue: "retail_lines",
     streams.stream_production_models: "model_events",
@@ -115,3 +117,31 @@ def test_a_stream_that_lacks_a_model_input_does_not_start(spark, small_dir, tmp_
     wines = stream_table(spark, small_dir, "wine_batches").drop("alcohol")
     with pytest.raises(SignatureMismatch, match="alcohol"):
         job.start(wines, Schedule(f"{tmp_path}/checkpoint"))
+
+
+def test_a_long_run_keeps_its_state_on_disk_and_its_storage_work_level(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    scenario = Scenario(spark, tmp_path, None, "served_scores")
+    for part in range(8):
+        scenario.deliver(scenario.rows[part::8])
+    data_dir = str(scenario.data_dir)
+    job = ServingParity(spark, f"{tmp_path}/table", read_table(spark, data_dir, "model_scores"))
+    job.table.max_commits, upsert, lookups = 2, job.table.upsert, []
+
+    def counted_upsert(*arguments):
+        lookups.append(exists.call_count)
+        return upsert(*arguments)
+
+    with (
+        patch.object(storage, "exists", wraps=storage.exists) as exists,
+        patch.object(storage, "list_names", wraps=storage.list_names) as list_names,
+        patch.object(job.table, "upsert", counted_upsert),
+    ):
+        served = stream_table(spark, data_dir, "served_scores", files_per_batch=1)
+        running = job.start(served, Schedule(f"{tmp_path}/checkpoint"))
+        running.awaitTermination()
+    assert list_names.call_count == 1
+    assert lookups[7] - lookups[6] == lookups[3] - lookups[2]
+    assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert_matches_sql(job.read(), DEFINITIONS[streams.stream_serving_parity], data_dir)

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillvine.operators.joins import matching
 from tillvine.session import checkpoint
-from tillvine.sources.tables import Commit, KeyedTable, LogTable, TotalsTable
+from tillvine.sources.tables import Commit, KeyedTable, TotalsTable
 from tillvine.streaming.repeats import first_arrivals
-from tillvine.streaming.sinks import Schedule, for_each_new_batch, upsert_into
+from tillvine.streaming.sinks import Schedule, append_to_folder, for_each_new_batch, upsert_into
 from tillvine.tracking.registry import StagedModel
-from tillvine.tracking.serving import SCORE_KEY, daily_parity
+from tillvine.tracking.serving import ITEM_KEY, SCORE_KEY, daily_parity
 from tillvine.tracking.versions import VERSION_KEY, highest_in_stage, latest_events
 from tillvine.wine.samples import DELIVERY_KEY
 
@@ -28,19 +28,19 @@ class WineScoring:
     """A table to which one prediction per delivered sample is appended."""
 
     def __init__(self, spark: SparkSession, table_dir: str, model: StagedModel) -> None:
-        self.table = LogTable(spark, table_dir, _PREDICTION_SCHEMA)
+        self.spark = spark
+        self.table_dir = table_dir
         self.model = model
 
     def start(self, wines: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of new wines, provided that its schema fits the model's signature."""
         # Scoring comes first, so that the readings are neither shuffled nor kept as state.
-        scored = self.model.score(wines).select(*self.table.schema.names)
-        predictions = first_arrivals(scored, DELIVERY_KEY)
-        return for_each_new_batch(predictions, self.table, self.table.append, schedule)
+        scored = self.model.score(wines).select(*DELIVERY_KEY, "model_version", "prediction")
+        return append_to_folder(first_arrivals(scored, DELIVERY_KEY), self.table_dir, schedule)
 
     def read(self) -> DataFrame:
         """The predictions of all finished batches."""
-        return self.table.read()
+        return self.spark.read.schema(_PREDICTION_SCHEMA).parquet(self.table_dir)
 
 
 class ProductionModels:
@@ -56,6 +56,7 @@ class ProductionModels:
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of registry events."""
+        self.models.remember_commits()
         return upsert_into(latest_events(events), self.versions, schedule, then=self._resolve)
 
     def read(self) -> DataFrame:
@@ -83,7 +84,7 @@ class ServingParity:
 
     def start(self, served: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of the endpoint's log."""
-        items = first_arrivals(served, served.columns)
+        items = first_arrivals(served, ITEM_KEY)
         return for_each_new_batch(items, self.table, self._add_counts, schedule)
 
     def read(self) -> DataFrame:

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``, in the batch that first brings it. To be written in update mode.
+    """One row per ``key``, in the batch that first brings it. The state holds only the keys.
 
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregation folds
-    them before the shuffle. It also reports a key again whenever a later batch repeats it, which
-    shows in the key having been seen at more than one batch time.
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task, so each task first drops
+    the copies that it sees together.
     """
-    others = [F.first(name).alias(name) for name in stream.columns if name not in key]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(*others, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .select(*stream.columns)
-    )
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(list(key))).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(fold, stream.schema).dropDuplicates(list(key))

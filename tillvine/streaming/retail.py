@@ -44,6 +44,7 @@ class TopCustomers:
 
     def start(self, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of invoice lines."""
+        self.leaders.remember_commits()
         totals = revenue_by(clean_sales(lines), "customer_id")
         return upsert_into(totals, self.totals, schedule, then=self._publish)
 

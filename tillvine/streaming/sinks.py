@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillvine.sources.tables import Commit, KeyedTable, Table
@@ -14,6 +15,14 @@ from tillvine.sources.tables import Commit, KeyedTable, Table
 # Spark sets this for a stream's jobs. It stays the same for as long as the checkpoint does.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# The streams never drop late rows, so their state has to be free to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -47,7 +56,8 @@ class StreamJob(Protocol):
 
 def append_to_folder(stream: DataFrame, table_dir: str, schedule: Schedule) -> StreamingQuery:
     """Append to a Parquet folder, whose own log hides the files of unfinished batches."""
-    return schedule.writer(stream, "append").start(table_dir, "parquet")
+    with _state_on_disk(stream.sparkSession):
+        return schedule.writer(stream, "append").start(table_dir, "parquet")
 
 
 def upsert_into(
@@ -72,6 +82,7 @@ def for_each_new_batch(
     then: Callable[[Commit], object] | None = None,
 ) -> StreamingQuery:
     """Call ``write`` with each batch's changes and label, unless ``table`` has that label."""
+    table.remember_commits()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
@@ -84,4 +95,18 @@ def for_each_new_batch(
         if then:
             then(commit)
 
-    return schedule.writer(changes, "update").foreachBatch(handle).start()
+    with _state_on_disk(changes.sparkSession):
+        return schedule.writer(changes, "update").foreachBatch(handle).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with RocksDB unless the session has made its own choice; a stream keeps it."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
