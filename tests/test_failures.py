@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tillvine.jobs.retail_etl import publish_sales
+from tillvine.models import boosting, gradients
 from tillvine.models.binning import BinnedRows
 from tillvine.models.boosting import Stopping, fit_boosted
 from tillvine.models.gradients import Passes
@@ -46,7 +47,7 @@ def test_retried_slices_number_rows_without_gaps(awkward_dir, failing_once, as_i
     assert_matches_sql(found, tracking_sql.NIGHTLY_RUNS, awkward_dir)
 
 
-def test_boosting_rebuilds_lost_margins(spark, small_dir):
+def test_boosting_rebuilds_lost_margins(spark, small_dir, monkeypatch):
     data = BinnedRows(read_wines(spark, small_dir), INPUTS, F.col("is_red") == 1)
     params, stopping = BoostParams(max_depth=2), Stopping(max_rounds=26)
     measure = Passes.measure
@@ -55,6 +56,8 @@ def test_boosting_rebuilds_lost_margins(spark, small_dir):
         passes.release()
         return measure(passes, models)
 
+    undisturbed = fit_boosted(data, params, stopping)
+    monkeypatch.setattr(boosting, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(gradients, "_PASSES_PER_CHECKPOINT", 4)
     with patch.object(Passes, "measure", measure_after_loss):
-        disturbed = fit_boosted(data, params, stopping)
-    assert disturbed == fit_boosted(data, params, stopping)
+        assert fit_boosted(data, params, stopping) == undisturbed

@@ -1,7 +1,7 @@
 """Scoring, the forest, the linear model and the parameter search."""
 
-import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,10 +11,12 @@ from tests.brute_force import walked_score
 from tests.compare import assert_rows
 from tillvine.errors import SignatureMismatch
 from tillvine.models import trees
+from tillvine.models.comparison import rank_by_auc
 from tillvine.models.forest import fit_forest
 from tillvine.models.growth import BoostParams
 from tillvine.models.inference import apply_model
 from tillvine.models.linear import L1_PENALTY, L2_PENALTY, fit_logistic
+from tillvine.models.saved import models_from_frame, models_to_frame
 from tillvine.models.search import (
     PARAMETERS,
     SEARCH_SPACE,
@@ -23,7 +25,7 @@ from tillvine.models.search import (
     draw_candidates_near,
     propose,
 )
-from tillvine.models.trees import models_from_frame, models_to_frame
+from tillvine.models.signature import Field, Signature
 from tillvine.session import local_rows
 from tillvine.sources.datasets import read_table
 from tillvine.wine.samples import INPUTS, WINE_KEY, read_wines
@@ -43,10 +45,19 @@ def test_scores_equal_a_walk_node_by_node(spark, awkward_dir, saved):
 
 def test_models_come_back_unchanged_with_their_signature(spark, saved):
     models = models_from_frame(saved)
-    frame = models_to_frame(spark, models)
-    assert models_from_frame(frame) == models
-    signature = json.loads(frame.where("run_id = 'r3'").first().signature)
-    assert signature == {"inputs": {"ph": "double"}, "outputs": {"prediction": "double"}}
+    models["r3"] = replace(models["r3"], signature=Signature((Field("ph", "double", True),)))
+    assert models_from_frame(models_to_frame(spark, models)) == models
+
+
+def test_models_too_large_to_ship_together_are_still_compared(
+    spark, awkward_dir, saved, monkeypatch
+):
+    wines = read_wines(spark, awkward_dir)
+    together = rank_by_auc(saved, wines).collect()
+    largest = saved.agg(F.max(F.size("nodes"))).first()[0]
+    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", largest)
+    monkeypatch.setattr("tillvine.models.saved.NODES_PER_SCAN", largest)
+    assert_rows(rank_by_auc(saved, wines), together)
 
 
 def test_an_absent_or_textual_input_is_refused(spark, awkward_dir, saved):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillvine.jobs.retail_etl import SALES_TABLE, load_sales
 from tillvine.jobs.retail_updates import CustomerTotals, IncrementalSales, MonthlySales
 from tillvine.jobs.retail_validation import ValidatedLines
-from tillvine.jobs.scoring import store_and_score
+from tillvine.jobs.scoring import PREDICTIONS_TABLE, PublishedPredictions, store_and_score
 from tillvine.jobs.sweep import SweepSettings
 from tillvine.jobs.wine_data import ingest_wines
 from tillvine.jobs.wine_flow import flow_records, released_models, run_model_flow
@@ -141,12 +141,27 @@ def _move_version(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the new wines as a table and score them with a registered model."""
-    if args.flow_dir:
-        models = released_models(spark, args.flow_dir)
+    new_wines, models = read_table(spark, args.data_dir, "wine_batches"), _models(spark, args)
+    return store_and_score(
+        new_wines, args.table_dir, models, args.model_name, args.stage, args.table_name, args.format
+    )
+
+
+def _publish_scores(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the new wines' scores as a plain folder and catalog table, or rescore that table."""
+    model = _models(spark, args).load(args.model_name, args.stage)
+    published = PublishedPredictions(spark, args.table_dir, args.table_name, args.format)
+    if args.rescore:
+        published.rescore(model)
     else:
-        models = ModelSource.from_data_folder(spark, args.data_dir)
-    new_wines = read_table(spark, args.data_dir, "wine_batches")
-    return store_and_score(new_wines, args.table_dir, models, args.model_name, args.stage)
+        published.publish(read_table(spark, args.data_dir, "wine_batches"), model)
+    return published.read()
+
+
+def _models(spark: SparkSession, args: Namespace) -> ModelSource:
+    if args.flow_dir:
+        return released_models(spark, args.flow_dir)
+    return ModelSource.from_data_folder(spark, args.data_dir)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -201,10 +216,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--model-name", default=MODEL_NAME)
     command.add_argument("--archive-others", action="store_true", help="clear the stage for it")
 
-    command = add("score", _score, "data_dir", "table_dir")
-    command.add_argument("--model-name", default=MODEL_NAME)
-    command.add_argument("--stage", default=PRODUCTION)
-    command.add_argument("--flow-dir", help="take the model from the work folder of a model-flow")
+    def add_scoring(name: str, run: Command, table_name: str | None) -> ArgumentParser:
+        command = add(name, run, "data_dir", "table_dir")
+        command.add_argument("--model-name", default=MODEL_NAME)
+        command.add_argument("--stage", default=PRODUCTION)
+        command.add_argument("--flow-dir", help="take the model from a model-flow's work folder")
+        command.add_argument("--table-name", default=table_name)
+        command.add_argument("--format", default="parquet")
+        return command
+
+    add_scoring("score", _score, None)
+    command = add_scoring("publish-scores", _publish_scores, PREDICTIONS_TABLE)
+    command.add_argument("--rescore", action="store_true", help="score the published wines anew")
 
     names = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
     command = add("stream", _stream, "data_dir", "table_dir", "checkpoint_dir", names=names)

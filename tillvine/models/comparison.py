@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvine.models.trees import TreeModel, models_from_frame, score_with_each
+from tillvine.models.saved import Model, models_from_frame, scan_groups, score_with_each
 from tillvine.operators.roc import exact_auc
 from tillvine.session import local_rows
 
@@ -18,10 +20,18 @@ GAP_SCHEMA = """
 
 
 def rank_by_auc(saved: DataFrame, wines: DataFrame) -> DataFrame:
-    """Score all labelled wines with every saved model, and number the models by falling AUC."""
-    scores = score_with_each(wines, models_from_frame(saved), ["label"])
-    measured = exact_auc(scores, ["run_id"], SCORE_DECIMALS)
-    # One row per model, and loading them has checked that they are few.
+    """Score all labelled wines with every saved model, and number the models by falling AUC.
+
+    The models are loaded and measured a group at a time, so their summed size does not matter.
+    """
+
+    def measure(run_ids: list[str]) -> DataFrame:
+        models = models_from_frame(saved.where(F.col("run_id").isin(run_ids)))
+        return exact_auc(score_with_each(wines, models, ["label"]), ["run_id"], SCORE_DECIMALS)
+
+    groups = scan_groups(dict(saved.select("run_id", F.size("nodes")).collect()))
+    measured = reduce(DataFrame.union, map(measure, groups))
+    # One row per model, however many wines there are.
     by_auc = Window.orderBy(F.desc_nulls_last("auc"), "run_id")
     return saved.join(measured, "run_id", "left").select(
         "run_id",
@@ -34,7 +44,7 @@ def rank_by_auc(saved: DataFrame, wines: DataFrame) -> DataFrame:
 
 
 def promotion_gaps(
-    wines: DataFrame, production: TreeModel | None, staging: TreeModel | None
+    wines: DataFrame, production: Model | None, staging: Model | None
 ) -> DataFrame:
     """Per ``batch_id``, how far the two models' scores lie apart; no rows unless both exist."""
     if production is None or staging is None:

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tillvine.errors import SignatureMismatch
+from tillvine.models.signature import Signature
 
 
-def check_inputs(schema: StructType, input_names: Sequence[str]) -> None:
-    """Raise :class:`SignatureMismatch` unless ``schema`` has every input as a number."""
+def check_inputs(
+    schema: StructType, input_names: Sequence[str], signature: Signature | None = None
+) -> None:
+    """Raise :class:`SignatureMismatch` unless every input is a number that fits the signature."""
+    if signature:
+        signature.check(schema)
     numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}
     if lacking := [name for name in input_names if name not in numeric]:
         raise SignatureMismatch(f"absent or not numeric: {', '.join(lacking)}")

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvine.errors import ensure
+from tillvine.functions.numbers import nan_to_null
+from tillvine.models.inference import check_inputs
+from tillvine.models.signature import Signature
 from tillvine.session import local_rows
 
+LINEAR = "linear"
+
 # The weakest penalties of the search space.
 L1_PENALTY = math.exp(-5)
 L2_PENALTY = math.exp(-6)
@@ -22,41 +31,110 @@ _TOLERANCE = 1e-10
 _SCHEMA = "term string, weight double, objective double, row_count bigint"
 
 
-def fit_logistic(
+class Term(NamedTuple):
+    """An input's standardisation and its weight on that scale. A constant one has deviation 0."""
+
+    name: str
+    mean: float
+    deviation: float
+    weight: float = 0.0
+
+    def standardised(self) -> Column:
+        """The input in deviations from its mean; 0 if it is constant or missing."""
+        value = F.try_divide(nan_to_null(F.col(self.name)) - self.mean, F.lit(self.deviation))
+        return F.coalesce(value, F.lit(0.0))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A logistic model that takes raw inputs, because it carries their standardisation."""
+
+    terms: tuple[Term, ...]
+    intercept: float
+    signature: Signature | None = None
+    kind: ClassVar[str] = LINEAR
+
+    @property
+    def input_names(self) -> tuple[str, ...]:
+        """The names of the numeric inputs that it needs."""
+        return tuple(term.name for term in self.terms)
+
+    def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        """Add the probability of label 1 to a table or stream, after checking its columns."""
+        check_inputs(rows.schema, self.input_names, self.signature)
+        margin = sum(
+            (term.standardised() * term.weight for term in self.terms), F.lit(self.intercept)
+        )
+        return rows.withColumn(column, 1 / (1 + F.exp(-margin)))
+
+    def predictor(self) -> Callable[[pd.DataFrame], np.ndarray]:
+        """The same probability as a function of records, to apply it beside other models."""
+        _, means, deviations, weights = map(np.array, zip(*self.terms))
+        slopes = np.divide(weights, deviations, out=np.zeros_like(weights), where=deviations > 0)
+
+        def predict(records: pd.DataFrame) -> np.ndarray:
+            centred = np.nan_to_num(records[list(self.input_names)].to_numpy(float) - means)
+            return (1 + np.tanh((centred @ slopes + self.intercept) / 2)) / 2
+
+        return predict
+
+
+@dataclass(frozen=True)
+class LinearFit:
+    """A fitted model, the objective that it reached, and the number of rows that it used."""
+
+    model: LinearModel
+    objective: float
+    row_count: int
+
+
+def fit_linear(
     rows: DataFrame, inputs: Sequence[str], l1: float = L1_PENALTY, l2: float = L2_PENALTY
-) -> DataFrame:
+) -> LinearFit | None:
     """Minimise mean log loss + ``l1`` * sum(|weight|) + ``l2`` / 2 * sum(weight ** 2).
 
-    Uses the rows without missing inputs, standardised. Returns the ``weight`` of each ``term``,
-    the unpenalised ``intercept`` among them, with the ``objective`` reached and the ``row_count``.
-    There is no optimum, and no result, unless both labels occur.
+    Uses the rows without missing inputs, standardised, and does not penalise the intercept. There
+    is no optimum, and no fit, unless both labels occur.
     """
     complete = rows.na.drop(subset=list(inputs))
     row_count, positives, *spreads = complete.agg(
         F.count("*"), F.count_if(F.col("label") == 1), *map(_spread, inputs)
     ).first()
     if not 0 < positives < row_count:
-        return local_rows(rows.sparkSession, [], _SCHEMA)
+        return None
 
-    features = F.array(*map(_standardised, inputs, spreads))
+    terms = [Term(name, *spread) for name, spread in zip(inputs, spreads, strict=True)]
+    features = array_to_vector(F.array(*(term.standardised() for term in terms)))
     fitted = LogisticRegression(
         regParam=l1 + l2,
         elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(complete.select(array_to_vector(features).alias("features"), "label"))
+    ).fit(complete.select(features.alias("features"), "label"))
     history = fitted.summary.objectiveHistory
     ensure(len(history) <= _MAX_ITERATIONS, "the logistic regression did not converge")
 
-    weights = {**dict(zip(inputs, fitted.coefficients.toArray())), "intercept": fitted.intercept}
-    terms = [(term, float(weight), history[-1], row_count) for term, weight in weights.items()]
+    weights = fitted.coefficients.toArray().tolist()
+    weighted = tuple(term._replace(weight=weight) for term, weight in zip(terms, weights))
+    model = LinearModel(weighted, fitted.intercept)
+    signature = Signature.infer(model.score(complete), inputs, "prediction")
+    return LinearFit(replace(model, signature=signature), history[-1], row_count)
+
+
+def fit_logistic(
+    rows: DataFrame, inputs: Sequence[str], l1: float = L1_PENALTY, l2: float = L2_PENALTY
+) -> DataFrame:
+    """:func:`fit_linear` as rows of ``term``, ``weight``, ``objective`` and ``row_count``."""
+    fit = fit_linear(rows, inputs, l1, l2)
+    if fit is None:
+        return local_rows(rows.sparkSession, [], _SCHEMA)
+    weights = {term.name: term.weight for term in fit.model.terms} | {
+        "intercept": fit.model.intercept
+    }
+    terms = [(term, weight, fit.objective, fit.row_count) for term, weight in weights.items()]
     return local_rows(rows.sparkSession, terms, _SCHEMA)
 
 
 def _spread(name: str) -> Column:
-    deviation = F.when(F.min(name) < F.max(name), F.stddev_samp(name))
+    deviation = F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0)
     return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation"))
-
-
-def _standardised(name: str, spread: Row) -> Column:
-    return (F.col(name) - spread.mean) / spread.deviation if spread.deviation else F.lit(0.0)

@@ -1,4 +1,4 @@
-"""Tree ensembles as tables of nodes: the one form in which models are stored and applied.
+"""Tree ensembles as tables of nodes: the one form in which trees are stored and applied.
 
 In each tree a row goes from node 0 to ``missing_node`` if its ``feature`` is null or NaN, to
 ``low_node`` if it is below ``threshold`` and else to ``high_node``, until it reaches a leaf. A
@@ -7,18 +7,18 @@ forest scores the mean of the leaf values, a boosted model the logistic function
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillvine.models.inference import apply_model, check_inputs
+from tillvine.models.signature import Signature
 
 FOREST, BOOSTED = "forest", "boosted"
 
@@ -36,80 +36,32 @@ NODE_SCHEMA = pa.schema(
     }
 )
 
-# Every executor gets the models that it applies. This many nodes take about 100 MB.
-MAX_BROADCAST_NODES = 2_000_000
+# Every executor gets the models that it applies. This many nodes take about 420 MB there.
+MAX_BROADCAST_NODES = 10_000_000
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A forest or boosted model, and the names of the numeric inputs that it needs."""
+    """A forest or boosted model, the numeric inputs that it needs, and any stored signature."""
 
     kind: str
     input_names: tuple[str, ...]
     nodes: pa.Table
+    signature: Signature | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in (FOREST, BOOSTED):
             raise ValueError(f"unknown model kind {self.kind!r}")
-        _check_size(self.nodes.num_rows)
-
-    def signature(self) -> str:
-        """The names and types of what goes in and what comes out, as JSON."""
-        inputs = dict.fromkeys(self.input_names, "double")
-        return json.dumps({"inputs": inputs, "outputs": {"prediction": "double"}})
+        check_size(self.nodes.num_rows)
 
     def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the probability of label 1 to a table or stream, after checking its columns."""
-        return apply_model(rows, _Scorer(self).predict, self.input_names, column)
-
-
-def score_with_each(
-    rows: DataFrame, models: Mapping[str, TreeModel], keep: Sequence[str]
-) -> DataFrame:
-    """One row per input row and model, from a single scan: ``keep``, ``run_id`` and ``score``."""
-    input_names = sorted({name for model in models.values() for name in model.input_names})
-    check_inputs(rows.schema, input_names)
-    scorers = {run_id: _Scorer(model) for run_id, model in models.items()}
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, records = batch.select(keep), batch.to_pandas()
-            for run_id, scorer in scorers.items():
-                scored = kept.append_column("run_id", pa.repeat(run_id, len(batch)))
-                yield scored.append_column("score", pa.array(scorer.predict(records)))
-
-    schema = StructType([rows.schema[name] for name in keep])
-    return rows.select(*dict.fromkeys([*keep, *input_names])).mapInArrow(
-        score_batches, schema.add("run_id", "string").add("score", "double")
-    )
-
-
-def models_to_frame(spark: SparkSession, models: Mapping[str, TreeModel]) -> DataFrame:
-    """Models by run id as rows of the ``saved_models`` layout, with their ``signature``."""
-    nodes = [model.nodes.to_struct_array().combine_chunks() for model in models.values()]
-    offsets = np.cumsum([0, *map(len, nodes)], dtype=np.int32)
-    table = pa.table(
-        {
-            "run_id": list(models),
-            "model_kind": [model.kind for model in models.values()],
-            "input_names": [list(model.input_names) for model in models.values()],
-            "nodes": pa.ListArray.from_arrays(offsets, pa.concat_arrays(nodes)),
-            "signature": [model.signature() for model in models.values()],
-        }
-    )
-    return spark.createDataFrame(table)
+        check_inputs(rows.schema, self.input_names, self.signature)
+        return apply_model(rows, self.predictor(), self.input_names, column)
 
-
-def models_from_frame(saved: DataFrame) -> dict[str, TreeModel]:
-    """Load rows of the ``saved_models`` layout by run id, once their size has been checked."""
-    _check_size(saved.agg(F.sum(F.size("nodes"))).first()[0] or 0)
-    table = saved.select("run_id", "model_kind", "input_names", "nodes").toArrow()
-    return {
-        run_id.as_py(): TreeModel(
-            kind.as_py(), tuple(names.as_py()), pa.Table.from_struct_array(nodes.values)
-        )
-        for run_id, kind, names, nodes in zip(*table.columns, strict=True)
-    }
+    def predictor(self) -> Callable[[pd.DataFrame], np.ndarray]:
+        """The same probability as a function of records, to apply it beside other models."""
+        return _Scorer(self).predict
 
 
 def feature_importance(saved: DataFrame, decimals: int = 9) -> DataFrame:
@@ -135,7 +87,8 @@ def feature_importance(saved: DataFrame, decimals: int = 9) -> DataFrame:
     )
 
 
-def _check_size(node_count: int) -> None:
+def check_size(node_count: int) -> None:
+    """Refuse more nodes than an executor should be sent at once."""
     if node_count > MAX_BROADCAST_NODES:
         raise ValueError(f"{node_count} nodes are more than the {MAX_BROADCAST_NODES} allowed")
 
@@ -147,23 +100,25 @@ class _Scorer:
     """
 
     def __init__(self, model: TreeModel) -> None:
-        nodes = model.nodes.to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True)
-        places = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-        # A leaf is its own child, so rows that arrive early just stay there.
-        links = [
-            pd.MultiIndex.from_arrays([nodes["tree_no"], nodes[side].fillna(nodes["node_no"])])
-            for side in ("missing_node", "high_node", "low_node")
-        ]
-        children = np.column_stack([places.get_indexer(link) for link in links])
-        features = pd.Index(model.input_names).get_indexer(nodes["feature"])
-        roots = np.flatnonzero(nodes["node_no"] == 0)
+        nodes = model.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+        def addresses(column: str) -> np.ndarray:
+            # A leaf is its own child, so rows that arrive early just stay there.
+            numbers = pc.coalesce(nodes[column], nodes["node_no"]).to_numpy()
+            return (nodes["tree_no"].to_numpy().astype(np.int64) << 32) + numbers
+
+        sides = np.column_stack([addresses(f"{side}_node") for side in ("missing", "high", "low")])
+        children = np.searchsorted(addresses("node_no"), sides)
+        features = pc.index_in(nodes["feature"], pa.array(model.input_names, pa.string()))
+        features = features.fill_null(-1).to_numpy()
+        roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
 
         self.input_names = list(model.input_names)
         self.is_forest = model.kind == FOREST
         self.depths = {3 * root: _depth(root, children, features >= 0) for root in roots}
-        self.children = 3 * children.ravel()
-        self.features = features.repeat(3)
-        self.numbers = nodes["threshold"].fillna(nodes["leaf_value"]).to_numpy().repeat(3)
+        self.children = 3 * children.ravel().astype(np.int32)
+        self.features = features.astype(np.int16).repeat(3)
+        self.numbers = pc.coalesce(nodes["threshold"], nodes["leaf_value"]).to_numpy().repeat(3)
 
     def predict(self, records: pd.DataFrame) -> np.ndarray:
         cells = records[self.input_names].to_numpy(float).ravel()
@@ -176,7 +131,7 @@ class _Scorer:
                 threshold = self.numbers.take(node)
                 # NaN fails both comparisons.
                 slot = (reading >= threshold) + (reading < threshold) * np.uint8(2)
-                node = self.children.take(node + slot)
+                node = self.children.take(node + slot).astype(np.intp)
             total += self.numbers.take(node)
         if self.is_forest:
             return total / len(self.depths)

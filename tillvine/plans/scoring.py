@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvine.jobs.scoring import CurrentPredictions, store_and_score
+from tillvine.jobs.scoring import (
+    PREDICTIONS_TABLE,
+    CurrentPredictions,
+    PublishedPredictions,
+    store_and_score,
+)
 from tillvine.models.comparison import promotion_gaps, rank_by_auc
 from tillvine.models.trees import feature_importance
 from tillvine.operators.roc import binned_auc, exact_auc, roc_curve
@@ -33,6 +38,19 @@ def training_set_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_score(inputs, new_work_folder(spark, "training-inputs"), models)
 
 
+def rescore_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the oldest version's predictions, then replace them with the production model's."""
+    models = ModelSource.from_data_folder(spark, data_dir)
+    published = PublishedPredictions(
+        spark, new_work_folder(spark, "predictions"), PREDICTIONS_TABLE
+    )
+    published.publish(read_table(spark, data_dir, "wine_batches"), models.load_oldest())
+    published.rescore(models.load())
+    return published.read().select(
+        *DELIVERY_KEY, "previous_version", "previous_prediction", "model_version", "prediction"
+    )
+
+
 def wine_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batches in two instalments, keeping each sample's latest prediction in a table."""
     model = ModelSource.from_data_folder(spark, data_dir).load()

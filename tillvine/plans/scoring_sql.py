@@ -58,6 +58,46 @@ BATCH_PREDICTIONS = f"""
     SELECT sample_id, batch_id, {MEASUREMENT_LIST}, is_red, model_version, prediction
     FROM wine_batches JOIN predictions USING (sample_id, batch_id)"""
 
+RESCORED_PREDICTIONS = f"""
+    WITH RECURSIVE {VERSIONS},
+    batches AS (SELECT DISTINCT * FROM wine_batches),
+    oldest AS (FROM versions WHERE model_name = 'wine_quality' ORDER BY model_version LIMIT 1),
+    production AS (FROM staged WHERE stage = 'production'),
+    used AS (
+        FROM saved_models
+        WHERE run_id IN (SELECT run_id FROM oldest UNION SELECT run_id FROM production)),
+    {_scores_of("batches", "sample_id, batch_id", "used")}
+    SELECT sample_id, batch_id,
+           (SELECT model_version FROM oldest) AS previous_version, a.score AS previous_prediction,
+           (SELECT model_version FROM production) AS model_version, b.score AS prediction
+    FROM wine_batches
+    LEFT JOIN (FROM scores SEMI JOIN oldest USING (run_id)) a USING (sample_id, batch_id)
+    LEFT JOIN (FROM scores SEMI JOIN production USING (run_id)) b USING (sample_id, batch_id)"""
+
+_MISSING_INPUTS = ", ".join(
+    f"CASE WHEN coalesce(isnan({name}), true) THEN '{name}' END"
+    for name in (*MEASUREMENTS, "is_red")
+)
+
+SIGNATURE_VIOLATIONS = f"""
+    WITH {WINES},
+    optional AS (SELECT DISTINCT unnest([{_MISSING_INPUTS}]) AS name FROM wines),
+    signature AS (
+        SELECT position, name, EXISTS (FROM optional o WHERE o.name = c.name) AS allows_missing
+        FROM unnest({[*MEASUREMENTS, "is_red", "prediction"]}) WITH ORDINALITY c (name, position)),
+    judged AS (
+        SELECT list_intersect(
+            [{_MISSING_INPUTS}], (SELECT list(name) FROM signature WHERE NOT allows_missing)
+        ) AS violations
+        FROM wine_batches)
+    SELECT position::INTEGER AS position, name AS column_name,
+           if(name = 'prediction', 'output', 'input') AS role,
+           if(name = 'is_red', 'int', 'double') AS data_type, allows_missing,
+           (SELECT count(*) FROM judged WHERE list_contains(violations, name)) AS violation_count,
+           (SELECT count(*) FROM judged WHERE len(violations) > 0) AS rejected_count,
+           (SELECT count(*) FROM judged WHERE len(violations) = 0) AS scored_count
+    FROM signature"""
+
 CURRENT_PREDICTIONS = f"""
     WITH RECURSIVE {BATCH_SCORES}
     SELECT sample_id, batch_id, measured_at, prediction

@@ -53,6 +53,11 @@ class Table:
         self.folder = folder.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fmt = fmt
+        self._remembered: list[Commit] | None = None
+
+    def remember_commits(self) -> None:
+        """List the folder now and then keep track in memory, as a stream's only writer can."""
+        self._remembered = self._listed_attempts()
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -102,6 +107,8 @@ class Table:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"label {label!r} may only hold letters, digits, '_' and '-'")
         commit = Commit(number, full, label, f"{self.folder}/{name}")
+        if self._remembered is not None:
+            self._remembered.append(commit)
         rows.select(*self.schema.names).write.save(
             commit.folder, self.fmt, partitionBy=list(self.partition_by)
         )
@@ -111,6 +118,9 @@ class Table:
         return commit
 
     def _attempts(self) -> list[Commit]:
+        return self._listed_attempts() if self._remembered is None else self._remembered
+
+    def _listed_attempts(self) -> list[Commit]:
         names = map(_COMMIT_NAME.fullmatch, storage.list_names(self.spark, self.folder))
         return [
             Commit(int(name[1]), name[2] == "full", name[3], f"{self.folder}/{name[0]}")

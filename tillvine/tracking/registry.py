@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillvine.models.trees import TreeModel, models_from_frame
+from tillvine.models.saved import Model, models_from_frame
 from tillvine.session import local_rows
 from tillvine.sources.datasets import SCHEMAS, read_table
 from tillvine.sources.tables import LogTable, stable_id
@@ -154,7 +154,7 @@ class StagedModel:
 
     version: int | None = None
     run_id: str | None = None
-    model: TreeModel | None = None
+    model: Model | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``model_version`` and ``prediction``, each null where there is nothing to give."""
@@ -169,7 +169,7 @@ class ModelSource:
     """Registry events, and the way from a run id to that run's model."""
 
     events: DataFrame
-    model_of_run: Callable[[str], TreeModel | None]
+    model_of_run: Callable[[str], Model | None]
 
     @classmethod
     def from_data_folder(cls, spark: SparkSession, data_dir: str) -> ModelSource:
@@ -182,7 +182,14 @@ class ModelSource:
 
     def load(self, model_name: str = MODEL_NAME, stage: str = PRODUCTION) -> StagedModel:
         """The model's highest version that is in ``stage`` now."""
-        found = resolve(self.events, model_name, stage)
+        return self._staged(resolve(self.events, model_name, stage))
+
+    def load_oldest(self, model_name: str = MODEL_NAME) -> StagedModel:
+        """The model's lowest version, whatever its stage."""
+        versions = latest_events(self.events.where(F.col("model_name") == model_name))
+        return self._staged(versions.orderBy("model_version").first())
+
+    def _staged(self, found: Row | None) -> StagedModel:
         if found is None:
             return StagedModel()
         return StagedModel(found.model_version, found.run_id, self.model_of_run(found.run_id))
