@@ -1,4 +1,4 @@
-"""Encoding in parts gives the library's ids for the whole text, and decoding gives the text back."""
+"""Encoding in parts gives the library's ids for the whole text, and decoding undoes it."""
 
 import pytest
 import tiktoken
@@ -15,7 +15,9 @@ from tillvine.session import local_rows
 @pytest.fixture(scope="module")
 def library():
     ranks = read_ranks(tokenizer_file())
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_runs_of_millions_of_characters(spark, codec):
 def test_decoding_gives_raw_bytes_or_null(spark, codec, library):
     half = library.encode_single_token(b"\xc3")
     rows = [(1, [half]), (2, []), (3, None), (4, [None]), (5, [-1]), (6, [10**6])]
-    decoded = codec.decode(local_rows(spark, rows, "id int, token_ids array<int>")).drop("token_ids")
+    decoded = codec.decode(
+        local_rows(spark, rows, "id int, token_ids array<int>")
+    ).drop("token_ids")
     assert_rows(decoded, [(1, b"\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)])
 
 

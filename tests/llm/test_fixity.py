@@ -85,7 +85,9 @@ def test_the_audit_names_each_kind_of_damage_and_visits_little_else(spark, tmp_p
 
 def test_roots_tell_equal_replicas_from_reordered_ones(spark, tmp_path):
     same, swapped = {"x.warc": RECORDS[:2]}, {"x.warc": RECORDS[1::-1]}
-    roots = dict(build_trees(spark, replicas(tmp_path, a=same, b=same, c=swapped)).roots().collect())
+    roots = dict(
+        build_trees(spark, replicas(tmp_path, a=same, b=same, c=swapped)).roots().collect()
+    )
     assert roots["a"] == roots["b"] != roots["c"]
 
 

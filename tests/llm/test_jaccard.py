@@ -73,7 +73,9 @@ def test_the_join_lists_every_link_between_different_sets(spark):
 
 
 def test_a_tie_with_the_threshold_links_and_one_row_of_the_group_stays(spark):
-    texts = {1: "a b c d e f g", 2: "A b c d e f g h", 3: "p q r s t u", 4: "p q r s t u v", 5: None}
+    texts = {
+        1: "a b c d e f g", 2: "A b c d e f g h", 3: "p q r s t u", 4: "p q r s t u v", 5: None
+    }
     docs = untidy(documents(spark, texts))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -16,7 +16,9 @@ from tillvine.session import local_rows
 
 SCHEMA = "doc_id bigint, text string, lang string"
 PIECES = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"aa", b"cabab"]
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ak", "ol", "im", "ut"], "cc": ["жа", "ро", "漢"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu"], "bb": ["ak", "ol", "im", "ut"], "cc": ["жа", "ро", "漢"]
+}
 VOCABULARY = [syllable.encode() for own in SYLLABLES.values() for syllable in own]
 
 
@@ -32,7 +34,9 @@ def labelled(seed, size):
     chance = random.Random(seed)
     for doc_id in range(size):
         lang = chance.choice(list(SYLLABLES))
-        words = ("".join(chance.choices(SYLLABLES[lang], k=3)) for _ in range(chance.randrange(2, 30)))
+        words = (
+            "".join(chance.choices(SYLLABLES[lang], k=3)) for _ in range(chance.randrange(2, 30))
+        )
         yield doc_id, " ".join(words), lang
 
 

@@ -41,12 +41,16 @@ def test_the_standard_mix_of_an_untidy_corpus(spark, as_if_large, rows):
     docs = untidy(local_rows(spark, rows, SCHEMA))
     plan = standard_mix(docs)
     found = plan.collect()
-    assert_rows(plan.select("doc_id", "size"), [(key, len(words_of(text))) for key, text, _ in rows])
+    assert_rows(
+        plan.select("doc_id", "size"), [(key, len(words_of(text))) for key, text, _ in rows]
+    )
 
     sizes = {name: sum(row.size for row in found if row.source == name) for name in SOURCES}
     targets = reshared(sizes, dict(zip(SOURCES, [3, 1, 2] * 3)), 1.5 * sum(sizes.values()), 2)
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 2
     for name, target in targets.items():
         assert sum(row.taken for row in found if row.source == name) == round(target)

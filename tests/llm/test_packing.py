@@ -19,7 +19,9 @@ def test_numbers_survive_both_packings(runs):
     values = np.array([value for run in runs for value in run], np.int64)
     bounds = offsets(np.array([len(run) for run in runs]))
     cells = pack_varying(values, bounds)
-    assert [unpack_varying(pa.chunked_array([cells[i : i + 1]])).tolist() for i in range(len(runs))] == runs
+    assert [
+        unpack_varying(pa.chunked_array([cells[i : i + 1]])).tolist() for i in range(len(runs))
+    ] == runs
     fixed, fixed_bounds = unpack_fixed(pa.chunked_array([pack_fixed(values, bounds, 8)]), 8)
     assert fixed.view(np.int64).tolist() == values.tolist()
     assert fixed_bounds.tolist() == bounds.tolist()

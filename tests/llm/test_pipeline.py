@@ -13,7 +13,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def data_folder(spark, folder, texts, labels):
     rows = [(key, text, None, ["a", "b", None][key % 3], None) for key, text in texts.items()]
-    untidy(local_rows(spark, rows, DOCUMENTS)).coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    untidy(local_rows(spark, rows, DOCUMENTS)).coalesce(2).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     local_rows(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -34,7 +36,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.columns == columns
         docs = stored(stage(spark, docs, folder), name)
         results.append(docs.collect())
-    harmless, unique, dissimilar, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in results)
+    harmless, unique, dissimilar, mixed, encoded = (
+        Counter(row.doc_id for row in rows) for rows in results
+    )
 
     assert set(harmless) == {None, *clean, *exact, *near, *odd}
     assert unique == Counter(set(harmless) - {None, 500, *range(10)})

@@ -1,5 +1,6 @@
 """Preparing training data for language models: cleaning, scoring, mixing and encoding a corpus.
 
 Operators take a DataFrame of documents with the columns ``doc_id`` (an integer) and ``text``. A
-word is a run of anything but ASCII white space. Nothing else in the library depends on this package.
+word is a run of anything but ASCII white space. Nothing else in the library depends on this
+package.
 """

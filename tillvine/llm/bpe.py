@@ -114,7 +114,9 @@ class _Encoder:
         self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
         matches = regex.findall(SPLIT_PATTERN, part)
         return np.fromiter(
-            (token for match in matches for token in self._unsplit.encode_ordinary(match)), np.uint32
+            (
+                token for match in matches for token in self._unsplit.encode_ordinary(match)
+            ), np.uint32
         )
 
 

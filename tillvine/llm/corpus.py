@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillvine.operators.joins import matching
+from tillvine.operators.joins import lookup, matching
 from tillvine.operators.ordered import top_k
 from tillvine.session import new_work_folder
 
@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_SPARE_DRAWS = 100
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``pages`` with all the columns it has."""
@@ -64,13 +66,27 @@ def first_per_key(rows: DataFrame, key: Column | str, order: Sequence[Column | s
     return numbered.where(F.col(place) == 1).drop(place)
 
 
-def sample_texts(docs: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``by`` columns and whole ``text``, as bytes, of at most ``size`` documents per group.
+def sample_ids(docs: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``by`` columns and ``doc_id`` of at most ``size`` documents per group.
 
     Documents are drawn by a hash of their id, so the sample does not depend on the partitioning.
+    Only about twice as many as are wanted get as far as a shuffle.
+    """
+    ids = docs.select(*by, "doc_id", F.xxhash64("doc_id").alias("draw"))
+    if by:
+        ids = lookup(ids, docs.groupBy(*by).count(), by)
+    else:
+        ids = ids.withColumn("count", F.lit(docs.count()))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = ids.where(expected_rank < 2 * size + _SPARE_DRAWS).distinct()
+    return top_k(likely, ["draw"], size, by).select(*by, "doc_id")
+
+
+def sample_texts(docs: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``by`` columns and whole ``text``, as bytes, of the documents of :func:`sample_ids`.
+
     Rows that share an id, null included, count as one document.
     """
-    drawn = docs.select(*by, F.xxhash64("doc_id").alias("draw"), text_bytes().alias("text"))
-    chosen = top_k(drawn.drop("text").distinct(), ["draw"], size, by).drop("position")
-    texts = matching(drawn, chosen).groupBy(*by, "draw").agg(F.min("text").alias("text"))
-    return texts.drop("draw")
+    texts = docs.select(*by, "doc_id", text_bytes().alias("text"))
+    drawn = matching(texts, sample_ids(docs, size, by))
+    return drawn.groupBy(*by, "doc_id").agg(F.max("text").alias("text")).drop("doc_id")

@@ -2,8 +2,8 @@
 
 The leaves of a replica's tree are its records. Above them come ever wider ranges of offsets, then
 files, shelves of files and the root. Ranges are fixed by offset and shelves by name, so damage
-changes only the nodes on its own path. Equal roots prove equal replicas; otherwise the audit follows
-just the branches that differ. Trees are plain tables: keep one to audit against later.
+changes only the nodes on its own path. Equal roots prove equal replicas; otherwise the audit
+follows just the branches that differ. Trees are plain tables: keep one to audit against later.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class MerkleTrees:
         from, and ``problem``:
 
         - ``altered``: a readable record with other bytes is there;
-        - ``unreadable``: damaged bytes begin there (``good_replica`` is null if nobody has a record);
+        - ``unreadable``: damaged bytes begin there (no ``good_replica`` if none has a record);
         - ``missing``: nothing begins there, as after a cut, a shift or inside a longer damage.
 
         Damage that all replicas share is no difference; ``readable`` of the records shows it.
@@ -112,13 +112,18 @@ def build_trees(
     """
     if not folders:
         raise ValueError("name at least one replica")
-    scans = [hash_records(spark, path).withColumn("replica", F.lit(name)) for name, path in folders.items()]
+    scans = [
+        hash_records(spark, folder).withColumn("replica", F.lit(name))
+        for name, folder in folders.items()
+    ]
 
     def range_of(width: int) -> Column:
         return F.concat_ws(" ", "file_path", F.col("offset") - F.col("offset") % width)
 
     shelf = F.pmod(F.xxhash64("file_path"), F.lit(shape.shelves)).cast("string")
-    parents = [*map(range_of, shape.range_bytes), F.col("file_path"), shelf, F.lit("root"), F.lit("")]
+    parents = [
+        *map(range_of, shape.range_bytes), F.col("file_path"), shelf, F.lit("root"), F.lit("")
+    ]
     nodes, levels = reduce(DataFrame.union, scans).withColumn("node", range_of(1)), []
     for parent in parents:
         levels.append(stored(nodes.withColumn("parent", parent), "merkle-level"))

@@ -46,7 +46,7 @@ _BRIDGES = 8
 
 @dataclass(frozen=True)
 class JaccardSettings:
-    """Documents link from a similarity of ``threshold``. The two sizes only bound a task's memory."""
+    """Documents link from a similarity of ``threshold``. The sizes only bound a task's memory."""
 
     threshold: float = 0.75
     shingle_words: int = 5
@@ -63,7 +63,9 @@ class JaccardSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     A document's set is its distinct shingles, with A-Z lower-cased, however long the text. With
@@ -102,7 +104,9 @@ def jaccard_join(
     return classes, links.drop("label").distinct()
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """One row, with all its columns, for each group: that of the smallest id.
 
     Documents without words all stay. Rows without an id go; of rows that share one, that with the
@@ -122,7 +126,9 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(words.fingerprints(), np.repeat(words.bounds[1:], width - 1), 0)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     owners, places = spread(counts)
-    shingles = window_fingerprints(padded, width)[words.bounds[owners] + owners * (width - 1) + places]
+    shingles = window_fingerprints(padded, width)[
+        words.bounds[owners] + owners * (width - 1) + places
+    ]
     bounds = offsets(counts)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         shingles[start:end].sort()
@@ -131,7 +137,7 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each document's set size and, unless too much of it is unique to link, what the join needs."""
+    """Each document's set size and, unless it is too unique to link, what the join needs."""
 
     def ask_holders(block: Block) -> Question:
         shingles, _ = _shingle_sets(block, settings.shingle_words)
@@ -197,7 +203,9 @@ def _families(profiles: DataFrame, classes: DataFrame, settings: JaccardSettings
     )
     anchors = (
         postings.groupBy("shingle")
-        .agg(F.min("doc_id").alias("anchor"), (F.bool_or("leads") & (F.count("*") > 1)).alias("met"))
+        .agg(
+            F.min("doc_id").alias("anchor"), (F.bool_or("leads") & (F.count("*") > 1)).alias("met")
+        )
         .where("met")
     )
     anchored = checkpoint(
@@ -284,7 +292,9 @@ def _traverse(
         rows = rows.sort_by("doc_id")
         doc_ids = rows["doc_id"].to_numpy()
         tree = SignatureTree(
-            *unpack_fixed(rows["shared"], 8), rows["n_shingles"].to_numpy(), rows["label"].to_numpy()
+            *unpack_fixed(rows["shared"], 8),
+            rows["n_shingles"].to_numpy(),
+            rows["label"].to_numpy(),
         )
         links = np.fromiter(tree.links(settings.ratio, merge), "i8, i8, f8")
         one, other, jaccard = (links[name] for name in links.dtype.names)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvine.llm.corpus import limit_arrow_batches, sample_texts, stored, text_bytes
@@ -60,7 +60,7 @@ class LanguageModel:
             best = pa.array(languages).take(scores.argmax(axis=1))
             return pa.StructArray.from_arrays([best, posterior], ["language", "posterior"])
 
-        verdict, has_letter = likeliest(text_bytes()), F.col("text").rlike(r"\p{L}")
+        verdict, has_letter = likeliest(text_bytes()), _has_letter()
         return docs.withColumns(
             {
                 "lang_pred": F.when(has_letter, verdict["language"]).otherwise(UNDETERMINED),
@@ -84,19 +84,23 @@ def fit_languages(
     """
     spark = docs.sparkSession
     limit_arrow_batches(spark)
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect()
+    labelled = docs.where(F.col("lang").isNotNull())
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    languages, counts = [name for name, _ in sizes], np.array([count for _, count in sizes])
+    drawn = sample_texts(labelled, docs_per_language, ["lang"])
+    sample = stored(drawn.where(_has_letter()), "language-sample")
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
+    counts = np.array([sizes[name] for name in languages])
 
     usable = (piece for piece in vocabulary if 0 < len(piece) <= MAX_PIECE_BYTES)
     pieces = sorted({*usable, *(bytes([byte]) for byte in range(256))})
     trie = build_trie(pieces)
-    sample = stored(sample_texts(labelled, docs_per_language, ["lang"]), "language-sample")
     log_probs = np.full((len(languages), len(pieces)), -np.log(len(pieces)))
     for _ in range(iterations):
-        expected = _expected_counts(sample, languages, spark.sparkContext.broadcast((trie, log_probs)))
+        expected = _expected_counts(
+            sample, languages, spark.sparkContext.broadcast((trie, log_probs))
+        )
         used = np.zeros_like(log_probs)
         used[expected["language"].to_numpy(), expected["piece"].to_numpy()] = expected["uses"]
         shares = used / used.sum(axis=1, keepdims=True)
@@ -104,10 +108,14 @@ def fit_languages(
     return LanguageModel(languages, np.log(counts / counts.sum()), log_probs, trie)
 
 
+def _has_letter() -> Column:
+    return F.col("text").cast("string").rlike(r"\p{L}")
+
+
 def _word_lattices(
     texts: Sequence[bytes], trie: tuple[np.ndarray, np.ndarray]
 ) -> tuple[Words, np.ndarray, Iterator[tuple[np.ndarray, Lattice]]]:
-    """The lower-cased words, which distinct word each is, and the lattices of the distinct words."""
+    """The lower-cased words, which distinct word each is, and the distinct words' lattices."""
     texts = [lowered(text) for text in texts]
     words = Words.of(texts)
     if np.any(words.ends - words.starts > _MAX_WORD_BYTES):
@@ -144,10 +152,13 @@ def _expected_counts(sample: DataFrame, languages: Sequence[str], tables: Broadc
             for language, texts in by_language.items():
                 _, kind_of_word, parts = _word_lattices(texts, trie)
                 seen = np.bincount(kind_of_word)
-                uses = sum(part.expected_counts(log_probs[language], seen[kinds]) for kinds, part in parts)
+                uses = sum(
+                    part.expected_counts(log_probs[language], seen[kinds]) for kinds, part in parts
+                )
                 pieces = np.flatnonzero(uses)
                 yield pa.record_batch(
-                    {"language": np.full(len(pieces), language), "piece": pieces, "uses": uses[pieces]}
+                    [np.full(len(pieces), language), pieces, uses[pieces]],
+                    ["language", "piece", "uses"],
                 )
 
     counts = sample.mapInArrow(expect, "language bigint, piece bigint, uses double")

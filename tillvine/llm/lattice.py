@@ -24,7 +24,7 @@ def build_trie(pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Edges(NamedTuple):
-    """The pieces that end after some byte of each word that is long enough, and their first nodes."""
+    """The pieces that end at one place of all words that long, and the nodes they start from."""
 
     word_count: int
     words: np.ndarray
@@ -69,7 +69,7 @@ class Lattice:
         return np.array([self._forward(language)[self._lasts] for language in log_probs])
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often one language is expected to use each piece, for words seen ``weights`` times."""
+        """One language's expected uses of each piece, for words seen ``weights`` times."""
         forward = self._forward(log_probs)
         flow, counts = np.zeros(self._node_count), np.zeros(len(log_probs))
         flow[self._lasts] = weights
@@ -103,5 +103,7 @@ def lattices(
     if not len(starts):
         return
     steps, order = pd.Index(trie[0]), np.argsort(-lengths, kind="stable")
-    for chosen in np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // max_bytes)) + 1):
+    for chosen in np.split(
+        order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // max_bytes)) + 1
+    ):
         yield chosen, Lattice(steps, trie[1], data, starts[chosen], lengths[chosen])

@@ -40,7 +40,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Weigh:
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weigh:
-    """Deal out the weights of ``cycle`` again and again, to sources by code point with null last."""
+    """Deal out the weights of ``cycle`` repeatedly, to sources by code point with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
         placed = accumulate(sources, [], [F.asc_nulls_last("source")], place=row_position())
@@ -137,7 +137,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
 
 
 def _even_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Take the same share of each length; what rounding leaves over goes to the next shorter one."""
+    """Take the same share of each length; what rounding leaves goes to the next shorter one."""
     taken = np.zeros_like(counts)
     total, seen, spent = int(lengths @ counts), 0, 0
     for index in np.argsort(-lengths).tolist():

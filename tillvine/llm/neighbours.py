@@ -52,7 +52,7 @@ class SearchSettings:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and Euclidean ``score`` of each query's ``k`` nearest found.
+    """Each query's ``k`` nearest: ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score``.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A query is not its own
     neighbour, ties go to the smaller id, and with fewer than ``k`` candidates it gets them all. No
@@ -64,7 +64,9 @@ def nearest_neighbours(
     limit_arrow_batches(spark)
     vectors = stored(_usable(vectors), "vectors")
     length = F.size("embedding")
-    commonest = vectors.groupBy(length).count().toDF("length", "rows").sort(-F.col("rows"), "length")
+    commonest = vectors.groupBy(length).count().toDF("length", "rows").sort(
+        -F.col("rows"), "length"
+    )
     shape = commonest.first()
     if shape is None:
         return _ranked(local_rows(spark, [], _FOUND), k)
@@ -77,7 +79,9 @@ def nearest_neighbours(
     roles = {_QUERY: queries, _PROBE: spark.createDataFrame(probes), _INDEXED: vectors}
     places = _places(roles, curves)
     window = settings.window or _measured_window(places, vectors, probes, k, settings.recall)
-    return _ranked(_search(places, vectors, queries, k, max(window, k + 1), shape.rows, settings), k)
+    return _ranked(
+        _search(places, vectors, queries, k, max(window, k + 1), shape.rows, settings), k
+    )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _places(roles: dict[int, DataFrame], curves: list[Curve]) -> DataFrame:
-    """For each entry and curve, its ``place`` among the indexed rows and ``turn`` among the queries."""
+    """Per entry and curve, its ``place`` among the indexed rows and ``turn`` among the queries."""
 
     @F.arrow_udf("array<binary>")
     def keys_of(embeddings: pa.Array) -> pa.Array:
@@ -108,7 +112,9 @@ def _places(roles: dict[int, DataFrame], curves: list[Curve]) -> DataFrame:
     def count_of(role: int) -> Column:
         return (F.col("role") == role).cast("bigint")
 
-    queries, probes, indexed = (rows.withColumn("role", F.lit(role)) for role, rows in roles.items())
+    queries, probes, indexed = (
+        rows.withColumn("role", F.lit(role)) for role, rows in roles.items()
+    )
     keyed = queries.union(probes).union(indexed).withColumn("keys", keys_of("embedding"))
     entries = checkpoint(keyed.select("role", "vec_id", F.posexplode("keys").alias("curve", "key")))
     ranked = accumulate(
@@ -158,7 +164,9 @@ def _search(
     """Each query's ``k`` nearest in every stretch of a curve that its window reaches."""
 
     def stretch(place: Column) -> Column:
-        return F.floor(F.least(F.greatest(place, F.lit(0)), F.lit(row_count - 1)) / settings.task_rows)
+        return F.floor(
+            F.least(F.greatest(place, F.lit(0)), F.lit(row_count - 1)) / settings.task_rows
+        )
 
     def search_stretch(rows: pa.Table, visitors: pa.Table) -> pa.Table:
         rows, centres = rows.sort_by("place"), visitors["place"].to_numpy()
@@ -169,7 +177,9 @@ def _search(
     # Queries go in parties of bounded size, so that a crowd at one spot makes several tasks.
     visits = places.where(F.col("role") == _QUERY).select(
         "curve",
-        F.explode(F.sequence(stretch(place - window), stretch(place + window - 1))).alias("stretch"),
+        F.explode(
+            F.sequence(stretch(place - window), stretch(place + window - 1))
+        ).alias("stretch"),
         F.floor(F.col("turn") / settings.task_rows).alias("party"),
         "vec_id",
         "place",
@@ -202,7 +212,7 @@ def _nearest(
     for query_id, query, (start, end) in zip(query_ids, queries, ranges):
         close = np.arange(start, end)
         if len(close) > k + 1:
-            # Dot products are quick but lose digits, so they only rule out rows that are clearly far.
+            # Dot products are quick but lose digits, so they only rule out clearly far rows.
             rough = squares[start:end] - 2 * (matrix[start:end] @ query)
             error = 1e-10 * (squares[start:end] + query @ query)
             close = close[~(rough - error > np.partition(rough + error, k)[k])]

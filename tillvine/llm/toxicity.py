@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvine.llm.corpus import limit_arrow_batches, sample_texts, stored, text_bytes
+from tillvine.llm.corpus import limit_arrow_batches, sample_ids, sample_texts, stored, text_bytes
 from tillvine.llm.words import Words, chain, lowered, offsets, span_fingerprints, spread
 from tillvine.operators.joins import matching
 
@@ -53,7 +53,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class TermRates:
-    """A sparse matrix of ``size`` texts: text ``rows[i]`` has term ``columns[i]`` at ``values[i]``."""
+    """A sparse matrix of ``size`` rows, one per text, with a column per term."""
 
     size: int
     rows: np.ndarray
@@ -111,14 +111,18 @@ def fit_toxicity(
         raise ValueError("prior is a share between 0 and 1")
     limit_arrow_batches(toxic.sparkSession)
     sides = ((toxic, settings.max_toxic, True), (unlabelled, settings.max_unlabelled, False))
-    samples = [sample_texts(docs, size).withColumn("toxic", F.lit(flag)) for docs, size, flag in sides]
+    samples = [
+        sample_texts(docs, size).withColumn("toxic", F.lit(flag)) for docs, size, flag in sides
+    ]
     sample = stored(DataFrame.union(*samples), "toxicity-sample")
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_count and other_count and prior):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), settings)
     rates, is_toxic = _collect_rates(sample, terms)
-    return ToxicityModel(terms, *minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty))
+    return ToxicityModel(
+        terms, *minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
+    )
 
 
 def fit_toxicity_to_labels(
@@ -131,10 +135,9 @@ def fit_toxicity_to_labels(
     """
     known = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     prior = known.distinct().agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
-    confirmed = known.where(F.col("toxic") == 1).select("doc_id").distinct()
-    drawn = confirmed.orderBy(F.xxhash64("doc_id")).limit(settings.max_toxic)
+    confirmed = sample_ids(known.where(F.col("toxic") == 1), settings.max_toxic)
     texts = docs.select("doc_id", "text")
-    return fit_toxicity(matching(texts, drawn), texts, prior or 0.0, settings)
+    return fit_toxicity(matching(texts, confirmed), texts, prior or 0.0, settings)
 
 
 def minimise_risk(
@@ -199,7 +202,7 @@ def _known_rates(texts: Sequence[bytes], terms: np.ndarray) -> TermRates:
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySettings) -> np.ndarray:
-    """The terms that the toxic side of the sample most clearly has more of than chance would give."""
+    """The terms of which the sample's toxic side most clearly has more than its share."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +244,9 @@ def _collect_rates(sample: DataFrame, terms: np.ndarray) -> tuple[TermRates, np.
         lists = [pa.ListArray.from_arrays(bounds, part) for part in parts]
         return pa.StructArray.from_arrays(lists, ["columns", "rates"])
 
-    described = sample.select("toxic", F.xxhash64("text").alias("key"), rates_of("text").alias("row"))
+    described = sample.select(
+        "toxic", F.xxhash64("text").alias("key"), rates_of("text").alias("row")
+    )
     table = described.select("toxic", "key", "row.*").toArrow()
     table = table.sort_by([("toxic", "ascending"), ("key", "ascending")])
     columns, values = (table[name].combine_chunks() for name in ("columns", "rates"))

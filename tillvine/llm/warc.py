@@ -17,18 +17,15 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillvine.llm.corpus import limit_arrow_batches, text_bytes
 from tillvine.session import checkpoint
-from tillvine.sources import storage
 from tillvine.sources.files import list_files
-
-WARC_FILES = "*.{warc,warc.gz}"
+from tillvine.sources.names import stored_path
+from tillvine.sources.storage import open_folder
 
 _GZIP_START, _RECORD_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
@@ -48,18 +45,13 @@ class Extent(NamedTuple):
     target_uri: str | None
 
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of ``folder``, which tasks can take along, and its path there."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", storage.qualified_uri(spark, folder)))
-
-
 def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 2**28) -> DataFrame:
     """Write (``page_id``, ``url``, ``html``) rows to a new ``folder``, one gzip member per record.
 
     ``date`` is the time of capture in ISO 8601. Every row becomes a record, repeated ones too. A
     null ``html`` is an empty one, and a null ``url`` is ``about:blank``. Each task writes its own
-    rows, without a shuffle, to files of about ``file_bytes``. A file appears only when complete, and
-    a repeated task writes the same files again. Returns ``file_path`` and ``record_count``.
+    rows, without a shuffle, to files of about ``file_bytes``. A file appears only when complete,
+    and a repeated task writes the same files again. Returns ``file_path`` and ``record_count``.
     """
     limit_arrow_batches(pages.sparkSession)
     file_system, root = open_folder(pages.sparkSession, folder)
@@ -82,7 +74,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 2**28
 
 
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and the fields of :class:`Extent` for every byte of the WARC files in ``folder``.
+    """``file_path`` and the fields of :class:`Extent`, covering all WARC files in ``folder``.
 
     Each file is streamed by one task, whatever its size. Empty files count as absent, and so does
     everything in a folder that does not exist.
@@ -93,11 +85,12 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
 
     def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with io.BufferedReader(file_system.open_input_file(f"{root}/{path}"), 2**22) as source:
+            file = file_system.open_input_file(f"{root}/{stored_path(path)}")
+            with io.BufferedReader(file, 2**22) as source:
                 for found in batched(extents(source, path.endswith(".gz")), 10_000):
                     yield pa.record_batch([[path] * len(found), *zip(*found)], schema=schema)
 
-    files = list_files(spark, folder, WARC_FILES)
+    files = list_files(spark, folder, "*.warc").union(list_files(spark, folder, "*.warc.gz"))
     return files.mapInArrow(scan_files, from_arrow_schema(schema))
 
 
@@ -128,9 +121,10 @@ class _Header(NamedTuple):
 
 def _member(page_id: int | None, url: bytes, html: bytes, date: str) -> bytes:
     digest, target = hashlib.sha256(html).hexdigest(), quote(url, safe=punctuation) or "about:blank"
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id} {target} {digest}")
     header = (
         "WARC/1.1\r\nWARC-Type: resource\r\n"
-        f"WARC-Record-ID: <{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {target} {digest}').urn}>\r\n"
+        f"WARC-Record-ID: <{record_id.urn}>\r\n"
         f"WARC-Date: {date}\r\nWARC-Target-URI: {target}\r\nWARC-Block-Digest: sha256:{digest}\r\n"
         f"Content-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
     )

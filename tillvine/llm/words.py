@@ -15,7 +15,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``w`` is ``data[starts[w]:ends[w]]``, and text ``t`` begins at word ``bounds[t]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -88,7 +88,7 @@ def chain(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
 
 
 def span_fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The fingerprints of byte ranges of any length. ``data`` ends in at least seven spare bytes."""
+    """The fingerprints of byte ranges of any length. ``data`` ends in seven spare bytes."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def lanes(first: np.ndarray, remaining: np.ndarray) -> np.ndarray:
