@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return rows of documents with all their columns. Null and empty texts are clean copies of
-each other and have no words to mix, texts of any length are read whole, repeated rows are copies, a
-row without an id goes with the near duplicates, and no documents give no rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return rows of documents with all their columns. Null and empty texts are clean copies
+of each other and have no words to mix, texts of any length are read whole, repeated rows are
+copies, a row without an id goes with the near duplicates, and no documents give no rows.
 """
 
 from __future__ import annotations
