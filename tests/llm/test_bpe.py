@@ -51,9 +51,8 @@ def test_runs_of_millions_of_characters(spark, codec):
 def test_decoding_gives_raw_bytes_or_null(spark, codec, library):
     half = library.encode_single_token(b"\xc3")
     rows = [(1, [half]), (2, []), (3, None), (4, [None]), (5, [-1]), (6, [10**6])]
-    decoded = codec.decode(
-        local_rows(spark, rows, "id int, token_ids array<int>")
-    ).drop("token_ids")
+    ids = local_rows(spark, rows, "id int, token_ids array<int>")
+    decoded = codec.decode(ids).drop("token_ids")
     assert_rows(decoded, [(1, b"\xc3"), (2, b""), (3, None), (4, None), (5, None), (6, None)])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -112,12 +113,8 @@ class _Encoder:
             return self._splitting.encode_to_numpy(part, disallowed_special=())
         # A very long run can overflow the stack of tiktoken's own matcher, so it is split here.
         self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
-        matches = regex.findall(SPLIT_PATTERN, part)
-        return np.fromiter(
-            (
-                token for match in matches for token in self._unsplit.encode_ordinary(match)
-            ), np.uint32
-        )
+        ids = map(self._unsplit.encode_ordinary, regex.findall(SPLIT_PATTERN, part))
+        return np.fromiter(chain.from_iterable(ids), np.uint32)
 
 
 def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:

@@ -117,9 +117,8 @@ def _ask_counts(block: Block, settings: NgramSettings) -> Question:
     memberships = tokens.memberships()
     counted_here = len(np.unique(fingerprints[standing == _KNOWN_AND_COUNTED_HERE]))
     totals = np.array([memberships.sum(axis=0), [counted_here] * 2], np.int32)
-    return Question(
-        tokens.asked(), np.vstack([totals, *[memberships] * settings.order]), flags=known
-    )
+    counts = np.vstack([totals, *[memberships] * settings.order])
+    return Question(tokens.asked(), counts, flags=known)
 
 
 def _score(block: Block, settings: NgramSettings) -> pa.Table:

@@ -42,11 +42,10 @@ def drop_exact_copies(docs: DataFrame, counters: int = 1024) -> DataFrame:
     """One row of each text, with all its columns: a row that :func:`mark_exact_copies` keeps."""
     digest, frequent, keep_id = (unused_name(docs, name) for name in ("digest", "frequent", "keep"))
     winners = frequent_winners(_digests(docs), counters).select("digest", "keep_id")
+    winners = F.broadcast(winners.toDF(frequent, keep_id))
     contenders = (
         docs.withColumn(digest, _digest())
-        .join(
-            F.broadcast(winners.toDF(frequent, keep_id)), F.col(digest) == F.col(frequent), "left"
-        )
+        .join(winners, F.col(digest) == F.col(frequent), "left")
         .where(F.col(frequent).isNull() | F.col("doc_id").eqNullSafe(F.col(keep_id)))
         .drop(frequent, keep_id)
     )
@@ -95,9 +94,8 @@ def _summarise(weighted: DataFrame, counters: int) -> DataFrame:
     )
     decrement = F.coalesce(F.get("ranked", counters)["weight"], F.lit(0))
     lowered = F.transform(
-        F.slice("ranked", 1, counters), lambda held: held.withField(
-            "weight", held.weight - decrement
-        )
+        F.slice("ranked", 1, counters),
+        lambda held: held.withField("weight", held.weight - decrement),
     )
     return ranked.select("chunk", F.filter(lowered, lambda held: held.weight > 0).alias("counters"))
 

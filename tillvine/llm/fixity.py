@@ -121,9 +121,8 @@ def build_trees(
         return F.concat_ws(" ", "file_path", F.col("offset") - F.col("offset") % width)
 
     shelf = F.pmod(F.xxhash64("file_path"), F.lit(shape.shelves)).cast("string")
-    parents = [
-        *map(range_of, shape.range_bytes), F.col("file_path"), shelf, F.lit("root"), F.lit("")
-    ]
+    ranges = map(range_of, shape.range_bytes)
+    parents = [*ranges, F.col("file_path"), shelf, F.lit("root"), F.lit("")]
     nodes, levels = reduce(DataFrame.union, scans).withColumn("node", range_of(1)), []
     for parent in parents:
         levels.append(stored(nodes.withColumn("parent", parent), "merkle-level"))

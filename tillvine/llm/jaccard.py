@@ -126,9 +126,8 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(words.fingerprints(), np.repeat(words.bounds[1:], width - 1), 0)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     owners, places = spread(counts)
-    shingles = window_fingerprints(padded, width)[
-        words.bounds[owners] + owners * (width - 1) + places
-    ]
+    starts = words.bounds[owners] + owners * (width - 1) + places
+    shingles = window_fingerprints(padded, width)[starts]
     bounds = offsets(counts)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         shingles[start:end].sort()
@@ -201,13 +200,8 @@ def _families(profiles: DataFrame, classes: DataFrame, settings: JaccardSettings
         .select(*described, "n_leading", F.posexplode("rarest").alias("place", "shingle"))
         .select(*described, "shingle", (F.col("place") < F.col("n_leading")).alias("leads"))
     )
-    anchors = (
-        postings.groupBy("shingle")
-        .agg(
-            F.min("doc_id").alias("anchor"), (F.bool_or("leads") & (F.count("*") > 1)).alias("met")
-        )
-        .where("met")
-    )
+    met = (F.bool_or("leads") & (F.count("*") > 1)).alias("met")
+    anchors = postings.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), met).where("met")
     anchored = checkpoint(
         lookup(postings, anchors, ["shingle"], "inner").select("anchor", *described).distinct()
     )

@@ -98,9 +98,8 @@ def fit_languages(
     trie = build_trie(pieces)
     log_probs = np.full((len(languages), len(pieces)), -np.log(len(pieces)))
     for _ in range(iterations):
-        expected = _expected_counts(
-            sample, languages, spark.sparkContext.broadcast((trie, log_probs))
-        )
+        tables = spark.sparkContext.broadcast((trie, log_probs))
+        expected = _expected_counts(sample, languages, tables)
         used = np.zeros_like(log_probs)
         used[expected["language"].to_numpy(), expected["piece"].to_numpy()] = expected["uses"]
         shares = used / used.sum(axis=1, keepdims=True)

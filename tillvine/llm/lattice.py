@@ -103,7 +103,6 @@ def lattices(
     if not len(starts):
         return
     steps, order = pd.Index(trie[0]), np.argsort(-lengths, kind="stable")
-    for chosen in np.split(
-        order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // max_bytes)) + 1
-    ):
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[order]) // max_bytes)) + 1
+    for chosen in np.split(order, cuts):
         yield chosen, Lattice(steps, trie[1], data, starts[chosen], lengths[chosen])

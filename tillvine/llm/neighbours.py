@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,8 @@ def nearest_neighbours(
     limit_arrow_batches(spark)
     vectors = stored(_usable(vectors), "vectors")
     length = F.size("embedding")
-    commonest = vectors.groupBy(length).count().toDF("length", "rows").sort(
-        -F.col("rows"), "length"
-    )
-    shape = commonest.first()
+    shapes = vectors.groupBy(length.alias("length")).agg(F.count("*").alias("rows"))
+    shape = shapes.orderBy(F.desc("rows"), "length").first()
     if shape is None:
         return _ranked(local_rows(spark, [], _FOUND), k)
     vectors = vectors.where(length == shape.length)
@@ -79,9 +78,8 @@ def nearest_neighbours(
     roles = {_QUERY: queries, _PROBE: spark.createDataFrame(probes), _INDEXED: vectors}
     places = _places(roles, curves)
     window = settings.window or _measured_window(places, vectors, probes, k, settings.recall)
-    return _ranked(
-        _search(places, vectors, queries, k, max(window, k + 1), shape.rows, settings), k
-    )
+    found = _search(places, vectors, queries, k, max(window, k + 1), shape.rows, settings)
+    return _ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -112,10 +110,8 @@ def _places(roles: dict[int, DataFrame], curves: list[Curve]) -> DataFrame:
     def count_of(role: int) -> Column:
         return (F.col("role") == role).cast("bigint")
 
-    queries, probes, indexed = (
-        rows.withColumn("role", F.lit(role)) for role, rows in roles.items()
-    )
-    keyed = queries.union(probes).union(indexed).withColumn("keys", keys_of("embedding"))
+    tagged = (rows.withColumn("role", F.lit(role)) for role, rows in roles.items())
+    keyed = reduce(DataFrame.union, tagged).withColumn("keys", keys_of("embedding"))
     entries = checkpoint(keyed.select("role", "vec_id", F.posexplode("keys").alias("curve", "key")))
     ranked = accumulate(
         entries,
@@ -138,7 +134,7 @@ def _measured_window(
             everything = np.tile([0, len(batch)], (len(probe_ids), 1))
             yield from _nearest(batch, probe_ids, probe_matrix, everything, k).to_batches()
 
-    truth = F.broadcast(_ranked(vectors.mapInArrow(scan, _FOUND), k, merge=False))
+    truth = F.broadcast(_ranked(vectors.mapInArrow(scan, _FOUND), k))
     starts = places.where(F.col("role") == _PROBE).select("vec_id", "curve", "place")
     ahead = F.col("place") - F.col("start")
     needed = (
@@ -164,9 +160,8 @@ def _search(
     """Each query's ``k`` nearest in every stretch of a curve that its window reaches."""
 
     def stretch(place: Column) -> Column:
-        return F.floor(
-            F.least(F.greatest(place, F.lit(0)), F.lit(row_count - 1)) / settings.task_rows
-        )
+        within_curve = F.least(F.greatest(place, F.lit(0)), F.lit(row_count - 1))
+        return F.floor(within_curve / settings.task_rows)
 
     def search_stretch(rows: pa.Table, visitors: pa.Table) -> pa.Table:
         rows, centres = rows.sort_by("place"), visitors["place"].to_numpy()
@@ -174,12 +169,11 @@ def _search(
         return _nearest(rows, visitors["vec_id"].to_numpy(), _matrix(visitors), ranges, k)
 
     place, task = F.col("place"), ["curve", "stretch", "party"]
+    reached = F.sequence(stretch(place - window), stretch(place + window - 1))
     # Queries go in parties of bounded size, so that a crowd at one spot makes several tasks.
     visits = places.where(F.col("role") == _QUERY).select(
         "curve",
-        F.explode(
-            F.sequence(stretch(place - window), stretch(place + window - 1))
-        ).alias("stretch"),
+        F.explode(reached).alias("stretch"),
         F.floor(F.col("turn") / settings.task_rows).alias("party"),
         "vec_id",
         "place",
@@ -223,8 +217,6 @@ def _nearest(
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
 
 
-def _ranked(found: DataFrame, k: int, merge: bool = True) -> DataFrame:
-    if merge:
-        found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = top_k(found, ["score", "vec_id"], k, ["query_id"])
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

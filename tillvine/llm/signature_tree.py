@@ -42,9 +42,8 @@ class _Level:
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Whether the largest overlap possible below each pair of nodes reaches the threshold."""
-        bits = np.bitwise_count(
-            self.bitmaps[left] & self.bitmaps[right]
-        ).sum(axis=1, dtype=np.int64)
+        both = self.bitmaps[left] & self.bitmaps[right]
+        bits = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
         overlap = np.minimum(
             bits + np.minimum(self.max_hidden[left], self.max_hidden[right]),
             np.minimum(self.max_common[left], self.max_common[right]),
@@ -77,9 +76,8 @@ class SignatureTree:
         words = 1 + min(self._codes.max(initial=0), _BITS_PER_TOKEN * int(common.mean())) // 64
         bits = self._codes % (64 * words)
         bitmaps = np.zeros((len(sizes), words), np.uint64)
-        np.bitwise_or.at(
-            bitmaps, (owners, bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64)
-        )
+        masks = np.uint64(1) << (bits % 64).astype(np.uint64)
+        np.bitwise_or.at(bitmaps, (owners, bits // 64), masks)
         hidden = common - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
         # Similar sets tend to have the same smallest token, so this order keeps bitmaps sparse.
@@ -97,9 +95,8 @@ class SignatureTree:
         With ``merge``, linked sets take the smaller of their labels. Whole branches then end up
         under one label and are skipped, so a crowd of near copies costs about one link each.
         """
-        step = min(
-            _MAX_PAIRS_PER_STEP, 1 + _BITMAP_WORDS_PER_STEP // self._levels[0].bitmaps.shape[1]
-        )
+        words = self._levels[0].bitmaps.shape[1]
+        step = min(_MAX_PAIRS_PER_STEP, 1 + _BITMAP_WORDS_PER_STEP // words)
         root = np.zeros(1, np.int64)
         pending = [(len(self._levels) - 1, root, root)]
         while pending:
@@ -114,9 +111,8 @@ class SignatureTree:
                 continue
             left, right = _child_pairs(left, right, len(self._levels[height - 1].bitmaps))
             for start in range(0, len(left), step):
-                pending.append(
-                    (height - 1, left[start : start + step], right[start : start + step])
-                )
+                part = slice(start, start + step)
+                pending.append((height - 1, left[part], right[part]))
 
     def _labelled_apart(self, height: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         labels = self.labels[self._order]
@@ -131,9 +127,7 @@ class SignatureTree:
         for one, other in zip(left.tolist(), right.tolist()):
             if labels[one] == labels[other]:
                 continue
-            overlap = len(
-                np.intersect1d(self._common(one), self._common(other), assume_unique=True)
-            )
+            overlap = self._overlap(one, other)
             union = int(self._sizes[one] + self._sizes[other]) - overlap
             if overlap * threshold.denominator >= union * threshold.numerator:
                 if merge:
@@ -141,8 +135,9 @@ class SignatureTree:
                     labels[labels == merged] = kept
                 yield one, other, overlap / union
 
-    def _common(self, index: int) -> np.ndarray:
-        return self._codes[self._bounds[index] : self._bounds[index + 1]]
+    def _overlap(self, *pair: int) -> int:
+        codes = (self._codes[self._bounds[index] : self._bounds[index + 1]] for index in pair)
+        return len(np.intersect1d(*codes, assume_unique=True))
 
 
 def _child_pairs(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -110,19 +110,16 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("prior is a share between 0 and 1")
     limit_arrow_batches(toxic.sparkSession)
-    sides = ((toxic, settings.max_toxic, True), (unlabelled, settings.max_unlabelled, False))
-    samples = [
-        sample_texts(docs, size).withColumn("toxic", F.lit(flag)) for docs, size, flag in sides
-    ]
-    sample = stored(DataFrame.union(*samples), "toxicity-sample")
+    positives = sample_texts(toxic, settings.max_toxic).withColumn("toxic", F.lit(True))
+    others = sample_texts(unlabelled, settings.max_unlabelled).withColumn("toxic", F.lit(False))
+    sample = stored(positives.union(others), "toxicity-sample")
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_count and other_count and prior):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), settings)
     rates, is_toxic = _collect_rates(sample, terms)
-    return ToxicityModel(
-        terms, *minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
-    )
+    weights, bias = minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
+    return ToxicityModel(terms, weights, bias)
 
 
 def fit_toxicity_to_labels(
