@@ -63,6 +63,13 @@ def test_scores_of_an_untidy_corpus(spark, settings):
     assert_rows(found, expected_scores(texts, set(target), settings))
 
 
+def test_relays_change_no_score(spark, with_relays):
+    texts = mixed_corpus()
+    target = {key for key in texts if key % 2}
+    found = cross_entropy_difference(documents(spark, texts), ids(spark, target), block_bytes=9000)
+    assert_rows(found, expected_scores(texts, target, NgramSettings()))
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None}, {1: "a b a", 2: "", 3: "b"}])
 def test_without_a_target_all_words_are_unknown(spark, texts):
     found = cross_entropy_difference(documents(spark, texts), ids(spark, []))

@@ -33,6 +33,12 @@ def test_removal_in_an_untidy_corpus(spark, length, first):
     assert_rows(found, cleaned(texts, length))
 
 
+def test_relays_change_no_removal(spark, with_relays):
+    texts = mixed_corpus()
+    found = remove_repeated_passages(documents(spark, texts), block_bytes=3000)
+    assert_rows(found, cleaned(texts, 13))
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}, {1: "a b", 2: "a b"}])
 def test_corpora_without_a_window(spark, texts):
     assert_rows(remove_repeated_passages(documents(spark, texts)), cleaned(texts, 13))

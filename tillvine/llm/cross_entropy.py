@@ -21,9 +21,6 @@ from tillvine.llm.words import Words, chain, offsets, spread
 _UNKNOWN, _BOUNDARY = 1, 2
 _TOKEN_COUNT_AND_VOCABULARY_SIZE = np.array([3, 4], np.uint64)
 
-# What a block is told about a word. Exactly one block is chosen to count each known word.
-_KNOWN, _KNOWN_AND_COUNTED_HERE = 1, 2
-
 _SCORES = """
     doc_id bigint, in_target boolean, n_tokens bigint, n_unknown bigint,
     target_entropy double, background_entropy double, score double"""
@@ -66,12 +63,9 @@ def cross_entropy_difference(
     are ignored. No documents give no rows.
     """
     corpus = BlockedCorpus(docs, target, block_bytes)
-
-    def standing(totals: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-        known = totals[:, 0] >= settings.min_count
-        return known * np.where(is_first, _KNOWN_AND_COUNTED_HERE, _KNOWN)
-
-    vocabulary = corpus.ask(_ask_vocabulary, Tally(np.add, 5, standing))
+    # Of the blocks that have a word, one is elected to count it towards the vocabulary's size.
+    is_known = Tally(np.add, 5, lambda totals: totals >= settings.min_count, elect=True)
+    vocabulary = corpus.ask(_ask_vocabulary, is_known)
     counts = corpus.ask(lambda block: _ask_counts(block, settings), Tally(np.add, 5), vocabulary)
     return corpus.apply(lambda block: _score(block, settings), _SCORES, counts)
 
@@ -111,11 +105,10 @@ def _ask_vocabulary(block: Block) -> Question:
 def _ask_counts(block: Block, settings: NgramSettings) -> Question:
     words = Words.of(block.texts)
     fingerprints = words.fingerprints()
-    standing = block.answers(fingerprints)[:, 0]
-    known = standing >= _KNOWN
+    known, elected = block.answers(fingerprints, 2).astype(bool).T
     tokens = _Tokens(block, words, fingerprints, known, settings.order)
     memberships = tokens.memberships()
-    counted_here = len(np.unique(fingerprints[standing == _KNOWN_AND_COUNTED_HERE]))
+    counted_here = len(np.unique(fingerprints[known & elected]))
     totals = np.array([memberships.sum(axis=0), [counted_here] * 2], np.int32)
     counts = np.vstack([totals, *[memberships] * settings.order])
     return Question(tokens.asked(), counts, flags=known)

@@ -77,7 +77,7 @@ def repeats_by_length(
         shorter, length = length, 2 * length
 
 
-def _more_than_once(totals: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _more_than_once(totals: np.ndarray) -> np.ndarray:
     return totals > 1
 
 

@@ -6,6 +6,10 @@ repeats and sends each distinct fingerprint once, packed into one row per hash b
 adds up and answers in the order asked, so no positions or ids travel. A window that a third of all
 documents share thus reaches its bucket once per block.
 
+With tens of thousands of blocks those rows would be nearly empty, and once per block too often. The
+questions then pass through relays, which fold them again: a block talks to only the square root of
+all relays, and a bucket hears from as few.
+
 Blocks depend only on ids, so a lost task is simply computed again. Within one query Spark shuffles
 the texts once and reuses that exchange for every pass.
 """
@@ -19,19 +23,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillvine.llm.corpus import BATCH_BYTES, text_bytes
 from tillvine.llm.packing import pack_fixed, pack_varying, unpack_fixed, unpack_varying
 from tillvine.llm.words import run_starts
 
-_QUESTIONS = "block int, bucket int, keys binary, numbers binary, note binary"
+_QUESTIONS = "block int, bucket int, keys binary, numbers binary, note binary, onward binary"
 _ANSWERS = "block int, bucket int, numbers binary, note binary"
 
 _ROW_BYTES = 32
 _MIN_TASK_BYTES = 2**18
-_MAX_TASK_BLOCKS = 32
+_MAX_TASK_BLOCKS = 256
+_MAX_DIRECT_BLOCKS = 2**15
 
 
 @dataclass(frozen=True)
@@ -53,13 +58,15 @@ class Tally:
     """How the values of equal keys are folded, and what is said about their totals.
 
     A bucket holds about a million keys, so with 4 ``key_bytes`` one key in some thousands shares
-    its total with another, and with 8 practically none does. ``verdict`` turns the totals, and
-    whether an entry is the first of its key in the whole corpus, into the answers.
+    its total with another, and with 8 practically none does. ``verdict`` turns totals into answers.
+    With ``elect`` a further answer follows, which is 1 for just one of the blocks that have the
+    key.
     """
 
     combine: np.ufunc
     key_bytes: int
-    verdict: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    verdict: Callable[[np.ndarray], np.ndarray] = np.asarray
+    elect: bool = False
 
 
 class Block:
@@ -119,12 +126,25 @@ class BlockedCorpus:
         self, pose: Callable[[Block], Question], tally: Tally, answers: DataFrame | None = None
     ) -> DataFrame:
         """The answers to the question that each block poses, knowing its earlier ``answers``."""
-        buckets = self.count
+        relayed = self.count > _MAX_DIRECT_BLOCKS
+        fan_out = math.ceil(math.sqrt(self.count)) if relayed else self.count
         questions = self.apply(
-            lambda block: _send(block, pose(block), tally, buckets), _QUESTIONS, answers
+            lambda block: _send(block, pose(block), tally, fan_out, relayed), _QUESTIONS, answers
+        )
+
+        def answered(buckets: GroupedData) -> DataFrame:
+            return buckets.applyInArrow(lambda asked: _Inbox(asked, tally).answer(), _ANSWERS)
+
+        receivers = self._dealt(questions, "bucket")
+        if not relayed:
+            return answered(receivers)
+        folded = receivers.applyInArrow(
+            lambda asked: _Inbox(asked, tally).fold(fan_out), _QUESTIONS
+        )
+        replies = self._dealt(answered(self._dealt(folded, "bucket")), "block")
+        return receivers.cogroup(replies).applyInArrow(
+            lambda asked, replied: _Inbox(asked, tally).hand_back(replied), _ANSWERS
         )
-        by_bucket = questions.repartitionById(self._partitions, "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(lambda asked: _answer(asked, tally), _ANSWERS)
 
     def apply(
         self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame | None = None
@@ -133,54 +153,112 @@ class BlockedCorpus:
         blocks = self._rows.groupBy("block")
         if answers is None:
             return blocks.applyInArrow(lambda rows: work(Block(rows)), schema)
-        by_block = answers.repartitionById(self._partitions, "block").groupBy("block")
-        return blocks.cogroup(by_block).applyInArrow(
+        return blocks.cogroup(self._dealt(answers, "block")).applyInArrow(
             lambda rows, messages: work(Block(rows, messages)), schema
         )
 
+    def _dealt(self, messages: DataFrame, receiver: str) -> GroupedData:
+        return messages.repartitionById(self._partitions, receiver).groupBy(receiver)
+
 
 def anything_asked(answers: DataFrame) -> bool:
     """Whether any block had a fingerprint to ask about."""
     return not answers.where(F.length("numbers") > 0).isEmpty()
 
 
-def _send(block: Block, question: Question, tally: Tally, bucket_count: int) -> pa.Table:
+def _send(block: Block, question: Question, tally: Tally, fan_out: int, relayed: bool) -> pa.Table:
+    """A block's distinct keys, in a row for each of the ``fan_out`` receivers that it talks to."""
     order = np.argsort(question.fingerprints)
     firsts = np.flatnonzero(run_starts(question.fingerprints[order]))
     totals = tally.combine.reduceat(question.values.take(order, axis=0), firsts, dtype=np.int64)
     distinct = question.fingerprints[order[firsts]]
     keys = distinct if question.keys is None else question.keys[order[firsts]]
 
-    # The bucket with the block's own number always gets a row, which carries the flags.
-    number = block.number
-    bucket_of_key = (((distinct >> 32) * bucket_count) >> 32).astype(np.int32)
-    buckets = np.union1d(bucket_of_key[run_starts(bucket_of_key)], np.int32(number))
-    bounds = np.append(np.searchsorted(bucket_of_key, buckets), len(keys))
-    note = None if question.flags is None else np.packbits(question.flags).tobytes()
-    own_row = pa.array(np.zeros(len(buckets), np.int32), mask=buckets != number)
-    return pa.table(
-        {
-            "block": np.full(len(buckets), number, np.int32),
-            "bucket": buckets,
-            "keys": pack_fixed(keys, bounds, tally.key_bytes),
-            "numbers": pack_varying(totals, bounds),
-            "note": pa.array([note], pa.binary()).take(own_row),
-        }
-    )
-
-
-def _answer(asked: pa.Table, tally: Tally) -> pa.Table:
-    keys, bounds = unpack_fixed(asked["keys"], tally.key_bytes)
-    reply = asked.drop_columns("keys")
-    if not len(keys):
-        return reply
-    values = unpack_varying(asked["numbers"]).reshape(len(keys), -1)
-    order = np.argsort(keys)
-    is_first = run_starts(keys[order])
-    totals = tally.combine.reduceat(values.take(order, axis=0), np.flatnonzero(is_first))
-    totals = totals.take(np.cumsum(is_first) - 1, axis=0)
-    verdicts = tally.verdict(totals, is_first) if tally.verdict else totals
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    numbers = pack_varying(verdicts.take(place, axis=0), bounds)
-    return reply.set_column(reply.column_names.index("numbers"), "numbers", numbers)
+    # Read as a fraction in base fan_out, a fingerprint's first digit picks the receiver, and its
+    # second the bucket to which a relay sends it on.
+    scaled = (distinct >> 32) * fan_out
+    receivers = (scaled >> 32).astype(np.int32) + block.number // fan_out * fan_out
+    # The receiver with the block's own number always gets a row, which carries the flags.
+    buckets = np.union1d(receivers[run_starts(receivers)], np.int32(block.number))
+    bounds = np.append(np.searchsorted(receivers, buckets), len(keys))
+    extras = {}
+    if question.flags is not None:
+        own_row = pa.array(np.zeros(len(buckets), np.int32), mask=buckets != block.number)
+        extras["note"] = pa.array([np.packbits(question.flags).tobytes()]).take(own_row)
+    if relayed:
+        extras["onward"] = pack_fixed((scaled % 2**32 * fan_out) >> 32, bounds, 2)
+    return _messages(block.number, buckets, bounds, keys, totals, tally, **extras)
+
+
+def _messages(
+    sender: int,
+    buckets: np.ndarray,
+    bounds: np.ndarray,
+    keys: np.ndarray,
+    totals: np.ndarray,
+    tally: Tally,
+    **extras: pa.Array,
+) -> pa.Table:
+    columns = {
+        "block": np.full(len(buckets), sender, np.int32),
+        "bucket": buckets.astype(np.int32),
+        "keys": pack_fixed(keys, bounds, tally.key_bytes),
+        "numbers": pack_varying(totals, bounds),
+        "note": pa.nulls(len(buckets), pa.binary()),
+        "onward": pa.nulls(len(buckets), pa.binary()),
+    }
+    return pa.table(columns | extras)
+
+
+class _Inbox:
+    """The entries that one bucket or relay was sent, sorted so that equal keys are together."""
+
+    def __init__(self, asked: pa.Table, tally: Tally) -> None:
+        self.asked, self.tally = asked, tally
+        keys, self.bounds = unpack_fixed(asked["keys"], tally.key_bytes)
+        if asked["onward"].null_count:
+            self.order, self.onward = np.argsort(keys), np.zeros(len(keys), np.uint8)
+        else:
+            onward, _ = unpack_fixed(asked["onward"], 2)
+            self.order = np.lexsort((keys, onward))
+            self.onward = onward[self.order]
+        self.keys = keys[self.order]
+        self.is_first = run_starts(self.keys) | run_starts(self.onward)
+
+    def answer(self) -> pa.Table:
+        """As a bucket: the verdict on each entry."""
+        verdicts = self.tally.verdict(self._totals())
+        if self.tally.elect:
+            verdicts = np.column_stack([verdicts, np.ones(len(verdicts), bool)])
+        return self._replies(verdicts)
+
+    def fold(self, fan_out: int) -> pa.Table:
+        """As a relay: its own question about the distinct keys."""
+        number, onward = self.asked["bucket"][0].as_py(), self.onward[self.is_first]
+        starts = np.flatnonzero(run_starts(onward))
+        buckets = number % fan_out * fan_out + onward[starts]
+        keys, bounds = self.keys[self.is_first], np.append(starts, len(onward))
+        return _messages(number, buckets, bounds, keys, self._totals(), self.tally)
+
+    def hand_back(self, replied: pa.Table) -> pa.Table:
+        """As a relay: the answers to its own question, given to each entry."""
+        return self._replies(_numbers(replied.sort_by("bucket"), self.is_first.sum()))
+
+    def _totals(self) -> np.ndarray:
+        values = _numbers(self.asked, len(self.keys))
+        firsts = np.flatnonzero(self.is_first)
+        return self.tally.combine.reduceat(values.take(self.order, axis=0), firsts)
+
+    def _replies(self, verdicts: np.ndarray) -> pa.Table:
+        key_of_entry = np.empty_like(self.order)
+        key_of_entry[self.order] = np.cumsum(self.is_first) - 1
+        answers = verdicts.take(key_of_entry, axis=0)
+        if self.tally.elect:
+            answers[self.order[~self.is_first], -1] = 0
+        envelopes = self.asked.select(["block", "bucket", "note"])
+        return envelopes.add_column(2, "numbers", pack_varying(answers, self.bounds))
+
+
+def _numbers(messages: pa.Table, key_count: int) -> np.ndarray:
+    """The numbers in the messages, with one row per key."""
+    return unpack_varying(messages["numbers"]).reshape(key_count, -1 if key_count else 1)
