@@ -48,9 +48,8 @@ def test_listing_reads_no_contents(plan):
 
 
 def test_anonymous_lines_are_filtered_in_the_scan(plan):
-    assert "Or(IsNull(customer_id),EqualTo(customer_id,123456))" in plan(
-        retail.retail_anonymous_lines
-    )
+    text = plan(retail.retail_anonymous_lines)
+    assert "Or(IsNull(customer_id),EqualTo(customer_id,123456))" in text
 
 
 @pytest.mark.parametrize("query", [wine.wine_quality_histogram, landing.wine_ingest_job])

@@ -62,9 +62,7 @@ class LinearModel:
     def score(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the probability of label 1 to a table or stream, after checking its columns."""
         check_inputs(rows.schema, self.input_names, self.signature)
-        margin = sum(
-            (term.standardised() * term.weight for term in self.terms), F.lit(self.intercept)
-        )
+        margin = self.intercept + sum(term.standardised() * term.weight for term in self.terms)
         return rows.withColumn(column, 1 / (1 + F.exp(-margin)))
 
     def predictor(self) -> Callable[[pd.DataFrame], np.ndarray]:
@@ -128,9 +126,8 @@ def fit_logistic(
     fit = fit_linear(rows, inputs, l1, l2)
     if fit is None:
         return local_rows(rows.sparkSession, [], _SCHEMA)
-    weights = {term.name: term.weight for term in fit.model.terms} | {
-        "intercept": fit.model.intercept
-    }
+    weights = {term.name: term.weight for term in fit.model.terms}
+    weights["intercept"] = fit.model.intercept
     terms = [(term, weight, fit.objective, fit.row_count) for term, weight in weights.items()]
     return local_rows(rows.sparkSession, terms, _SCHEMA)
 

@@ -36,9 +36,8 @@ def models_to_frame(spark: SparkSession, models: Mapping[str, Model]) -> DataFra
             "model_kind": model.kind,
             "input_names": model.input_names,
             "signature": model.signature and model.signature.to_json(),
-            **(
-                {"intercept": model.intercept, "terms": model.terms} if model.kind == LINEAR else {}
-            ),
+            "intercept": model.intercept if model.kind == LINEAR else None,
+            "terms": model.terms if model.kind == LINEAR else None,
         }
         for run_id, model in models.items()
     ]
@@ -47,9 +46,8 @@ def models_to_frame(spark: SparkSession, models: Mapping[str, Model]) -> DataFra
     bounds = np.cumsum([0, *map(len, nodes)], dtype=np.int32)
     columns = [column.combine_chunks() for column in pa.concat_tables(nodes).columns]
     lists = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, NODE_SCHEMA.names))
-    return spark.createDataFrame(
-        table.set_column(schema.names.index("nodes"), "nodes", lists), schema
-    )
+    table = table.set_column(schema.names.index("nodes"), "nodes", lists)
+    return spark.createDataFrame(table, schema)
 
 
 def models_from_frame(saved: DataFrame) -> dict[str, Model]:
@@ -104,8 +102,7 @@ def _nodes(model: Model) -> pa.Table:
 def _model(row: dict, nodes: pa.StructArray) -> Model:
     signature = Signature.from_json(row["signature"]) if row.get("signature") else None
     if row["model_kind"] == LINEAR:
-        return LinearModel(
-            tuple(Term(**term) for term in row["terms"]), row["intercept"], signature
-        )
+        terms = tuple(Term(**term) for term in row["terms"])
+        return LinearModel(terms, row["intercept"], signature)
     names = tuple(row["input_names"])
     return TreeModel(row["model_kind"], names, pa.Table.from_struct_array(nodes), signature)

@@ -82,14 +82,13 @@ def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **totals: Total
         value = F.when(F.col(_IS_ROW), total.value).otherwise(carried)
         return _within_slice(replace(total, value=value), [_IS_ROW, *order])
 
+    results = [completed(name, total).alias(name) for name, total in totals.items()]
     # What a slice carries in becomes its first row. Dealt by number, no two slices share a task.
     return (
         sliced.withColumn(_IS_ROW, F.lit(True))
         .unionByName(_carried_totals(sliced, totals), allowMissingColumns=True)
         .repartitionById(slice_count, _SLICE)
-        .select(
-            *rows.columns, _IS_ROW, *(completed(*item).alias(item[0]) for item in totals.items())
-        )
+        .select(*rows.columns, _IS_ROW, *results)
         .where(_IS_ROW)
         .drop(_IS_ROW)
     )
