@@ -35,11 +35,16 @@ MAX_BROADCAST_LAYOUTS = 100_000
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """``file_path`` and ``size_bytes`` of the non-empty files at any depth, without opening any."""
+    return whole_files(spark, root, pattern).drop("content")
+
+
+def whole_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """:func:`list_files` with each file's ``content``, which is read only if it is used."""
     if not storage.exists(spark, root):
-        return local_rows(spark, [], "file_path string, size_bytes bigint")
+        return local_rows(spark, [], "file_path string, size_bytes bigint, content binary")
     _refuse_hidden(spark, root, pattern)
     files = _reader(spark, pattern).format("binaryFile").load(storage.literal_path(root))
-    return files.select(_file_path(spark, root), F.col("length").alias("size_bytes"))
+    return files.select(_file_path(spark, root), F.col("length").alias("size_bytes"), "content")
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
