@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -91,6 +92,13 @@ def test_roots_tell_equal_replicas_from_reordered_ones(spark, tmp_path):
     assert roots["a"] == roots["b"] != roots["c"]
 
 
+def test_storage_that_only_spark_can_open_gives_the_same_records(spark, tmp_path):
+    [folder] = replicas(tmp_path, a={"x.warc": RECORDS}).values()
+    streamed = hash_records(spark, folder).collect()
+    with patch("tillvine.llm.warc.open_folder", side_effect=OSError):
+        assert_rows(hash_records(spark, folder), streamed)
+
+
 def test_empty_collections_have_no_damage(spark, tmp_path):
     assert write_warc(local_rows(spark, [], PAGES), str(tmp_path / "a"), DATE).collect() == []
     assert build_trees(spark, replicas(tmp_path, a={}, b={})).locate_damage().collect() == []

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillvine.llm.corpus import limit_arrow_batches, text_bytes
 from tillvine.session import checkpoint
-from tillvine.sources.files import list_files
+from tillvine.sources.files import whole_files
 from tillvine.sources.names import stored_path
 from tillvine.sources.storage import open_folder
 
@@ -45,6 +45,19 @@ class Extent(NamedTuple):
     target_uri: str | None
 
 
+_EXTENTS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "digest": pa.binary(),
+        "readable": pa.bool_(),
+        "record_id": pa.string(),
+        "target_uri": pa.string(),
+    }
+)
+
+
 def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 2**28) -> DataFrame:
     """Write (``page_id``, ``url``, ``html``) rows to a new ``folder``, one gzip member per record.
 
@@ -76,22 +89,31 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 2**28
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and the fields of :class:`Extent`, covering all WARC files in ``folder``.
 
-    Each file is streamed by one task, whatever its size. Empty files count as absent, and so does
-    everything in a folder that does not exist.
+    Each file is streamed by one task, whatever its size. From storage that Arrow cannot open, Spark
+    reads the files whole instead. Empty files count as absent, and so does everything in a folder
+    that does not exist.
     """
-    file_system, root = open_folder(spark, folder)
-    types = [pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.string(), pa.string()]
-    schema = pa.schema(zip(["file_path", *Extent._fields], types))
+    files = whole_files(spark, folder, "*.warc").union(whole_files(spark, folder, "*.warc.gz"))
+    try:
+        file_system, root = open_folder(spark, folder)
+        files = files.drop("content")
+    except (pa.ArrowException, OSError):
+        file_system = root = None
+
+    def opened(file: dict) -> BinaryIO:
+        if file_system is None:
+            return io.BytesIO(file["content"])
+        path = f"{root}/{stored_path(file['file_path'])}"
+        return io.BufferedReader(file_system.open_input_file(path), 2**22)
 
     def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            file = file_system.open_input_file(f"{root}/{stored_path(path)}")
-            with io.BufferedReader(file, 2**22) as source:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            path = file["file_path"]
+            with opened(file) as source:
                 for found in batched(extents(source, path.endswith(".gz")), 10_000):
-                    yield pa.record_batch([[path] * len(found), *zip(*found)], schema=schema)
+                    yield pa.record_batch([[path] * len(found), *zip(*found)], schema=_EXTENTS)
 
-    files = list_files(spark, folder, "*.warc").union(list_files(spark, folder, "*.warc.gz"))
-    return files.mapInArrow(scan_files, from_arrow_schema(schema))
+    return files.mapInArrow(scan_files, from_arrow_schema(_EXTENTS))
 
 
 def extents(source: BinaryIO, compressed: bool) -> Iterator[Extent]:
