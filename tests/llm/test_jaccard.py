@@ -3,12 +3,14 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, edited, mixed_corpus, prose, untidy
+from tillvine.llm import jaccard
 from tillvine.llm.components import smallest_reachable
 from tillvine.llm.jaccard import (
     JaccardSettings,
@@ -63,6 +65,19 @@ def test_families_larger_than_a_tile_lose_no_link(spark, as_if_large):
     assert_rows(found, groups(shingle_sets(texts, 3), Fraction(3, 5)))
 
 
+def test_a_crowd_that_shares_a_template_without_linking_is_not_paired(spark):
+    template = [f"t{i}" for i in range(100)]
+    own_words = {key: 12 if key < 2 else 30 for key in range(400)}
+    texts = {
+        key: " ".join(template + [f"{key}.{i}" for i in range(count)])
+        for key, count in own_words.items()
+    }
+    with patch.object(jaccard, "_traverse", wraps=jaccard._traverse) as traverse:
+        found = near_duplicate_groups(documents(spark, texts), JaccardSettings(tile_shingles=8000))
+    assert_rows(found, groups(shingle_sets(texts)))
+    assert sum(call.args[0].count() for call in traverse.call_args_list) < 2 * len(texts)
+
+
 def test_the_join_lists_every_link_between_different_sets(spark):
     texts = mixed_corpus(3)
     sets = shingle_sets(texts)

@@ -42,6 +42,9 @@ _LINKS = "left_id bigint, right_id bigint, jaccard double, label bigint"
 _DOCUMENT_WEIGHT = 100
 # So many members of a large family visit all its tiles, which connects most of it at once.
 _BRIDGES = 8
+# The ratio of the largest to the smallest size in one range at the top of a large family's tree.
+_SIZE_RANGE = 1.02
+_POOL = "pool"
 
 
 @dataclass(frozen=True)
@@ -244,13 +247,22 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _tile_pairs(members: DataFrame, settings: JaccardSettings, merge: bool) -> DataFrame:
     """The top of the traversal: members under each pair of tiles that may hold a new link.
 
-    Below a family are its parts: each large group with one ``label``, and the pool of all other
-    members. A group is not paired with itself, nor two parts whose sizes rule out a link.
+    Below a family are its groups: each large set of members with one ``label``, and the pool of all
+    others. Below a group are its parts: each large range of sizes, and again a pool. Parts are not
+    paired if they are connected already or if their sizes rule out a link.
     """
-    is_large = (_weight() > math.ceil(settings.tile_shingles / 2)) & (F.count("*") > 1)
-    part = F.when(is_large, F.col("label").cast("string")).otherwise("pool").alias("part")
-    members = lookup(members, members.groupBy("family", "label").agg(part), ["family", "label"])
-    parts = members.groupBy("family", "part").agg(
+
+    def divided(rows: DataFrame, within: list[str], key: Column, name: str) -> DataFrame:
+        is_large = (_weight() > math.ceil(settings.tile_shingles / 2)) & (F.count("*") > 1)
+        rows = rows.withColumn("key", key.cast("string"))
+        names = rows.groupBy(*within, "key").agg(F.when(is_large, F.col("key")).alias(name))
+        return lookup(rows, names, [*within, "key"]).na.fill({name: _POOL})
+
+    sizes = (F.floor(F.log(_SIZE_RANGE, name)) for name in ("n_shingles", "n_shared"))
+    members = divided(members, ["family"], F.col("label"), "group")
+    members = divided(members, ["family", "group"], F.concat_ws("/", *sizes), "sizes")
+    members = checkpoint(members.withColumn("part", F.concat_ws("/", "group", "sizes")))
+    parts = members.groupBy("family", "group", "part").agg(
         _tile_count(settings).alias("tile_count"),
         F.min("n_shingles").alias("min_size"),
         F.max("n_shared").alias("max_shared"),
@@ -259,11 +271,11 @@ def _tile_pairs(members: DataFrame, settings: JaccardSettings, merge: bool) -> D
     overlap = F.least("max_shared", "other_max_shared")
     union = F.col("min_size") + F.col("other_min_size") - overlap
     partners = parts.join(others, "family").where(
-        ((F.col("part") != F.col("other_part")) | (F.col("part") == "pool"))
+        ((F.col("group") != F.col("other_group")) | (F.col("group") == _POOL))
         & (overlap * settings.ratio.denominator >= union * settings.ratio.numerator)
     )
     visits = (
-        members.drop("tile_count")
+        members.select("family", "part", "doc_id", "label")
         .join(partners, ["family", "part"])
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tile_count") - 1)))
     )

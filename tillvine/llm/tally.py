@@ -59,8 +59,7 @@ class Tally:
 
     A bucket holds about a million keys, so with 4 ``key_bytes`` one key in some thousands shares
     its total with another, and with 8 practically none does. ``verdict`` turns totals into answers.
-    With ``elect`` a further answer follows, which is 1 for just one of the blocks that have the
-    key.
+    With ``elect`` a further answer follows, which is 1 for just one block that has the key.
     """
 
     combine: np.ufunc
