@@ -235,7 +235,9 @@ def _own_tile() -> Column:
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member in one tile of its family, and a few in all of them."""
-    drawn = F.pmod(F.xxhash64("doc_id", "family"), F.col("member_count")) < _BRIDGES
+    # Among very long documents, the visitors must not outweigh a tile's own members.
+    bridges = F.least(F.lit(_BRIDGES), F.floor(F.col("member_count") / F.col("tile_count") / 2))
+    drawn = F.pmod(F.xxhash64("doc_id", "family"), F.col("member_count")) < bridges
     tiles = F.when(
         drawn | (F.col("doc_id") == F.col("centre")), F.sequence(F.lit(0), F.col("tile_count") - 1)
     ).otherwise(F.array(_own_tile()))
