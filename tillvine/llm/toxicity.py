@@ -116,7 +116,7 @@ def fit_toxicity(
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_count and other_count and prior):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), settings)
+    terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), prior, settings)
     rates, is_toxic = _collect_rates(sample, terms)
     weights, bias = minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
     return ToxicityModel(terms, weights, bias)
@@ -198,8 +198,14 @@ def _known_rates(texts: Sequence[bytes], terms: np.ndarray) -> TermRates:
     return TermRates(found.size, rows, columns, np.bincount(entry, found.values).astype(float))
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySettings) -> np.ndarray:
-    """The terms of which the sample's toxic side most clearly has more than its share."""
+def _telling_terms(
+    sample: DataFrame, toxic_share: float, prior: float, settings: ToxicitySettings
+) -> np.ndarray:
+    """The terms of which the sample's toxic side most clearly has more than its share.
+
+    In a large sample even a slight excess is clear, so a term also has to raise the chance that a
+    text is toxic to the square root of the ``prior``: half way to certainty, on a log scale.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,12 +224,13 @@ def _telling_terms(sample: DataFrame, toxic_share: float, settings: ToxicitySett
         F.coalesce(seen * F.log(seen / (total * share)), F.lit(0.0))
         for seen, share in ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     ]
+    lift_is_large = toxic / toxic_share * prior**0.5 >= (total - toxic) / (1 - toxic_share)
     telling = (
         sample.mapInArrow(count_terms, "term bigint, toxic double, total double")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .withColumn("evidence", F.round(2 * sum(surprises), 6))
-        .where((toxic > total * toxic_share) & (F.col("evidence") >= settings.min_evidence))
+        .where(lift_is_large & (F.col("evidence") >= settings.min_evidence))
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
     )
