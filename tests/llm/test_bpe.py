@@ -61,3 +61,11 @@ def test_no_rows_and_no_shuffle(spark, codec):
     decoded = codec.decode(codec.encode(docs))
     assert decoded.collect() == []
     assert "Exchange" not in plan_of(decoded)
+
+
+def test_the_round_trip_in_one_step_equals_that_in_two(spark, codec):
+    docs = untidy(documents(spark, mixed_corpus())).coalesce(1)
+    fused = codec.round_trip(docs).select("token_ids", "decoded_sha256")
+    apart = codec.decode(codec.encode(docs)).select("token_ids", F.sha2("decoded", 256))
+    assert plan_of(fused).count("there_and_back") == 1
+    assert_rows(fused, apart.collect())

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the split pattern reaches or looks across the start of a run of white space.
 _SAFE_BOUNDARY = r"(?<=\S)[\x20\x09-\x0D]"
 
+_READ_AHEAD_BATCHES = 16
+
 
 def tokenizer_file(name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -77,10 +80,8 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(self._ranks.value, self._part_chars)
-            for texts in batches:
-                ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-                bounds = offsets(np.array([len(row) for row in ids], np.int64)).astype(np.int32)
-                yield pa.ListArray.from_arrays(bounds, np.concatenate(ids).view(np.int32))
+            for texts in _read_ahead(batches):
+                yield _lists(encoder.encode_all(texts))
 
         return docs.withColumn(output, encode_texts(text_bytes()))
 
@@ -93,28 +94,59 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoding = _encoding(self._ranks.value, SPLIT_PATTERN)
-            for lists in batches:
+            for lists in _read_ahead(batches):
                 yield pa.array([_decoded(encoding, row.values) for row in lists], pa.binary())
 
         return rows.withColumn(output, decode_ids(ids))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``token_ids`` as :meth:`encode` does, and ``decoded_sha256`` of their decoding.
+
+        One worker does both, so the ids need not travel to Python again.
+        """
+
+        @F.arrow_udf("struct<ids array<int>, digest string>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _Encoder(self._ranks.value, self._part_chars)
+            for texts in _read_ahead(batches):
+                ids = _lists(encoder.encode_all(texts))
+                decoded = (_decoded(encoder.encoding, row.values) for row in ids)
+                digests = pa.array([hashlib.sha256(content).hexdigest() for content in decoded])
+                yield pa.StructArray.from_arrays([ids, digests], ["ids", "digest"])
+
+        result = there_and_back(text_bytes())
+        return docs.withColumns({"token_ids": result["ids"], "decoded_sha256": result["digest"]})
+
 
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int], part_chars: int) -> None:
         self._ranks, self._part_chars = ranks, part_chars
-        self._splitting = _encoding(ranks, SPLIT_PATTERN)
+        self.encoding = _encoding(ranks, SPLIT_PATTERN)
         self._unsplit: tiktoken.Encoding | None = None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        return [self._text(text.decode(errors="replace")) for text in texts.to_pylist()]
+
+    def _text(self, text: str) -> np.ndarray:
         return np.concatenate([self._part(part) for part in safe_parts(text, self._part_chars)])
 
     def _part(self, part: str) -> np.ndarray:
         if len(part) <= 4 * self._part_chars:
-            return self._splitting.encode_to_numpy(part, disallowed_special=())
+            return np.array(self.encoding.encode_ordinary(part), np.int32)
         # A very long run can overflow the stack of tiktoken's own matcher, so it is split here.
         self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
         ids = map(self._unsplit.encode_ordinary, regex.findall(SPLIT_PATTERN, part))
-        return np.fromiter(chain.from_iterable(ids), np.uint32)
+        return np.fromiter(chain.from_iterable(ids), np.int32)
+
+
+def _read_ahead(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Take in some batches before answering: a loopback socket that is full both ways can stall."""
+    return chain.from_iterable(batched(batches, _READ_AHEAD_BATCHES))
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    bounds = offsets(np.array([len(row) for row in rows])).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.concatenate(rows))
 
 
 def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:

@@ -47,12 +47,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     codec = BytePairCodec(spark, tokenizer_file())
-    encoded = codec.encode(read_corpus_table(spark, sf_dir, "documents"))
-    return codec.decode(encoded).select(
+    return codec.round_trip(read_corpus_table(spark, sf_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
