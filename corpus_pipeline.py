@@ -43,12 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether decoding gives its text back."""
     codec = BytePairCodec(spark, tokenizer_file())
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         "source",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == text_bytes()).alias("round_trip"),
+        (F.col("decoded_sha256") == F.sha2(text_bytes(), 256)).alias("round_trip"),
     )
 
 
