@@ -83,6 +83,16 @@ def test_csv_files_that_spark_would_skip_are_named(spark, tmp_path):
         read_csv_text(spark, str(tmp_path), ["a"])
 
 
+def test_names_with_a_colon_are_read_as_they_lie(spark, tmp_path):
+    root, name = str(tmp_path), "day 1/a 08:30.csv"
+    (tmp_path / name).parent.mkdir()
+    (tmp_path / name).write_text("b,a\n1,2\n")
+    assert_rows(readers.list_files(spark, root), [(name, 8)])
+    assert_rows(read_lines(spark, root), [(name, 1, "b,a"), (name, 2, "1,2")])
+    assert_rows(read_csv_text(spark, root, "ba", only=[name]), [(name, "1", "2")])
+    assert_rows(read_csv_by_header(spark, root, "ab", ","), [(name, "2", "1")])
+
+
 def test_headers_take_a_scan_only_where_arrow_cannot_open_the_files(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes("\ufeffb;a\r\n1;2\r\n".encode())
     with patch.object(readers, "_text_lines", wraps=readers._text_lines) as scan:

@@ -29,22 +29,30 @@ CSV_FILES = "*.csv"
 # Below ``_temporary`` lie the files of a write that has not finished.
 _HIDDEN = re.compile(r"(?!(.*/)?_temporary/)(.*/)?[_.]", re.DOTALL)
 
+# Hadoop's default reader of local files cannot name the checksum file of a name with a colon.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # Column positions of up to this many files, some tens of megabytes, are sent to every executor.
 MAX_BROADCAST_LAYOUTS = 100_000
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """``file_path`` and ``size_bytes`` of the non-empty files at any depth, without opening any."""
-    return whole_files(spark, root, pattern).drop("content")
+    return whole_files(spark, root, pattern).drop("stored_path", "content")
 
 
 def whole_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """:func:`list_files` with each file's ``content``, which is read only if it is used."""
+    """:func:`list_files` with the ``stored_path`` to open, and ``content``, read only if used."""
     if not storage.exists(spark, root):
-        return local_rows(spark, [], "file_path string, size_bytes bigint, content binary")
+        schema = "file_path string, size_bytes bigint, stored_path string, content binary"
+        return local_rows(spark, [], schema)
     _refuse_hidden(spark, root, pattern)
     files = _reader(spark, pattern).format("binaryFile").load(storage.literal_path(root))
-    return files.select(_file_path(spark, root), F.col("length").alias("size_bytes"), "content")
+    size = F.col("length").alias("size_bytes")
+    return files.select(_file_path(spark, root), size, _stored_path(spark, root), "content")
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +146,7 @@ def _read_headers(spark: SparkSession, root: str) -> DataFrame:
         return lines.where("is_first").select("file_path", F.col("line_text").alias("header"))
 
     def first_line(path: str) -> str:
-        source = file_system.open_input_stream(f"{root_path}/{stored_path(path)}")
+        source = file_system.open_input_stream(f"{root_path}/{path}")
         with io.TextIOWrapper(source, "utf-8-sig", "replace") as text:
             return text.readline().rstrip("\n")
 
@@ -146,8 +154,8 @@ def _read_headers(spark: SparkSession, root: str) -> DataFrame:
     def headers(paths: pa.Array) -> pa.Array:
         return pa.array(map(first_line, paths.to_pylist()), pa.string())
 
-    files = list_files(spark, root, CSV_FILES)
-    return files.select("file_path", headers("file_path").alias("header"))
+    files = whole_files(spark, root, CSV_FILES)
+    return files.select("file_path", headers("stored_path").alias("header"))
 
 
 def _is_first_line() -> Column:
@@ -176,7 +184,7 @@ def _text_lines(
     spark: SparkSession, root: str, pattern: str, only: Sequence[str] | None = None
 ) -> DataFrame:
     """Lines with the offset of their ``block``, and an ``id`` that rises within the block."""
-    paths = [root] if only is None else [f"{root}/{stored_path(path)}" for path in only]
+    paths = [root] if only is None else [_location(spark, root, path) for path in only]
     if not paths or not storage.exists(spark, root):
         schema = "file_path string, file_id bigint, block bigint, id bigint, line_text string"
         return local_rows(spark, [], schema)
@@ -192,13 +200,23 @@ def _text_lines(
     )
 
 
+def _location(spark: SparkSession, root: str, path: str) -> str:
+    """Where a file lies: under its escaped name, unless someone else put it there as it is."""
+    escaped, plain = f"{root}/{stored_path(path)}", f"{root}/{path}"
+    return escaped if escaped == plain or storage.exists(spark, escaped) else plain
+
+
 def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(**_PLAIN_LOCAL_FILES)
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
 def _file_path(spark: SparkSession, root: str) -> Column:
+    return original_path(_stored_path(spark, root)).alias("file_path")
+
+
+def _stored_path(spark: SparkSession, root: str) -> Column:
     prefix = storage.qualified_uri(spark, root).rstrip("/") + "/"
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
     # url_decode follows HTML forms, in which a plus would stand for a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return original_path(decoded).alias("file_path")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("stored_path")
