@@ -6,7 +6,8 @@ model can push that estimate below zero by memorising, so it is held at zero: th
 risk estimator of Kiryo et al. (2017).
 
 The model is linear in the rates of terms: lower-cased words and their beginnings, which carry over
-to unseen inflections. Spark screens all terms of the samples; numpy fits the telling ones.
+to unseen inflections. Spark screens all terms of the samples; numpy fits the telling ones. A text
+is as toxic as its worst passage, so no amount of harmless padding hides abuse.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _SHORT_TEXT_WORDS = 150
 
 _EPOCHS, _STEP_SIZE = 400, 0.1
 
+# Weights are summed as whole multiples of this, so a score does not depend on the rest of a batch.
+_WEIGHT_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -41,7 +45,8 @@ class ToxicitySettings:
 
     At most ``max_toxic`` and ``max_unlabelled`` documents are sampled, and ``max_terms`` terms kept
     of those whose likelihood-ratio statistic is at least ``min_evidence``. ``penalty`` is the cost
-    of a unit of weight, in toxic documents' losses.
+    of a unit of weight, in toxic documents' losses. Every run of ``passage_words`` words is scored
+    like a text of its own; shorter passages catch briefer abuse, and reject more clean texts.
     """
 
     max_toxic: int = 5_000
@@ -49,6 +54,7 @@ class ToxicitySettings:
     max_terms: int = 2_000
     min_evidence: float = 4.0
     penalty: float = 0.2
+    passage_words: int = 600
 
 
 @dataclass(frozen=True)
@@ -67,11 +73,12 @@ class TermRates:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term fingerprints with their weights."""
+    """Sorted term fingerprints with their weights, and the length of a passage."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_words: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
@@ -90,12 +97,27 @@ class ToxicityModel:
     def _toxicity(self, docs: DataFrame) -> Column:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rates = _known_rates(texts.to_pylist(), self.terms)
-            return pa.array(_sigmoid(self.bias + rates.times(self.weights)))
+            return pa.array(_sigmoid(self._margins(texts.to_pylist())))
 
         limit_arrow_batches(docs.sparkSession)
         return toxicity(text_bytes())
 
+    def _margins(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The log odds of each whole text, or of its worst passage if those are higher."""
+        words, places, terms = _occurrences(texts, self.terms)
+        units = np.rint(self.weights / _WEIGHT_UNIT).astype(np.int64)
+        before = offsets(units[np.searchsorted(self.terms, terms)])
+
+        def weight_between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            first, last = np.searchsorted(places, [starts, ends])
+            return (before[last] - before[first]) * _WEIGHT_UNIT
+
+        worst = weight_between(words.bounds[:-1], words.bounds[1:]) * _damping(words.counts)
+        rows = words.owners()[places]
+        ends = np.minimum(places + self.passage_words, words.bounds[rows + 1])
+        np.maximum.at(worst, rows, weight_between(places, ends) * _damping(self.passage_words))
+        return self.bias + worst
+
 
 def fit_toxicity(
     toxic: DataFrame,
@@ -115,11 +137,11 @@ def fit_toxicity(
     sample = stored(positives.union(others), "toxicity-sample")
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_count and other_count and prior):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, settings.passage_words)
     terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), prior, settings)
     rates, is_toxic = _collect_rates(sample, terms)
     weights, bias = minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
-    return ToxicityModel(terms, weights, bias)
+    return ToxicityModel(terms, weights, bias, settings.passage_words)
 
 
 def fit_toxicity_to_labels(
@@ -170,8 +192,14 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _term_rates(texts: Sequence[bytes], only: np.ndarray | None = None) -> TermRates:
-    """Each occurrence of a term, or of those in ``only``, with its fingerprint as the column."""
+def _damping(word_counts: np.ndarray | int) -> np.ndarray | float:
+    return 1 / (1 + word_counts / _SHORT_TEXT_WORDS)
+
+
+def _occurrences(
+    texts: Sequence[bytes], only: np.ndarray | None
+) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and the place and fingerprint of each term, or of each that is in ``only``."""
     words = Words.of([lowered(text).translate(_PUNCTUATION_TO_SPACE) for text in texts])
     starts, lengths, kind_of_word = words.distinct()
     terms, wanted = [span_fingerprints(words.data, starts, lengths)], [lengths > 0]
@@ -184,9 +212,14 @@ def _term_rates(texts: Sequence[bytes], only: np.ndarray | None = None) -> TermR
 
     per_kind = wanted.sum(axis=1)
     word, place = spread(per_kind[kind_of_word])
-    rows = words.owners()[word]
-    columns = terms[wanted][offsets(per_kind)[kind_of_word[word]] + place]
-    return TermRates(len(texts), rows, columns, 1 / (1 + words.counts / _SHORT_TEXT_WORDS)[rows])
+    return words, word, terms[wanted][offsets(per_kind)[kind_of_word[word]] + place]
+
+
+def _term_rates(texts: Sequence[bytes], only: np.ndarray | None = None) -> TermRates:
+    """Each occurrence of a term, or of those in ``only``, with its fingerprint as the column."""
+    words, places, terms = _occurrences(texts, only)
+    rows = words.owners()[places]
+    return TermRates(len(texts), rows, terms, _damping(words.counts)[rows])
 
 
 def _known_rates(texts: Sequence[bytes], terms: np.ndarray) -> TermRates:
