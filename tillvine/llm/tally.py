@@ -22,11 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillvine.llm.corpus import BATCH_BYTES, text_bytes
+from tillvine.llm.corpus import BATCH_BYTES, first_per_key, text_bytes
 from tillvine.llm.packing import pack_fixed, pack_varying, unpack_fixed, unpack_varying
 from tillvine.llm.words import run_starts
 
@@ -74,8 +73,8 @@ class Block:
     def __init__(self, rows: pa.Table, messages: pa.Table | None = None) -> None:
         self.number = rows["block"][0].as_py()
         doc_ids, is_mark = rows["doc_id"].to_numpy(), rows["text"].is_null().to_numpy()
-        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
-        order = order[run_starts(doc_ids[order]) & ~is_mark[order]]
+        order = np.argsort(doc_ids)
+        order = order[~is_mark[order]]
         self.doc_ids = doc_ids[order]
         self.texts = rows["text"].take(order).to_pylist()
         self.marked = np.isin(self.doc_ids, doc_ids[is_mark])
@@ -105,12 +104,9 @@ class BlockedCorpus:
         self, docs: DataFrame, marked: DataFrame | None = None, block_bytes: int = BATCH_BYTES
     ) -> None:
         spark = docs.sparkSession
-        doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-        rows = docs.select(doc_id, text_bytes().alias("text"))
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+        rows, size = _one_row_per_id(_identified(docs, text_bytes().alias("text")))
         if marked is not None:
-            rows = rows.unionByName(marked.select(doc_id).distinct(), allowMissingColumns=True)
-        rows = rows.where(F.col("doc_id").isNotNull())
+            rows = rows.unionByName(_identified(marked).distinct(), allowMissingColumns=True)
         tasks = max(
             spark.sparkContext.defaultParallelism,
             int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -165,6 +161,18 @@ def anything_asked(answers: DataFrame) -> bool:
     return not answers.where(F.length("numbers") > 0).isEmpty()
 
 
+def _identified(rows: DataFrame, *columns: Column) -> DataFrame:
+    return rows.select(F.col("doc_id").cast("bigint"), *columns).where(F.col("doc_id").isNotNull())
+
+
+def _one_row_per_id(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The documents and their size in bytes. Only if ids repeat do the texts need a shuffle."""
+    size = F.max(F.octet_length("text") + _ROW_BYTES).alias("size")
+    ids = rows.groupBy("doc_id").agg(size, (F.count("*") > 1).alias("repeats"))
+    total, repeats = ids.agg(F.sum("size"), F.bool_or("repeats")).first()
+    return first_per_key(rows, "doc_id", [F.desc("text")]) if repeats else rows, total or 1
+
+
 def _send(block: Block, question: Question, tally: Tally, fan_out: int, relayed: bool) -> pa.Table:
     """A block's distinct keys, in a row for each of the ``fan_out`` receivers that it talks to."""
     order = np.argsort(question.fingerprints)
