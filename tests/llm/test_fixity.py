@@ -61,6 +61,28 @@ def test_any_changed_byte_shows_and_spares_the_other_records(compressed):
         assert (first, last) == (intact[0], intact[2]) and middle.digest != intact[1].digest
 
 
+@pytest.mark.parametrize("split_bytes", [37, SIZE, 1000])
+def test_splits_find_what_reading_from_the_start_does(spark, tmp_path, split_bytes):
+    def damaged_file(pack):
+        parts = list(map(pack, RECORDS[:30]))
+        archived_archive = pack(record(99, b"".join(parts[:12]) + b"rest"))
+        return [b"??", *parts[:9], archived_archive, b"?" * 1500, *parts[9:], parts[0][:-9]]
+
+    files = {
+        "08:30.warc": damaged_file(bytes),
+        "x.warc.gz": damaged_file(lambda part: gzip.compress(part, compresslevel=0)),
+        "empty.warc": [],
+    }
+    expected = [
+        (name, *extent)
+        for name, parts in files.items()
+        for extent in extents(io.BytesIO(b"".join(parts)), name.endswith(".gz"))
+    ]
+    assert [row[2] for row in expected] == [len(part) for parts in files.values() for part in parts]
+    found = hash_records(spark, replicas(tmp_path, a=files)["a"], split_bytes)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_the_audit_names_each_kind_of_damage_and_visits_little_else(spark, tmp_path):
     altered, broken = list(RECORDS), list(RECORDS)
     altered[7], broken[100] = record(7, b"x" * 81), b"?" * SIZE

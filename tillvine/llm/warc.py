@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import re
 import uuid
 import zlib
@@ -18,13 +19,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillvine.llm.corpus import limit_arrow_batches, text_bytes
+from tillvine.llm.corpus import limit_arrow_batches, stored, text_bytes
+from tillvine.operators.joins import lookup
 from tillvine.session import checkpoint
 from tillvine.sources.files import whole_files
-from tillvine.sources.names import stored_path
 from tillvine.sources.storage import open_folder
 
 _GZIP_START, _RECORD_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
@@ -48,6 +50,7 @@ class Extent(NamedTuple):
 _EXTENTS = pa.schema(
     {
         "file_path": pa.string(),
+        "start": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "digest": pa.binary(),
@@ -86,53 +89,84 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 2**28
     return checkpoint(rows.mapInArrow(write_files, "file_path string, record_count bigint"))
 
 
-def hash_records(spark: SparkSession, folder: str) -> DataFrame:
+def hash_records(spark: SparkSession, folder: str, split_bytes: int = 2**27) -> DataFrame:
     """``file_path`` and the fields of :class:`Extent`, covering all WARC files in ``folder``.
 
-    Each file is streamed by one task, whatever its size. From storage that Arrow cannot open, Spark
-    reads the files whole instead. Empty files count as absent, and so does everything in a folder
-    that does not exist.
+    Files are streamed in splits of ``split_bytes``, so that many tasks share a large one. From
+    storage that Arrow cannot open, Spark reads the files whole instead. Empty files count as
+    absent, and so does everything in a folder that does not exist.
     """
     files = whole_files(spark, folder, "*.warc").union(whole_files(spark, folder, "*.warc.gz"))
     try:
         file_system, root = open_folder(spark, folder)
-        files = files.drop("content")
     except (pa.ArrowException, OSError):
         file_system = root = None
+        splits = files.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})
+    else:
+        splits = _splits(files.drop("content"), split_bytes)
 
-    def opened(file: dict) -> BinaryIO:
+    def opened(split: dict) -> BinaryIO:
         if file_system is None:
-            return io.BytesIO(file["content"])
-        path = f"{root}/{stored_path(file['file_path'])}"
+            return io.BytesIO(split["content"])
+        path = f"{root}/{split['stored_path']}"
         return io.BufferedReader(file_system.open_input_file(path), 2**22)
 
-    def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            path = file["file_path"]
-            with opened(file) as source:
-                for found in batched(extents(source, path.endswith(".gz")), 10_000):
-                    yield pa.record_batch([[path] * len(found), *zip(*found)], schema=_EXTENTS)
+    def scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            path, start, stop = split["file_path"], split["start"], split["stop"]
+            with opened(split) as source:
+                for found in batched(extents(source, path.endswith(".gz"), start, stop), 10_000):
+                    origin = [path] * len(found), [start] * len(found)
+                    yield pa.record_batch([*origin, *zip(*found)], schema=_EXTENTS)
 
-    return files.mapInArrow(scan_files, from_arrow_schema(_EXTENTS))
+    found = splits.mapInArrow(scan_splits, from_arrow_schema(_EXTENTS))
+    return _outermost(stored(found, "warc-extents"))
 
 
-def extents(source: BinaryIO, compressed: bool) -> Iterator[Extent]:
+def extents(
+    source: BinaryIO, compressed: bool, start: int = 0, stop: int | None = None
+) -> Iterator[Extent]:
     """Cut a file into records and the damaged stretches between them, with their SHA-256 digests.
 
-    Digests are of the stored bytes. After damage, reading resumes at the next whole record.
+    Digests are of the stored bytes. After damage, reading resumes at the next whole record. A split
+    from ``start`` to ``stop`` has the records that begin in it, each with the damage that follows.
     """
-    size, covered, offset = source.seek(0, 2), 0, 0
-    while offset < size:
-        record = _gzip_record(source, offset) if compressed else _plain_record(source, offset, size)
-        if record is None:
-            offset = _find(source, _GZIP_START if compressed else _RECORD_START, offset + 1, size)
-            continue
+    size = source.seek(0, 2)
+    stop = size if stop is None else min(stop, size)
+    covered = _next_record(source, compressed, start, stop, size)[0] if start else 0
+    if covered >= stop:
+        return
+    while True:
+        offset, record = _next_record(source, compressed, covered, size, size)
         if covered < offset:
             yield _extent(source, covered, offset, None)
+        if offset >= stop:
+            return
         yield _extent(source, offset, *record)
-        covered = offset = record[0]
-    if covered < size:
-        yield _extent(source, covered, size, None)
+        covered = record[0]
+
+
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """A row with ``start`` and ``stop`` for each split of each file, dealt evenly over tasks."""
+    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / split_bytes))
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    return (
+        files.withColumn("start", F.explode(starts))
+        .withColumn("stop", F.col("start") + split_bytes)
+        .repartitionByRange(tasks, F.xxhash64("file_path", "start"))
+    )
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Leave out what a split that began inside a record took for records: an archived archive."""
+    end = F.col("offset") + F.col("length")
+    earlier = Window.partitionBy("file_path").orderBy("start")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    splits = found.groupBy("file_path", "start").agg(F.max(end).alias("end"))
+    splits = splits.select("file_path", "start", F.coalesce(covered, F.lit(0)).alias("covered"))
+    placed = lookup(found, splits, ["file_path", "start"])
+    return placed.where(end > F.col("covered")).drop("start", "covered")
 
 
 class _Header(NamedTuple):
@@ -166,15 +200,27 @@ def _header(head: bytes) -> _Header | None:
     return _Header(end + int(length) + 2 * len(_BLANK_LINE), *texts)
 
 
+def _next_record(
+    source: BinaryIO, compressed: bool, offset: int, stop: int, size: int
+) -> tuple[int, tuple[int, _Header] | None]:
+    """Where the next whole record begins, with its end and header; ``stop`` if none does before."""
+    while offset < stop:
+        record = _gzip_record(source, offset) if compressed else _plain_record(source, offset, size)
+        if record:
+            return offset, record
+        offset = _find(source, _GZIP_START if compressed else _RECORD_START, offset + 1, stop)
+    return stop, None
+
+
 def _gzip_record(source: BinaryIO, offset: int) -> tuple[int, _Header] | None:
     """The end and header of the gzip member at ``offset``, if it is intact and holds a record."""
     source.seek(offset)
     inflater, head, inflated = zlib.decompressobj(_GZIP_FRAMING), b"", 0
     while not inflater.eof:
-        if not (stored := source.read(_READ_BYTES)):
+        if not (deflated := source.read(_READ_BYTES)):
             return None
         try:
-            content = inflater.decompress(stored)
+            content = inflater.decompress(deflated)
         except zlib.error:
             return None
         head += content[: _MAX_HEADER_BYTES - len(head)]
@@ -196,13 +242,13 @@ def _plain_record(source: BinaryIO, offset: int, size: int) -> tuple[int, _Heade
     return (source.tell(), header) if source.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
-def _find(source: BinaryIO, marker: bytes, offset: int, size: int) -> int:
-    """Where ``marker`` next occurs from ``offset`` on, or else ``size``."""
-    for start in range(offset, size, _READ_BYTES):
+def _find(source: BinaryIO, marker: bytes, offset: int, stop: int) -> int:
+    """Where ``marker`` next occurs from ``offset`` on. The search is given up at ``stop``."""
+    for start in range(offset, stop, _READ_BYTES):
         source.seek(start)
         if (found := source.read(_READ_BYTES + len(marker)).find(marker)) >= 0:
             return start + found
-    return size
+    return stop
 
 
 def _extent(source: BinaryIO, start: int, end: int, header: _Header | None) -> Extent:
