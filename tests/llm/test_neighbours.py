@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpora import with_clashing_columns
 from tillvine.llm.hilbert import hilbert_keys
-from tillvine.llm.neighbours import SearchSettings, nearest_neighbours
+from tillvine.llm.neighbours import SearchSettings, cheapest_curve_count, nearest_neighbours
 from tillvine.session import local_rows
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -46,6 +46,12 @@ def test_narrow_windows_find_the_neighbours_of_clustered_vectors(spark, as_if_la
     assert recall(found, true_neighbours(vectors, range(0, 4000, 50))) >= 0.95
 
 
+def test_more_curves_are_searched_only_where_they_pay_for_their_copy_of_the_table():
+    windows = {3: 50_000, 4: 20_000, 5: 5_000, 6: 4_900}
+    assert cheapest_curve_count(windows, row_count=10**6, query_count=10**5) == 5
+    assert cheapest_curve_count(windows, row_count=10**6, query_count=10) == 3
+
+
 def test_full_windows_are_exact_among_ties_and_odd_rows(spark):
     random = np.random.default_rng(2)
     vectors = dict(enumerate((1e7 + random.integers(0, 3, (90, 3))).tolist()))

@@ -6,13 +6,14 @@ a range-partitioned sort. A query looks at a window around its own place on ever
 are merged and reranked by exact distance.
 
 How wide a window has to be depends on the data: narrow for clustered vectors, a good part of the
-table for vectors without structure. So the width is measured, on a bounded sample of rows.
+table for vectors without structure. So the width is measured, on a bounded sample of rows. More
+curves allow narrower windows, but each takes a copy of the table, so only as many are searched as
+make the whole cheapest.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +30,10 @@ from tillvine.session import checkpoint, local_rows
 # What an entry on a curve is. At equal keys, searches come before the indexed rows.
 _QUERY, _PROBE, _INDEXED = 0, 1, 2
 
+_MIN_CURVES = 3
+# Shuffling a vector to a task takes roughly as long as comparing it with this many queries.
+_COMPARISONS_PER_COPY = 200
+
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -36,9 +41,10 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 class SearchSettings:
     """The index has ``curves`` orderings of projections to ``dimensions``.
 
-    Their scale is fitted to ``sample_size`` rows. A query sees ``window`` rows to either side; by
-    default, as many as it takes for that sample to find a share ``recall`` of its true neighbours.
-    A task compares at most ``task_rows`` rows with as many queries.
+    Their scale is fitted to ``sample_size`` rows. A query sees ``window`` rows to either side on
+    every curve; by default, as many rows on as many curves as it takes for that sample to find a
+    share ``recall`` of its true neighbours. A task compares at most ``task_rows`` rows with as many
+    queries.
     """
 
     curves: int = 6
@@ -77,11 +83,25 @@ def nearest_neighbours(
     curves = fit_curves(_matrix(probes), settings.curves, settings.dimensions, settings.seed)
     roles = {_QUERY: queries, _PROBE: spark.createDataFrame(probes), _INDEXED: vectors}
     places = _places(roles, curves)
-    window = settings.window or _measured_window(places, vectors, probes, k, settings.recall)
+    window = settings.window
+    if not window:
+        windows = _measured_windows(places, vectors, probes, k, settings)
+        count = cheapest_curve_count(windows, shape.rows, queries.count())
+        places, window = places.where(F.col("curve") < count), windows[count]
     found = _search(places, vectors, queries, k, max(window, k + 1), shape.rows, settings)
     return _ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
 
 
+def cheapest_curve_count(windows: Mapping[int, int], row_count: int, query_count: int) -> int:
+    """How many curves to search, given the window that each number of curves needs."""
+
+    def cost(count: int) -> int:
+        comparisons = query_count * min(2 * windows[count], row_count)
+        return count * (row_count * _COMPARISONS_PER_COPY + comparisons)
+
+    return min(windows, key=cost)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -123,10 +143,10 @@ def _places(roles: dict[int, DataFrame], curves: list[Curve]) -> DataFrame:
     return stored(ranked.drop("key").na.fill(0, ["place", "turn"]), "curve-places")
 
 
-def _measured_window(
-    places: DataFrame, vectors: DataFrame, probes: pa.Table, k: int, recall: float
-) -> int:
-    """The width at which the ``probes`` see a share ``recall`` of their true neighbours."""
+def _measured_windows(
+    places: DataFrame, vectors: DataFrame, probes: pa.Table, k: int, settings: SearchSettings
+) -> dict[int, int]:
+    """For each number of curves, the width at which the ``probes`` reach the wanted recall."""
     probe_ids, probe_matrix = probes["vec_id"].to_numpy(), _matrix(probes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +157,19 @@ def _measured_window(
     truth = F.broadcast(_ranked(vectors.mapInArrow(scan, _FOUND), k))
     starts = places.where(F.col("role") == _PROBE).select("vec_id", "curve", "place")
     ahead = F.col("place") - F.col("start")
+    reach = F.greatest(ahead + 1, -ahead)
+    counts = range(min(_MIN_CURVES, settings.curves), settings.curves + 1)
     needed = (
         places.where(F.col("role") == _INDEXED)
         .join(truth, "vec_id")
         .join(F.broadcast(starts.toDF("query_id", "curve", "start")), ["query_id", "curve"])
         .groupBy("query_id", "vec_id")
-        .agg(F.min(F.greatest(ahead + 1, -ahead)).alias("window"))
+        .agg(*(F.min(F.when(F.col("curve") < count, reach)) for count in counts))
+        .drop("query_id", "vec_id")
     )
-    windows = sorted(row.window for row in needed.collect()) or [1]
-    return windows[max(math.ceil(recall * len(windows)), 1) - 1]
+    widths = needed.collect() or [[1] * len(counts)]
+    windows = np.quantile(widths, settings.recall, axis=0, method="inverted_cdf")
+    return dict(zip(counts, map(int, windows)))
 
 
 def _search(
