@@ -71,15 +71,10 @@ def plan_mix(
     """
     if budget_share < 0 or max_repeats < 0:
         raise ValueError("budget_share and max_repeats cannot be negative")
-    measured = F.struct(F.greatest(size.cast("bigint"), F.lit(0)).alias("size"), "source")
-    sized = checkpoint(
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", measured.alias("measured"))
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.max("measured").alias("measured"))
-        .select("doc_id", "measured.source", "measured.size")
+    measured = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", "source", F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
     )
+    sized = checkpoint(first_per_key(measured, "doc_id", [F.desc("size"), F.desc("source")]))
     lengths = checkpoint(sized.groupBy("source", "size").agg(F.count("*").alias("documents")))
     sources = lengths.groupBy("source").agg(
         F.sum(F.col("size") * F.col("documents")).alias("source_size")
