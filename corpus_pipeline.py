@@ -8,16 +8,24 @@ copies, a row without an id goes with the near duplicates, and no documents give
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvine.llm.bpe import BytePairCodec, tokenizer_file
-from tillvine.llm.corpus import read_corpus_table, stored, text_bytes, word_count
+from tillvine.llm.corpus import read_corpus_table, text_bytes, word_count
 from tillvine.llm.exact_dedup import drop_exact_copies
 from tillvine.llm.jaccard import drop_near_duplicates
 from tillvine.llm.mixing import apply_mix
 from tillvine.llm.queries import standard_mix
 from tillvine.llm.toxicity import fit_toxicity_to_labels
+from tillvine.session import build_session, new_work_folder
+from tillvine.sources import storage
+
+_FINISHED = "_FINISHED"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +71,42 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    return resume(spark, sf_dir, new_work_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep the results in ``work_dir`` and skip the stages finished there.
+
+    A stopped run thus loses one stage at most. A work folder belongs to one state of the input.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = _finished_attempt(spark, f"{work_dir}/{name}")
+        if result is None:
+            result = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(result)
+            storage.create_marker(spark, f"{result}/{_FINISHED}")
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the results; reuse it to resume")
+    args = parser.parse_args(argv)
+    spark = spark or build_session("corpus pipeline")
+    resume(spark, args.data_dir, args.work_dir)
+    for name, _ in STAGES:
+        result = _finished_attempt(spark, f"{args.work_dir}/{name}")
+        print(f"{name:14}{spark.read.parquet(result).count():>14,}  {result}")
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    attempts = (f"{folder}/{name}" for name in storage.list_names(spark, folder))
+    return next((path for path in attempts if storage.exists(spark, f"{path}/{_FINISHED}")), None)
+
+
+if __name__ == "__main__":
+    main()
