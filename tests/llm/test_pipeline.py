@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock, patch
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, prose, untidy, words_of
@@ -52,3 +55,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {}, [])).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    first = Mock(side_effect=lambda _, docs, folder: docs.where("doc_id > 1"))
+    second = Mock(side_effect=lambda _, docs, folder: docs.distinct())
+    folders = [data_folder(spark, tmp_path, {1: "a", 2: "b", 3: "c"}, []), f"{tmp_path}/work"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first)])
+    corpus_pipeline.resume(spark, *folders)
+    corpus_pipeline.STAGES.append(("second", second))
+    with patch.object(corpus_pipeline.storage, "create_marker", side_effect=OSError):
+        with pytest.raises(OSError):
+            corpus_pipeline.resume(spark, *folders)
+    corpus_pipeline.main(folders, spark)
+
+    assert (first.call_count, second.call_count) == (1, 2)
+    report = [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["first", "4"], ["second", "2"]]
