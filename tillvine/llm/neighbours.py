@@ -103,10 +103,13 @@ def cheapest_curve_count(windows: Mapping[int, int], row_count: int, query_count
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part. Only if ids repeat do the vectors need a shuffle."""
     rows = rows.select(F.col("vec_id").cast("bigint"), "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
+    if rows.groupBy("vec_id").count().where(F.col("count") > 1).isEmpty():
+        return usable
     return first_per_key(usable, "vec_id", ["embedding"])
 
 
