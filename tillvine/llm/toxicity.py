@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvine.llm.corpus import limit_arrow_batches, sample_ids, sample_texts, stored, text_bytes
+from tillvine.llm.corpus import limit_arrow_batches, stored, text_bytes
 from tillvine.llm.words import Words, chain, lowered, offsets, span_fingerprints, spread
-from tillvine.operators.joins import matching
+from tillvine.operators.joins import lookup, matching
+from tillvine.session import checkpoint
 
 TOXIC_FROM = 0.5
 
@@ -43,15 +44,14 @@ _WEIGHT_UNIT = 2.0**-24
 class ToxicitySettings:
     """Bounds on what is fitted in one process, and how readily a term is believed.
 
-    At most ``max_toxic`` and ``max_unlabelled`` documents are sampled, and ``max_terms`` terms kept
-    of those whose likelihood-ratio statistic is at least ``min_evidence``. ``penalty`` is the cost
+    At most ``max_toxic`` and ``max_unlabelled`` distinct texts are sampled. Every telling term is
+    kept whose likelihood-ratio statistic is at least ``min_evidence``. ``penalty`` is the cost
     of a unit of weight, in toxic documents' losses. Every run of ``passage_words`` words is scored
     like a text of its own; shorter passages catch briefer abuse, and reject more clean texts.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_terms: int = 2_000
     min_evidence: float = 4.0
     penalty: float = 0.2
     passage_words: int = 600
@@ -127,13 +127,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``toxic`` documents and ``unlabelled`` ones, a share ``prior`` of which is toxic.
 
-    Rows that share an id count once. If either side is empty, the model finds nothing toxic.
+    Copies of a text count once, so ``prior`` is a share of the distinct texts.
+    If either side is empty, the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior is a share between 0 and 1")
     limit_arrow_batches(toxic.sparkSession)
-    positives = sample_texts(toxic, settings.max_toxic).withColumn("toxic", F.lit(True))
-    others = sample_texts(unlabelled, settings.max_unlabelled).withColumn("toxic", F.lit(False))
+    positives = _distinct_sample(toxic, settings.max_toxic).withColumn("toxic", F.lit(True))
+    others = _distinct_sample(unlabelled, settings.max_unlabelled).withColumn("toxic", F.lit(False))
     sample = stored(positives.union(others), "toxicity-sample")
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic_count and other_count and prior):
@@ -150,12 +151,18 @@ def fit_toxicity_to_labels(
     """Fit to the documents with ``toxic`` 1 in ``labels``, and all ``docs`` as unlabelled text.
 
     The labels are taken to cover a random part of the corpus, so that their mean is the prior.
-    Null labels say nothing.
+    Copies of a text with the same label count once, and null labels say nothing.
     """
-    known = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
-    prior = known.distinct().agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
-    confirmed = sample_ids(known.where(F.col("toxic") == 1), settings.max_toxic)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", _text_key())
+    verdicts = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.col("toxic") == 1).alias("verdicts"))
+    )
+    labelled = lookup(texts, verdicts, ["doc_id"], "inner")
+    known = checkpoint(labelled.select("key", F.explode("verdicts").alias("toxic")).distinct())
+    prior = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    confirmed = _drawn_keys(known.where("toxic"), settings.max_toxic)
     return fit_toxicity(matching(texts, confirmed), texts, prior or 0.0, settings)
 
 
@@ -188,6 +195,22 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _text_key() -> Column:
+    return F.xxhash64(text_bytes()).alias("key")
+
+
+def _drawn_keys(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct keys. They are hashes, so the lowest are a random draw."""
+    return rows.select("key").distinct().orderBy("key").limit(size)
+
+
+def _distinct_sample(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` whole texts, as bytes. Copies add to neither a text's chance nor weight."""
+    texts = docs.select(_text_key(), text_bytes().alias("text"))
+    drawn = matching(texts, _drawn_keys(texts, size))
+    return drawn.groupBy("key").agg(F.max("text").alias("text")).drop("key")
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -234,7 +257,7 @@ def _known_rates(texts: Sequence[bytes], terms: np.ndarray) -> TermRates:
 def _telling_terms(
     sample: DataFrame, toxic_share: float, prior: float, settings: ToxicitySettings
 ) -> np.ndarray:
-    """The terms of which the sample's toxic side most clearly has more than its share.
+    """All the terms of which the sample's toxic side clearly has more than its share.
 
     In a large sample even a slight excess is clear, so a term also has to raise the chance that a
     text is toxic to the square root of the ``prior``: half way to certainty, on a log scale.
@@ -264,10 +287,8 @@ def _telling_terms(
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .withColumn("evidence", F.round(2 * sum(surprises), 6))
         .where(lift_is_large & (F.col("evidence") >= settings.min_evidence))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
     )
-    return np.sort(np.array([row.term for row in telling.collect()], np.int64).view(np.uint64))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _collect_rates(sample: DataFrame, terms: np.ndarray) -> tuple[TermRates, np.ndarray]:
