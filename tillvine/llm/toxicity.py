@@ -7,14 +7,16 @@ risk estimator of Kiryo et al. (2017).
 
 The model is linear in the rates of terms: lower-cased words and their beginnings, which carry over
 to unseen inflections. Spark screens all terms of the samples; numpy fits the telling ones. A text
-is as toxic as its worst passage, so no amount of harmless padding hides abuse.
+is as toxic as its worst passage or its worst phrase. A long text has many phrases that could look
+bad by chance, so phrases have a threshold of their own, calibrated on the samples. Padding cannot
+hide abuse that reaches it, but can hide milder abuse that would be rejected standing alone.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,8 @@ class ToxicitySettings:
     kept whose likelihood-ratio statistic is at least ``min_evidence``. ``penalty`` is the cost
     of a unit of weight, in toxic documents' losses. Every run of ``passage_words`` words is scored
     like a text of its own; shorter passages catch briefer abuse, and reject more clean texts.
+    Runs of ``phrase_words`` words get the lowest threshold at which they reject no more than an
+    estimated further share ``phrase_false_alarms`` of the clean texts.
     """
 
     max_toxic: int = 5_000
@@ -55,6 +59,8 @@ class ToxicitySettings:
     min_evidence: float = 4.0
     penalty: float = 0.2
     passage_words: int = 600
+    phrase_words: int = 30
+    phrase_false_alarms: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -73,12 +79,14 @@ class TermRates:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term fingerprints with their weights, and the length of a passage."""
+    """Sorted term fingerprints with their weights, and how passages and phrases are judged."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
     passage_words: int
+    phrase_words: int
+    phrase_bias: float = -np.inf
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
@@ -103,7 +111,12 @@ class ToxicityModel:
         return toxicity(text_bytes())
 
     def _margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The log odds of each whole text, or of its worst passage if those are higher."""
+        """The log odds of each whole text, or of its worst passage or phrase if higher."""
+        passages, phrases = self._worst_rates(texts)
+        return np.maximum(self.bias + passages, self.phrase_bias + phrases)
+
+    def _worst_rates(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest weighted rate as a whole or in a passage, and that in a phrase."""
         words, places, terms = _occurrences(texts, self.terms)
         units = np.rint(self.weights / _WEIGHT_UNIT).astype(np.int64)
         before = offsets(units[np.searchsorted(self.terms, terms)])
@@ -112,11 +125,12 @@ class ToxicityModel:
             first, last = np.searchsorted(places, [starts, ends])
             return (before[last] - before[first]) * _WEIGHT_UNIT
 
-        worst = weight_between(words.bounds[:-1], words.bounds[1:]) * _damping(words.counts)
-        rows = words.owners()[places]
-        ends = np.minimum(places + self.passage_words, words.bounds[rows + 1])
-        np.maximum.at(worst, rows, weight_between(places, ends) * _damping(self.passage_words))
-        return self.bias + worst
+        passages = weight_between(words.bounds[:-1], words.bounds[1:]) * _damping(words.counts)
+        phrases, rows = np.zeros(len(texts)), words.owners()[places]
+        for worst, length in ((passages, self.passage_words), (phrases, self.phrase_words)):
+            ends = np.minimum(places + length, words.bounds[rows + 1])
+            np.maximum.at(worst, rows, weight_between(places, ends) * _damping(length))
+        return passages, phrases
 
 
 def fit_toxicity(
@@ -137,12 +151,14 @@ def fit_toxicity(
     others = _distinct_sample(unlabelled, settings.max_unlabelled).withColumn("toxic", F.lit(False))
     sample = stored(positives.union(others), "toxicity-sample")
     toxic_count, other_count = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    lengths = settings.passage_words, settings.phrase_words
     if not (toxic_count and other_count and prior):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, settings.passage_words)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, *lengths)
     terms = _telling_terms(sample, toxic_count / (toxic_count + other_count), prior, settings)
     rates, is_toxic = _collect_rates(sample, terms)
     weights, bias = minimise_risk(rates, len(terms), is_toxic, prior, settings.penalty)
-    return ToxicityModel(terms, weights, bias, settings.passage_words)
+    model = ToxicityModel(terms, weights, bias, *lengths)
+    return _with_phrase_bias(model, sample, prior, settings.phrase_false_alarms)
 
 
 def fit_toxicity_to_labels(
@@ -173,8 +189,7 @@ def minimise_risk(
 
     Weights stay at or above zero: no harmless word excuses an insult.
     """
-    toxic_share = prior * is_toxic / is_toxic.sum()
-    clean_share = ~is_toxic / (~is_toxic).sum() - toxic_share
+    toxic_share, clean_share = _shares(is_toxic, prior)
     cost = np.append(np.full(term_count, penalty * prior / is_toxic.sum()), 0)
     parameters, mean, square = np.zeros((3, term_count + 1))
     for epoch in range(1, _EPOCHS + 1):
@@ -195,6 +210,31 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _shares(is_toxic: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """What each sampled text adds to an estimate for the toxic texts, and to one for the clean."""
+    toxic_share = prior * is_toxic / is_toxic.sum()
+    return toxic_share, ~is_toxic / (~is_toxic).sum() - toxic_share
+
+
+def _with_phrase_bias(
+    model: ToxicityModel, sample: DataFrame, prior: float, false_alarms: float
+) -> ToxicityModel:
+    """Calibrate the phrases' threshold. No phrase is judged more harshly than it would be alone."""
+
+    @F.arrow_udf("struct<passage double, phrase double>")
+    def worst_of(texts: pa.Array) -> pa.Array:
+        rates = model._worst_rates(texts.to_pylist())
+        return pa.StructArray.from_arrays(list(map(pa.array, rates)), ["passage", "phrase"])
+
+    table = sample.select("toxic", worst_of("text").alias("row")).select("toxic", "row.*").toArrow()
+    table = table.sort_by([("phrase", "descending"), ("toxic", "ascending")])
+    is_toxic, passages, phrases = (column.to_numpy() for column in table.columns)
+    _, clean_share = _shares(is_toxic, prior)
+    newly_rejected = np.cumsum(clean_share * (model.bias + passages < 0))
+    tolerated = phrases[newly_rejected > false_alarms * (1 - prior)].max(initial=0)
+    return replace(model, phrase_bias=min(model.bias, -float(tolerated) - _WEIGHT_UNIT))
+
+
 def _text_key() -> Column:
     return F.xxhash64(text_bytes()).alias("key")
 
