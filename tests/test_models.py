@@ -5,6 +5,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.brute_force import walked_score
@@ -97,6 +99,34 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, small_dir):
     assert first.model.nodes.sort_by(order) == second.model.nodes.sort_by(order)
 
 
+def test_the_forest_reads_its_source_for_the_medians_and_once_more(spark, small_dir):
+    wines, rows_read = read_wines(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit_forest(wines.mapInArrow(counted, wines.schema), INPUTS, WINE_KEY)
+    assert rows_read.value == 2 * wines.count()
+
+
+def test_null_keys_repeats_and_missing_inputs_all_reach_the_forest(spark):
+    rows = [(no, float(no % 7), no % 3, int(no % 5 < 2)) for no in range(60)]
+    rows += [*rows[:20], (None, None, 1, 1), (60, math.nan, 2, 0)]
+    train = local_rows(spark, rows, "id bigint, x double, y int, label int")
+    forest = fit_forest(train, ["x", "y"], ["id"])
+    expected = Signature((Field("x", "double", True), Field("y", "int", False)))
+    assert forest.model.signature == expected
+
+    examples = train.repartition(8, "id").sortWithinPartitions("id").na.fill({"x": 3.0})
+    direct = RandomForestClassifier(numTrees=10, maxDepth=10, seed=123).fit(
+        examples.withColumn("features", array_to_vector(F.array("x", "y")))
+    )
+    # The first line holds the model's random id.
+    assert forest.fitted.toDebugString.splitlines()[1:] == direct.toDebugString.splitlines()[1:]
+
+
 def test_logistic_weights_meet_the_conditions_of_the_optimum(spark, small_dir):
     wines = read_wines(spark, small_dir).withColumn("chlorides", F.lit(0.1))
     result = fit_logistic(wines, INPUTS).toPandas().set_index("term")
