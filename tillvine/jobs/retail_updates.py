retail_month_backfill: store months without shuffling the sales

Symptom: Storing and backfilling 46 MB of input shuffled 308 MB.
Evidence: 290 MB of it was the rebalance by month before the first write, which moved and sorted all 4,871,654 sales. The other 18 MB restores the late files.
Fix: Reading tasks write their own months through open files, without a shuffle or a sort. A two-column count per task comes first, and keeps the rebalance for input so mixed that open files would take more memory.
Effect: at 1 GB of input CPU 608 -> 560 s, shuffle 3.09 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.96 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2336 -> 2132 s, shuffle 18.64 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 5.77 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 576 -> 605 s, shuffle 3.12 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvine.operators.joins import lookup
-from tillvine.retail.cleaning import SALES_SCHEMA, clean_sales, sale_month
+from tillvine.retail.cleaning import SALES_SCHEMA, clean_sales, sale_date, sale_month
 from tillvine.retail.deliveries import read_deliveries
 from tillvine.retail.revenue import revenue_by
 from tillvine.session import checkpoint
@@ -18,6 +20,17 @@ from tillvine.sources.files import CSV_FILES, list_files
 from tillvine.sources.ledger import FileLedger
 from tillvine.sources.tables import LogTable, PartitionedTable, TotalsTable
 
+# An open Parquet file takes a megabyte or two of its task's memory even while nearly empty.
+MAX_OPEN_FILES = 32
+
+# About this many rows, encoded in open Parquet files, take the memory of one row in a sort.
+_ENCODED_ROWS_PER_SORTED_ROW = 6
+
+# A sort reserves whole pages of memory, so even a small one takes the room of about this many rows.
+MIN_SORTED_ROWS = 100_000
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 logger = logging.getLogger(__name__)
 
 
@@ -54,10 +67,17 @@ class MonthlySales:
         self.table = PartitionedTable(spark, table_dir, schema, "sale_month")
 
     def store(self, lines: DataFrame) -> None:
-        """Make the sales among ``lines`` the whole table."""
+        """Make the sales among ``lines`` the whole table.
+
+        Lines that come roughly in order of time are written by the tasks that read them.
+        """
         sales = _by_month(lines).withColumn("file_path", F.lit(None).cast("string"))
-        # Otherwise each task would leave a small file in every month. Large months are split.
-        self.table.replace(sales.hint("rebalance", "sale_month"))
+        if _months_are_scattered(sales):
+            # Otherwise each task would leave a small file in every month. Large months are split.
+            self.table.replace(sales.hint("rebalance", "sale_month"))
+        else:
+            with _unsorted_writes(sales.sparkSession):
+                self.table.replace(sales)
 
     def backfill(self, source_dir: str, month: date | None = None) -> date | None:
         """Rebuild ``month``, by default the latest with late sales, and return which it was.
@@ -124,3 +144,40 @@ class CustomerTotals:
 
 def _by_month(lines: DataFrame) -> DataFrame:
     return clean_sales(lines).withColumn("sale_month", sale_month())
+
+
+def _months_are_scattered(sales: DataFrame) -> bool:
+    """Whether an open file per month would cost a reading task more memory than rebalancing.
+
+    Rebalancing cannot split the block of rows that one task reads of one month, so some task has
+    to sort at least the largest block. Only the quantities and dates are read to find that out.
+    """
+    # Counted by day first, so that a date is parsed once per task rather than once per line.
+    day = F.substring_index("invoice_date", " ", 1).alias("day")
+    blocks = (
+        sales.groupBy(F.spark_partition_id().alias("task"), day)
+        .count()
+        .withColumn("invoice_date", F.concat("day", F.lit(" 0:00")))
+        .withColumn("sale_date", sale_date())
+        .groupBy("task", sale_month().alias("month"))
+        .agg(F.sum("count").alias("rows"))
+    )
+    tasks = blocks.groupBy("task").agg(
+        F.count("month").alias("months"), F.sum("rows").alias("rows"), F.max("rows").alias("block")
+    )
+    # One more file takes the sales without a date.
+    too_many_files = F.max("months") + 1 >= MAX_OPEN_FILES
+    sorted_rows = F.greatest(F.max("block"), F.lit(MIN_SORTED_ROWS))
+    too_many_rows = F.max("rows") > sorted_rows * _ENCODED_ROWS_PER_SORTED_ROW
+    return bool(tasks.agg(too_many_files | too_many_rows).first()[0])
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a writing task keep a file open per partition, instead of sorting all of its rows."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
