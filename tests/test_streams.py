@@ -1,5 +1,7 @@
 """Streams end in the same result however their rows arrive and wherever they are stopped."""
 
+import math
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -10,11 +12,13 @@ from tests.faults import stopped_at_commit
 from tests.test_queries_match_sql import DEFINITIONS
 from tillvine.errors import SignatureMismatch
 from tillvine.plans import streams
+from tillvine.session import local_rows
 from tillvine.sources import storage
-from tillvine.sources.datasets import read_table, stream_table
+from tillvine.sources.datasets import SCHEMAS, read_table, stream_table
 from tillvine.streaming.models import ServingParity, WineScoring
 from tillvine.streaming.retail import TopCustomers
 from tillvine.streaming.sinks import Schedule
+from tillvine.tracking import serving
 from tillvine.tracking.registry import ModelSource
 
 APPENDING = {
@@ -145,3 +149,27 @@ def test_a_long_run_keeps_its_state_on_disk_and_its_storage_work_level(spark, tm
     assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert_matches_sql(job.read(), DEFINITIONS[streams.stream_serving_parity], data_dir)
+
+
+def test_only_much_requested_wines_are_folded_before_the_lookup(spark):
+    time = datetime(2024, 3, 9)
+    wines = [*range(1, 5001), 1, *[0] * 1000]
+    rows = [(no, 1, "m", 1, time, 200, 0, wine, 0.5) for no, wine in enumerate(wines)]
+    scores = local_rows(spark, [("m", 1, 0, 0, 0.7), ("m", 1, 0, 1, 0.5)], SCHEMAS["model_scores"])
+    with patch.object(serving, "lookup", wraps=serving.lookup) as lookup:
+        counts = serving.daily_parity(local_rows(spark, rows, SCHEMAS["served_scores"]), scores)
+    looked_up = lookup.call_args.args[0].where("sample_id <= 1").select("sample_id", "count")
+    assert_rows(looked_up, [(0, 1000), (1, 1), (1, 1)])
+    assert_rows(counts, [("m", 1, time.date(), 6001, 0, 1002, 1000)])
+
+
+@pytest.mark.parametrize("times", [1, 3], ids=["unfolded", "folded"])
+def test_null_keys_match_and_repeated_scores_count_once(spark, times):
+    answers = [(200, 0.5), (200, 0.9), (200, math.nan), (200, None), (None, 0.5)] * times
+    rows = [
+        (no, 1, None, 1, None, status, 0, None, prediction)
+        for no, (status, prediction) in enumerate(answers)
+    ]
+    scores = local_rows(spark, [(None, 1, 0, None, 0.5)] * 2, SCHEMAS["model_scores"])
+    counts = serving.daily_parity(local_rows(spark, rows, SCHEMAS["served_scores"]), scores)
+    assert_rows(counts, [(None, 1, None, 5 * times, times, 2 * times, times)])

@@ -24,6 +24,10 @@ WINES_PER_REQUEST = 5
 # An endpoint may answer in single precision, which differs from a double by less than this.
 PARITY_TOLERANCE = 1e-6
 
+# Wines are hashed into buckets, and a bucket is folded if its answers repeat this often on average.
+_WINE_BUCKETS = 256
+_REPEATS_TO_FOLD = 1.5
+
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """One ``score`` per version and wine, without repeats, nulls and NaN."""
@@ -71,23 +75,23 @@ def parity(served: DataFrame, scores: DataFrame) -> DataFrame:
 def daily_parity(items: DataFrame, scores: DataFrame) -> DataFrame:
     """Per version and day, how many ``items`` there are, fail, can be compared and mismatch.
 
-    ``items`` are log rows without repeats. The counts of disjoint items add up.
+    ``items`` are log rows without repeats, and are read more than once. The counts of disjoint
+    items add up.
     """
     failed = ~F.col("status_code").eqNullSafe(STATUS_OK)
-    # A much requested wine shrinks to a row per day and answer before it is looked up.
-    answers = items.groupBy(
+    answers = items.select(
         *SCORE_KEY,
         F.col("requested_at").cast("date").alias("request_date"),
         failed.alias("failed"),
         _served_score(),
-    ).count()
+    )
 
     def counted(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     verdict = F.when(~F.col("failed"), F.col("verdict"))
     return (
-        _compared(answers, scores)
+        _compared(_fold_frequent(answers), scores)
         .groupBy(*VERSION_KEY, "request_date")
         .agg(
             F.sum("count").alias("item_count"),
@@ -128,6 +132,21 @@ def _served_score() -> Column:
     return nan_to_null(F.col("prediction")).alias("served_score")
 
 
+def _fold_frequent(answers: DataFrame) -> DataFrame:
+    """Add the ``count`` of answers that a row stands for, folding those of much requested wines.
+
+    Such a wine shrinks to a row per day and answer before it is looked up. Folding the other
+    wines would take a shuffle of its own and save next to no rows.
+    """
+    bucket = F.pmod(F.xxhash64(*SCORE_KEY), F.lit(_WINE_BUCKETS))
+    repeats = F.count("*") / F.approx_count_distinct(F.xxhash64(*answers.columns), rsd=0.1)
+    buckets = answers.groupBy(bucket.alias("bucket")).agg(repeats.alias("repeats"))
+    crowded = buckets.where(F.col("repeats") >= _REPEATS_TO_FOLD).collect()
+    frequent = bucket.isin([row.bucket for row in crowded])
+    folded = answers.where(frequent).groupBy(*answers.columns).count()
+    return folded.unionByName(answers.where(~frequent).withColumn("count", F.lit(1)))
+
+
 def _compared(answers: DataFrame, scores: DataFrame) -> DataFrame:
     served, local = F.col("served_score"), F.col("local_score")
     verdict = (
