@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillvine.operators.joins import matching
@@ -11,7 +12,7 @@ from tillvine.sources.tables import Commit, KeyedTable, TotalsTable
 from tillvine.streaming.repeats import first_arrivals
 from tillvine.streaming.sinks import Schedule, append_to_folder, for_each_new_batch, upsert_into
 from tillvine.tracking.registry import StagedModel
-from tillvine.tracking.serving import ITEM_KEY, SCORE_KEY, daily_parity
+from tillvine.tracking.serving import ITEM_KEY, SCORE_KEY, daily_parity, is_comparable
 from tillvine.tracking.versions import VERSION_KEY, highest_in_stage, latest_events
 from tillvine.wine.samples import DELIVERY_KEY
 
@@ -84,7 +85,9 @@ class ServingParity:
 
     def start(self, served: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of the endpoint's log."""
-        items = first_arrivals(served, ITEM_KEY)
+        # Only the day is counted, so the time of day need not be shuffled.
+        by_day = served.withColumn("requested_at", F.col("requested_at").cast("date"))
+        items = first_arrivals(by_day, ITEM_KEY)
         return for_each_new_batch(items, self.table, self._add_counts, schedule)
 
     def read(self) -> DataFrame:
@@ -92,6 +95,6 @@ class ServingParity:
         return self.table.read()
 
     def _add_counts(self, items: DataFrame, label: str) -> Commit:
-        items = checkpoint(items)
-        scores = matching(self.scores, items.select(*SCORE_KEY))
+        items = checkpoint(items.drop(*ITEM_KEY))
+        scores = matching(self.scores, items.where(is_comparable()).select(*SCORE_KEY))
         return self.table.upsert(daily_parity(items, scores), label)

@@ -72,6 +72,11 @@ def parity(served: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def is_comparable() -> Column:
+    """Whether a log row succeeded with a prediction, and so has any use for a local score."""
+    return (F.col("status_code") == STATUS_OK) & is_present(F.col("prediction"))
+
+
 def daily_parity(items: DataFrame, scores: DataFrame) -> DataFrame:
     """Per version and day, how many ``items`` there are, fail, can be compared and mismatch.
 
